@@ -54,6 +54,43 @@ def sale_instant(raw: Column) -> Column:
     )
 
 
+def with_business_date(df, raw: str, out: str = "log_date", zone: str = config.BUSINESS_TIME_ZONE):
+    """Add ``out``: the business date of the raw sale-date column ``raw``.
+
+    Staged so that each regular expression and cast runs once per row.
+    """
+    s = F.col("_sd_s")
+    staged = df.withColumn("_sd_s", strip_unicode(F.col(raw)))
+    staged = staged.select(
+        "*",
+        F.when(is_plain_number(s), s.try_cast("double")).alias("_sd_num"),
+        is_plain_number(s).alias("_sd_is_num"),
+        s.rlike(_ISO_PREFIX).alias("_sd_iso"),
+        s.rlike(_DAY_FIRST).alias("_sd_dm"),
+        *[F.regexp_extract(s, _DAY_FIRST, i).alias(f"_sd_p{i}") for i in range(1, 7)],
+    )
+    v = F.col("_sd_num")
+    micros = F.when(v > 1e12, v * 1000.0).when(v > 1e9, v * 1000000.0)
+
+    def padded(i: int, default: str) -> Column:
+        p = F.col(f"_sd_p{i}")
+        return F.when(p == "", F.lit(default)).otherwise(F.lpad(p, 2, "0"))
+
+    canonical = F.concat(
+        F.col("_sd_p3"), F.lit("-"), padded(2, "00"), F.lit("-"), padded(1, "00"), F.lit(" "),
+        padded(4, "00"), F.lit(":"), padded(5, "00"), F.lit(":"), padded(6, "00"),
+    )
+    staged = staged.withColumn("_sd_micros", micros)
+    instant = (
+        F.when(F.col("_sd_is_num"),
+               F.when(F.col("_sd_micros") <= float(MAX_EPOCH_MICROS), F.timestamp_micros(F.col("_sd_micros").cast("long"))))
+        .when(F.col("_sd_iso"), s.try_cast("timestamp"))
+        .when(F.col("_sd_dm"), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
+    )
+    staged = staged.withColumn(out, business_date(instant, zone))
+    return staged.drop(*[c for c in staged.columns if c.startswith("_sd_")])
+
+
 def business_date(instant: Column, zone: str = config.BUSINESS_TIME_ZONE) -> Column:
     """Calendar date of a UTC instant in the business time zone."""
     return F.to_date(F.from_utc_timestamp(instant, zone))

@@ -83,4 +83,45 @@ def label_columns(raw: Column, known_platforms=config.KNOWN_PLATFORMS) -> tuple[
     return channel_raw, platform, name
 
 
-__all__ = ["platform_of", "channel_name_of", "label_columns", "WHITE"]
+def with_labels(df, raw: str, raw_out: str = "channel_raw", platform_out: str = "platform",
+                name_out: str = "channel_name", known_platforms=config.KNOWN_PLATFORMS,
+                tiktok_tags=config.TIKTOK_TAGS, instagram_tags=config.INSTAGRAM_TAGS,
+                aliases=config.NAME_ALIASES):
+    """Add (channel_raw, platform, channel_name) for the label column ``raw``.
+
+    Built as staged projections: every regular expression runs once per row
+    and the generated code stays small.
+    """
+    lead = _leading(tuple(tiktok_tags) + tuple(instagram_tags)) + rf"[\s\-_.:|\x1c-\x1f]*"
+    s = F.col("_lbl_s")
+    staged = df.withColumn(raw_out, F.coalesce(F.col(raw), F.lit(""))).withColumn(
+        "_lbl_s", strip_unicode(F.col(raw_out))
+    )
+    staged = staged.select(
+        "*",
+        s.rlike(_leading(tiktok_tags)).alias("_lbl_lead_tt"),
+        s.rlike(_leading(instagram_tags)).alias("_lbl_lead_ig"),
+        F.regexp_instr(s, F.lit(_whole_word(tiktok_tags))).alias("_lbl_tt"),
+        F.regexp_instr(s, F.lit(_whole_word(instagram_tags))).alias("_lbl_ig"),
+        strip_unicode(F.regexp_replace(s, lead, "")).alias("_lbl_rest"),
+    )
+    staged = staged.withColumn(
+        "_lbl_name0", F.when(F.col("_lbl_rest") == "", s).otherwise(F.col("_lbl_rest"))
+    ).withColumn(name_out, _apply_aliases(F.col("_lbl_name0"), aliases))
+    tt, ig = F.col("_lbl_tt"), F.col("_lbl_ig")
+    platform = (
+        F.when(F.col("_lbl_lead_tt"), F.lit("tiktok"))
+        .when(F.col("_lbl_lead_ig"), F.lit("instagram"))
+        .when((tt > 0) & ((ig == 0) | (tt <= ig)), F.lit("tiktok"))
+        .when(ig > 0, F.lit("instagram"))
+        .otherwise(F.lit("unknown"))
+    )
+    staged = staged.withColumn("_lbl_platform", platform).withColumn("_lbl_lower", F.lower(F.col(name_out)))
+    out = F.col("_lbl_platform")
+    for key, value in known_platforms:
+        out = F.when((F.col("_lbl_platform") == "unknown") & (F.col("_lbl_lower") == key), F.lit(value)).otherwise(out)
+    staged = staged.withColumn(platform_out, out)
+    return staged.drop(*[c for c in staged.columns if c.startswith("_lbl_")])
+
+
+__all__ = ["platform_of", "channel_name_of", "label_columns", "with_labels", "WHITE"]

@@ -40,3 +40,36 @@ def device_count(boxes: Column, routers: Column) -> Column:
 def amount_zeroed(raw: Column) -> Column:
     """True when an amount was given but could not be read as a number."""
     return raw.isNotNull() & (raw != "") & ~is_plain_number(strip_unicode(raw))
+
+
+def with_order_numbers(df, amount: str = "amount", boxes: str = "boxes", routers: str = "routers"):
+    """Add revenue, device_count and amount_zeroed, reading each raw value once."""
+    staged = df.select(
+        "*",
+        strip_unicode(F.col(amount)).alias("_num_a"),
+        strip_unicode(F.col(boxes)).alias("_num_b"),
+        strip_unicode(F.col(routers)).alias("_num_r"),
+    )
+
+    def value(c: str) -> Column:
+        v = F.when(is_plain_number(F.col(c)), F.col(c).try_cast("double"))
+        return v
+
+    staged = staged.select(
+        "*",
+        value("_num_a").alias("_num_av"),
+        value("_num_b").alias("_num_bv"),
+        value("_num_r").alias("_num_rv"),
+        is_plain_number(F.col("_num_a")).alias("_num_a_ok"),
+    )
+
+    def finite_or_zero(c: str) -> Column:
+        v = F.col(c)
+        return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v).otherwise(F.lit(0.0))
+
+    staged = staged.withColumns({
+        "revenue": finite_or_zero("_num_av"),
+        "device_count": (finite_or_zero("_num_bv") + finite_or_zero("_num_rv")).try_cast("int"),
+        "amount_zeroed": F.col(amount).isNotNull() & (F.col(amount) != "") & ~F.col("_num_a_ok"),
+    })
+    return staged.drop(*[c for c in staged.columns if c.startswith("_num_")])

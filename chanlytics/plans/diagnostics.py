@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlytics.functions.text import strip_unicode
-from chanlytics.functions.dates import business_date, sale_instant
+from chanlytics.functions.dates import with_business_date
 
 
 def repeated_record_ids(records: DataFrame) -> DataFrame:
@@ -70,9 +70,7 @@ def unknown_channel_quarantine(orders: DataFrame) -> DataFrame:
 
 def unparsed_sale_dates(order_fields: DataFrame) -> DataFrame:
     """Raw sale-date values that could not be read, per feed."""
-    parsed = order_fields.select(
-        "feed", "sale_date", business_date(sale_instant(F.col("sale_date"))).alias("log_date")
-    )
+    parsed = with_business_date(order_fields.select("feed", "sale_date"), "sale_date")
     return parsed.filter(F.col("log_date").isNull()).groupBy("feed", "sale_date").agg(
         F.count(F.lit(1)).alias("records")
     )

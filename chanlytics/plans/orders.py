@@ -14,9 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlytics import config
-from chanlytics.functions.dates import business_date, sale_instant
-from chanlytics.functions.labels import label_columns
-from chanlytics.functions.numbers import amount_to_revenue, amount_zeroed, device_count
+from chanlytics.functions.dates import with_business_date
+from chanlytics.functions.labels import with_labels
+from chanlytics.functions.numbers import with_order_numbers
 from chanlytics.functions.text import strip_unicode
 from chanlytics.operators.dedup import keep_first
 from chanlytics.operators.headers import cell, header_order, record_position
@@ -66,36 +66,42 @@ def extract_order_fields(records: DataFrame, headers: list[str] | None = None,
     if headers is None:
         headers = header_order(records, feed_order=feed_order)
     matches = field_headers(headers)
+    used = [h for h in headers if any(h in hs for hs in matches.values())]
     feed, fields = F.col("feed"), F.col("fields")
+    # Stage 1: each used header's cell once; stage 2: first non-empty per field.
+    cells = records.select(
+        "feed", *RECORD_KEY, "record_id",
+        *[cell(feed, fields, h).alias(f"_cell{i}") for i, h in enumerate(used)],
+    )
     picked = []
     for name in ORDER_FIELDS:
-        cells = [F.when(cell(feed, fields, h) != "", cell(feed, fields, h)) for h in matches[name]]
-        value = F.coalesce(*cells) if len(cells) > 1 else (cells[0] if cells else F.lit(None).cast("string"))
+        refs = [F.col(f"_cell{used.index(h)}") for h in matches[name]]
+        options = [F.when(r != "", r) for r in refs]
+        if not options:
+            value = F.lit(None).cast("string")
+        elif len(options) == 1:
+            value = options[0]
+        else:
+            value = F.coalesce(*options)
         picked.append(value.alias(name))
-    return records.select(
-        "feed", *RECORD_KEY, "record_id", product_type(feed).alias("product_type"), *picked
+    return cells.select(
+        "feed", *RECORD_KEY, "record_id", product_type(F.col("feed")).alias("product_type"), *picked
     )
 
 
 def label_channels(order_fields: DataFrame) -> DataFrame:
     """Platform and clean channel name of every distinct raw channel label."""
-    labels = order_fields.select(F.coalesce(F.col("channel"), F.lit("")).alias("channel_raw")).distinct()
-    raw, platform, name = label_columns(F.col("channel_raw"))
-    return labels.select(raw.alias("channel_raw"), platform.alias("platform"), name.alias("channel_name"))
+    labels = order_fields.select(F.coalesce(F.col("channel"), F.lit("")).alias("_raw")).distinct()
+    return with_labels(labels, "_raw").select("channel_raw", "platform", "channel_name")
 
 
 def parse_sale_dates(order_fields: DataFrame) -> DataFrame:
-    return order_fields.select(
-        *RECORD_KEY, "sale_date", business_date(sale_instant(F.col("sale_date"))).alias("log_date")
-    )
+    return with_business_date(order_fields.select(*RECORD_KEY, "sale_date"), "sale_date")
 
 
 def coerce_order_numbers(order_fields: DataFrame) -> DataFrame:
-    return order_fields.select(
-        *RECORD_KEY,
-        amount_to_revenue(F.col("amount")).alias("revenue"),
-        device_count(F.col("boxes"), F.col("routers")).alias("device_count"),
-        amount_zeroed(F.col("amount")).alias("amount_zeroed"),
+    return with_order_numbers(order_fields.select(*RECORD_KEY, "amount", "boxes", "routers")).select(
+        *RECORD_KEY, "revenue", "device_count", "amount_zeroed"
     )
 
 
@@ -141,23 +147,23 @@ def typed_orders(order_fields: DataFrame, run_ts: datetime, feed_order=config.FE
     Carries ``_pos`` (input position) and ``_order_code`` (stripped code) for
     the deduplication step.
     """
-    channel_raw, platform, channel_name = label_columns(F.col("channel"))
-    return order_fields.select(
-        F.col("product_type"),
+    base = order_fields.select(
+        "product_type",
         F.col("record_id").alias("lark_record_id"),
-        channel_raw.alias("channel_raw"),
-        channel_name.alias("channel_name"),
-        platform.alias("platform"),
+        "channel", "sale_date", "amount", "boxes", "routers",
         F.coalesce(F.col("week"), F.lit("")).alias("week_label"),
         F.replace(F.coalesce(F.col("month"), F.lit("")), F.lit("Tháng "), F.lit("T")).alias("month_label"),
-        business_date(sale_instant(F.col("sale_date"))).alias("log_date"),
-        amount_to_revenue(F.col("amount")).alias("revenue"),
-        device_count(F.col("boxes"), F.col("routers")).alias("device_count"),
-        F.lit(1).alias("order_count"),
-        _timestamp_ntz(run_ts).alias("created_at"),
         F.coalesce(strip_unicode(F.col("order_code")), F.lit("")).alias("_order_code"),
         record_position(feed_order).alias("_pos"),
     )
+    typed = with_order_numbers(with_business_date(with_labels(base, "channel"), "sale_date"))
+    return typed.select(
+        "product_type", "lark_record_id", "channel_raw", "channel_name", "platform", "week_label",
+        "month_label", "log_date", "revenue", "device_count",
+        F.lit(1).alias("order_count"),
+        _timestamp_ntz(run_ts).alias("created_at"),
+        "_order_code", "_pos",
+    )
 
 
 def dedup_orders(rows: DataFrame) -> DataFrame:

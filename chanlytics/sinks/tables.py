@@ -35,7 +35,7 @@ class Warehouse:
         return f"{self.location}/{name}"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def staging_path(self, label: str) -> str:
         return f"{self.location}/_staging/{label}-{uuid.uuid4().hex[:12]}"
