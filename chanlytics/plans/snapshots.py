@@ -22,8 +22,9 @@ RAW_COUNTERS = ("view_count", "like_count", "comment_count", "share_count", "sav
 STAT_COLUMNS = [
     "video_id", "channel_key", "editor_name", *TOTALS, "follower_count", "log_date", "published_date",
 ]
-# Order of a video's snapshots after the date: counters, then the remaining columns.
-WITHIN_DAY_ORDER = [*TOTALS, "channel_key", "editor_name", "published_date"]
+# Order of a video's snapshots after the date: counters, then the remaining
+# columns; follower_count last, so rows differing only there have one order.
+WITHIN_DAY_ORDER = [*TOTALS, "channel_key", "editor_name", "published_date", "follower_count"]
 SEQUENCE_ORDER = ["log_date", *WITHIN_DAY_ORDER]
 
 
