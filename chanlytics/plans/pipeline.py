@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +26,7 @@ from chanlytics.sinks.tables import (
     replace_rows,
     replace_table,
 )
+from chanlytics.session import fresh_dir
 from chanlytics.sources.payloads import records_from_payloads
 from chanlytics.sources.tables import ORDER_SCHEMA
 
@@ -59,9 +59,32 @@ class SalesLoad:
     def instagram(self) -> DataFrame:
         return self.orders.filter(F.col("platform") == "instagram")
 
-    def release(self) -> None:
-        for df in (self.records, self.orders):
-            df.unpersist()
+
+def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as Parquet under the cluster's shared folder and read it back.
+
+    The JSON decoding and deduplication behind a load are read several times
+    (header discovery, input checks, one branch per platform); writing them
+    once computes them once, cuts the lineage and survives lost executors.
+    Unlike ``DataFrame.checkpoint`` this is a single pass over the input.
+    """
+    path = fresh_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def spread_payloads(payloads: DataFrame) -> DataFrame:
+    """Spread responses over all cores when the scan yields fewer partitions.
+
+    Decoding a response is the expensive step; a payload table stored in a few
+    large files would otherwise decode on a few cores.  Large tables already
+    arrive in many splits and are left alone, so no shuffle is added at scale.
+    """
+    spark = payloads.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() >= cores:
+        return payloads
+    return payloads.repartition(cores, "payload_no")
 
 
 def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame:
@@ -70,15 +93,17 @@ def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame
 
 
 def sales_load(payloads: DataFrame, settings: config.LoadSettings = config.DEFAULT_SETTINGS,
-               persist: bool = False, check: bool = True) -> SalesLoad:
-    """Build (and optionally persist) the frames of a sales load; runs the input check."""
-    records = feed_records(payloads, settings.feed_order)
-    if persist:
-        records = records.persist(StorageLevel.MEMORY_AND_DISK)
+               check: bool = True) -> SalesLoad:
+    """Build the frames of a sales load; runs the input check.
+
+    Records and orders are checkpointed, so each is computed once however
+    many checks and outputs read them.
+    """
+    records = materialize(feed_records(spread_payloads(payloads), settings.feed_order), "records")
     fields = O.extract_order_fields(records, feed_order=settings.feed_order)
-    orders = O.normalize_orders(fields, payloads, settings.run_ts, settings.feed_order, check=check)
-    if persist:
-        orders = orders.persist(StorageLevel.MEMORY_AND_DISK)
+    orders = materialize(
+        O.normalize_orders(fields, payloads, settings.run_ts, settings.feed_order, check=check), "orders"
+    )
     return SalesLoad(payloads, records, fields, orders)
 
 
@@ -104,16 +129,13 @@ def ingest_orders(payloads: DataFrame, wh: Warehouse,
         failed = payloads.filter(F.col("status") != 200).limit(1).count()
         if failed:
             raise FailedPayloads("some feed responses failed and partial loads are not allowed")
-    load = sales_load(payloads, settings, persist=True)
-    try:
-        O.check_split(O.split_counts(load.orders))
-        ensure_order_tables(wh)
-        audit = O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads)
-        replace_rows(wh, TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))
-        replace_rows(wh, INSTAGRAM_TABLE, load.instagram.select(*O.ORDER_COLUMNS))
-        replace_table(wh, "load_audit", audit)
-    finally:
-        load.release()
+    load = sales_load(payloads, settings)
+    O.check_split(O.split_counts(load.orders))
+    ensure_order_tables(wh)
+    audit = O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads)
+    replace_rows(wh, TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))
+    replace_rows(wh, INSTAGRAM_TABLE, load.instagram.select(*O.ORDER_COLUMNS))
+    replace_table(wh, "load_audit", audit)
     return published_orders(wh)
 
 
