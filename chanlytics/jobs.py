@@ -416,3 +416,39 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         wh,
         SETTINGS,
     )
+
+
+# -------------------------------------------------------------- streaming
+
+
+def stream_stage_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land snapshots through a stream into the typed table; returns the table."""
+    from chanlytics.streaming.snapshots import snapshot_stream, stage_snapshots_stream
+
+    prepare_session(spark)
+    base = fresh_dir(spark, "snapshot-stream")
+    query = stage_snapshots_stream(snapshot_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table")
+
+
+def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest feed responses through a stream; returns both order tables."""
+    from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
+
+    prepare_session(spark)
+    wh = new_warehouse(spark, "order_stream")
+    query = ingest_orders_stream(payload_stream(spark, data_dir), wh, f"{wh.location}/_checkpoint", SETTINGS)
+    query.awaitTermination()
+    return P.published_orders(wh)
+
+
+def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the daily report current from a snapshot stream; returns the report."""
+    from chanlytics.streaming.snapshots import daily_report_stream, snapshot_stream
+
+    sales = _sales(spark, data_dir)
+    wh = new_warehouse(spark, "daily_stream")
+    query = daily_report_stream(snapshot_stream(spark, data_dir), sales, wh, f"{wh.location}/_checkpoint")
+    query.awaitTermination()
+    return wh.read("fct_daily_performance")

@@ -35,6 +35,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def landed_files(data_dir: str, name: str) -> str:
+    """Glob of every Parquet file landed for a table (``name*.parquet``), for streams."""
+    return f"{data_dir.rstrip('/')}/{name}*.parquet"
+
+
 def _read(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(table_path(data_dir, name))
 
