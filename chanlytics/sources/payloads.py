@@ -93,6 +93,38 @@ def _nonblank(c: Column) -> Column:
     return F.when(c != "", c)
 
 
+# How the JSON reader renders a large or tiny double when it hands nested
+# values back as text, e.g. 10717000.5 comes back as 1.07170005E7.
+_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
+
+
+def _plain_decimal(v: Column) -> Column:
+    """Plain decimal text of a numeric variant, without trailing zeros."""
+    text = F.try_variant_get(v, "$", "decimal(38,18)").cast("string")
+    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
+
+
+def _cells(fields_text: Column) -> Column:
+    """Field map of a JSON object's text, with numbers written in plain decimal.
+
+    Strings map to their text, JSON null to NULL, other values to their JSON
+    text.  Doubles that the reader rendered in scientific notation are turned
+    back into plain decimals; only rows holding such text pay for the typed
+    (variant) second read, which tells real numbers from look-alike strings.
+    """
+    as_text = F.from_json(fields_text, _MAP)
+    as_typed = F.from_json(fields_text, "map<string,variant>")
+    fixed = F.map_zip_with(
+        as_text,
+        as_typed,
+        lambda k, s, v: F.when(
+            s.rlike(_SCIENTIFIC) & (F.schema_of_variant(v) == "DOUBLE"), F.coalesce(_plain_decimal(v), s)
+        ).otherwise(s),
+    )
+    needs_fix = F.exists(F.map_values(as_text), lambda s: s.rlike(_SCIENTIFIC))
+    return F.when(F.coalesce(needs_fix, F.lit(False)), fixed).otherwise(as_text)
+
+
 def unwrap_records(items: DataFrame) -> DataFrame:
     """Record id and field map of each item.
 
@@ -101,12 +133,13 @@ def unwrap_records(items: DataFrame) -> DataFrame:
     when it is NULL or not an object), otherwise the item itself.
     """
     obj = F.from_json("item", _MAP)
-    staged = items.select("feed", "payload_no", "region_rank", "item_index", obj.alias("_obj"))
+    staged = items.select("feed", "payload_no", "region_rank", "item_index", "item", obj.alias("_obj"))
     o = F.col("_obj")
     record_id = F.coalesce(_nonblank(o.getItem("record_id")), _nonblank(o.getItem("id")))
-    nested = F.from_json(o.getItem("fields"), _MAP)
+    fields_text = F.when(F.map_contains_key(o, "fields"), o.getItem("fields")).otherwise(F.col("item"))
+    staged = staged.select("*", _cells(fields_text).alias("_cells"), F.map_contains_key(o, "fields").alias("_nested"))
     empty = F.create_map().cast(_MAP)
-    fields = F.when(F.map_contains_key(o, "fields"), F.coalesce(nested, empty)).otherwise(o)
+    fields = F.when(F.col("_nested"), F.coalesce(F.col("_cells"), empty)).otherwise(F.col("_cells"))
     return staged.select(
         "feed",
         "payload_no",
