@@ -26,3 +26,23 @@ def _load() -> dict[str, str]:
 
 
 ORACLE_SQL = _load()
+
+
+REPORT_DIR = SQL_DIR / "reports"
+
+
+def report_sql() -> dict[str, str]:
+    """Reference SQL of the reports over loaded orders.
+
+    These read tables named ``orders`` (all normalised orders, unknown ones
+    included) and ``targets`` (the loaded target rows) beside
+    ``video_snapshots``, so they test the reports given their loaded inputs.
+    """
+    stats = (SQL_DIR / "_stats.sql").read_text(encoding="utf-8")
+    sales = (REPORT_DIR / "_sales.sql").read_text(encoding="utf-8")
+    out = {}
+    for path in sorted(REPORT_DIR.glob("*.sql")):
+        if path.name.startswith("_"):
+            continue
+        out[path.stem] = "WITH " + stats + ",\n" + sales + "\n" + path.read_text(encoding="utf-8")
+    return out

@@ -235,3 +235,27 @@ def orders(path, run_ts):
             seen.add((row, code))
             out.append(row)
     return out + list(best.values())
+
+
+def targets(path):
+    """Distinct target records: headers in first-seen order, all cells as text."""
+    recs = []
+    for _, pno, _, rank, idx, it in items(path):
+        if "fields" in it:
+            f = it["fields"] if isinstance(it["fields"], dict) else {}
+        else:
+            f = it
+        recs.append(((pno, rank, idx), {k: text(v) for k, v in f.items()}))
+    first = {}
+    for p, f in sorted(recs, key=lambda r: r[0]):
+        for i, k in enumerate(f):
+            first.setdefault(k, (p, i))
+    headers = sorted(first, key=lambda h: first[h])
+    for required in ("month_label", "channel_name", "target_revenue", "target_leads"):
+        if required not in headers:
+            headers.append(required)
+    seen = {}
+    for p, f in sorted(recs, key=lambda r: r[0]):
+        row = tuple(f.get(h) for h in headers)
+        seen.setdefault(row, p)
+    return headers, sorted(seen, key=lambda r: seen[r])
