@@ -128,11 +128,16 @@ def overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, partition_col:
     """Overwrite only the partitions of ``name`` that ``df`` has rows for."""
     staged = _stage(wh, df, name)
     columns = wh.read(name).columns
-    (
-        staged.select(*[F.col(_quote(c)) for c in columns])
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(wh.table(name), overwrite=True)
-    )
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = wh.spark.conf.get(key, None)
+    wh.spark.conf.set(key, "dynamic")
+    try:
+        staged.select(*[F.col(_quote(c)) for c in columns]).write.insertInto(wh.table(name), overwrite=True)
+    finally:
+        if previous is None:
+            wh.spark.conf.unset(key)
+        else:
+            wh.spark.conf.set(key, previous)
     wh.spark.catalog.refreshTable(wh.table(name))
 
 
