@@ -128,15 +128,20 @@ def usable_input_stats(order_fields: DataFrame, payloads: DataFrame) -> DataFram
     )
 
 
-def assert_usable(order_fields: DataFrame, payloads: DataFrame) -> None:
-    row = usable_input_stats(order_fields, payloads).first()
-    if not row["usable"]:
+def check_usable(stats: dict) -> None:
+    """Raise unless some record arrived and the channel field is not wholly NULL or ''."""
+    records = stats["records"]
+    if not (records > 0 and stats["null_channels"] < records and stats["empty_channels"] < records):
         raise UnusableInput(
-            f"unusable sales input: records={row['records']}, null_channels={row['null_channels']}, "
-            f"empty_channels={row['empty_channels']}"
+            f"unusable sales input: records={records}, null_channels={stats['null_channels']}, "
+            f"empty_channels={stats['empty_channels']}"
         )
 
 
+def assert_usable(order_fields: DataFrame, payloads: DataFrame) -> None:
+    check_usable(usable_input_stats(order_fields, payloads).first().asDict())
+
+
 def _timestamp_ntz(ts: datetime) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chanlytics import config
@@ -94,16 +94,33 @@ def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame
 
 def sales_load(payloads: DataFrame, settings: config.LoadSettings = config.DEFAULT_SETTINGS,
                check: bool = True) -> SalesLoad:
-    """Build the frames of a sales load; runs the input check.
+    """Build the frames of a sales load and check them.
 
-    Records and orders are checkpointed, so each is computed once however
-    many checks and outputs read them.
+    Records and orders are written once to the shared folder.  The input
+    check (records present, channel field not wholly missing) and the platform
+    split check are observed while the orders are written, so they cost no
+    extra pass; a failed check raises before anything is published.
     """
     records = materialize(feed_records(spread_payloads(payloads), settings.feed_order), "records")
     fields = O.extract_order_fields(records, feed_order=settings.feed_order)
-    orders = materialize(
-        O.normalize_orders(fields, payloads, settings.run_ts, settings.feed_order, check=check), "orders"
+    input_stats = Observation("sales_input")
+    observed = fields.observe(
+        input_stats,
+        F.count(F.lit(1)).alias("records"),
+        F.count_if(F.col("channel").isNull()).alias("null_channels"),
+        F.count_if(F.col("channel") == "").alias("empty_channels"),
     )
+    split = Observation("platform_split")
+    orders_plan = O.dedup_orders(O.typed_orders(observed, settings.run_ts, settings.feed_order)).observe(
+        split,
+        F.count_if(F.col("platform") == "tiktok").alias("tiktok"),
+        F.count_if(F.col("platform") == "instagram").alias("instagram"),
+        F.count_if(F.col("platform").isin(*O.KNOWN_PLATFORMS)).alias("known"),
+    )
+    orders = materialize(orders_plan, "orders")
+    if check:
+        O.check_usable(input_stats.get)
+        O.check_split(split.get)
     return SalesLoad(payloads, records, fields, orders)
 
 
@@ -130,7 +147,6 @@ def ingest_orders(payloads: DataFrame, wh: Warehouse,
         if failed:
             raise FailedPayloads("some feed responses failed and partial loads are not allowed")
     load = sales_load(payloads, settings)
-    O.check_split(O.split_counts(load.orders))
     ensure_order_tables(wh)
     audit = O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads)
     replace_rows(wh, TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))

@@ -98,30 +98,30 @@ def _stage(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
 def replace_rows(wh: Warehouse, name: str, df: DataFrame) -> bool:
     """Replace all rows of ``name`` with ``df``, keeping the table definition.
 
-    ``df`` is computed completely into staging first.  When it has no rows the
-    table is left untouched and False is returned.
+    The new rows are written completely, in the table's columns and types, to
+    a new folder; the table is then pointed at it.  When ``df`` has no rows the
+    table is left untouched and False is returned.  Previous files are kept.
     """
-    staged = _stage(wh, df, name)
-    if staged.isEmpty():
+    table = wh.read(name)
+    typed = df.select(*[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in table.schema.fields])
+    path = wh.staging_path(name)
+    typed.write.mode("errorifexists").parquet(path)
+    if wh.spark.read.parquet(path).isEmpty():
         return False
-    columns = wh.read(name).columns
-    staged.select(*[F.col(_quote(c)) for c in columns]).write.insertInto(wh.table(name), overwrite=True)
+    wh.spark.sql(f"ALTER TABLE {wh.table(name)} SET LOCATION {_sql_literal(path)}")
     wh.spark.catalog.refreshTable(wh.table(name))
     return True
 
 
 def replace_table(wh: Warehouse, name: str, df: DataFrame) -> None:
-    """Replace data and schema of ``name`` (the table is recreated from ``df``)."""
-    staged = _stage(wh, df, name)
+    """Replace data and schema of ``name``: write a new folder, then repoint the table."""
+    path = wh.path(name) + "-" + uuid.uuid4().hex[:12]
+    df.write.mode("errorifexists").parquet(path)
+    schema = wh.spark.read.parquet(path).schema
+    ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in schema.fields)
     if wh.exists(name):
         wh.spark.sql(f"DROP TABLE {wh.table(name)}")
-    ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in staged.schema.fields)
-    path = wh.path(name) + "-" + uuid.uuid4().hex[:8]
-    wh.spark.sql(
-        f"CREATE TABLE {wh.table(name)} ({ddl}) USING parquet LOCATION {_sql_literal(path)}"
-    )
-    staged.write.insertInto(wh.table(name), overwrite=True)
-    wh.spark.catalog.refreshTable(wh.table(name))
+    wh.spark.sql(f"CREATE TABLE {wh.table(name)} ({ddl}) USING parquet LOCATION {_sql_literal(path)}")
 
 
 def overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
