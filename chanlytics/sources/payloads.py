@@ -44,12 +44,15 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
     ``region_rank`` is the region's 0-based rank among all keys of ``sources``;
     ``item_index`` counts every item of its list, skipped ones included.
     """
-    sources = F.from_json("body", _MAP)["sources"]
-    staged = usable.select(
+    envelope = usable.select("feed", "payload_no", F.from_json("body", _MAP)["sources"].alias("_sources"))
+    sources = F.col("_sources")
+    regions_map = envelope.select("feed", "payload_no", "_sources", F.from_json(sources, _MAP).alias("_regions"))
+    # A plain list is decoded only when sources is not an object.
+    staged = regions_map.select(
         "feed",
         "payload_no",
-        F.from_json(sources, _MAP).alias("_regions"),
-        F.when(F.from_json(sources, _LIST).isNotNull(), sources).alias("_plain"),
+        "_regions",
+        F.when(F.col("_regions").isNull() & F.from_json(sources, _LIST).isNotNull(), sources).alias("_plain"),
     )
     region_list = F.when(
         F.col("_regions").isNotNull(),
