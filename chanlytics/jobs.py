@@ -452,3 +452,8 @@ def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     query = daily_report_stream(snapshot_stream(spark, data_dir), sales, wh, f"{wh.location}/_checkpoint")
     query.awaitTermination()
     return wh.read("fct_daily_performance")
+
+
+def channel_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and day: engagement gains beside revenue and orders, additive."""
+    return R.channel_daily_funnel(_deltas(spark, data_dir), _sales(spark, data_dir))

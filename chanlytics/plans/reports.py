@@ -389,3 +389,30 @@ def editor_leaderboard(daily: DataFrame, k: int = 5) -> DataFrame:
     )
     ranked = top_k(per_editor, ["month_start"], [F.col("viral_score").desc(), F.col("editor_name").asc()], k)
     return ranked.select("month_start", F.col("rank").cast("int"), "editor_name", "viral_score", "new_videos")
+
+
+def channel_daily_funnel(deltas: DataFrame, sales: DataFrame) -> DataFrame:
+    """Per channel key and day: engagement gains beside sales, additive on both sides.
+
+    Unlike the daily report, revenue is not repeated per editor, and sales on
+    days without snapshots are kept (their engagement columns are NULL).  Rows
+    with a NULL date or key never match the other side and stay separate.
+    """
+    engaged = deltas.groupBy("log_date", "channel_key").agg(
+        F.sum("daily_views").alias("views"),
+        F.sum(engagement()).alias("engagement"),
+        F.count_distinct("video_id").alias("videos"),
+        F.count_distinct(F.when(F.col("log_date") == F.col("published_date"), F.col("video_id"))).alias("new_videos"),
+    ).withColumn("_engaged", F.lit(True))
+    sold = sales.groupBy("log_date", "channel_key").agg(
+        F.sum("revenue").alias("revenue"), F.sum("orders").cast("bigint").alias("orders")
+    )
+    cond = (engaged["log_date"] == sold["log_date"]) & (engaged["channel_key"] == sold["channel_key"])
+    joined = engaged.join(sold, cond, "full_outer")
+    return joined.select(
+        F.when(F.col("_engaged"), engaged["log_date"]).otherwise(sold["log_date"]).alias("log_date"),
+        F.when(F.col("_engaged"), engaged["channel_key"]).otherwise(sold["channel_key"]).alias("channel_key"),
+        "views", "engagement", "videos", "new_videos",
+        F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(F.col("orders"), F.lit(0).cast("bigint")).alias("orders"),
+    )
