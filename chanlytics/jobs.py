@@ -451,7 +451,7 @@ def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "daily_stream")
     query = daily_report_stream(snapshot_stream(spark, data_dir), sales, wh, f"{wh.location}/_checkpoint")
     query.awaitTermination()
-    return wh.read("fct_daily_performance")
+    return wh.read("fct_daily_performance").select(*R.DAILY_COLUMNS)
 
 
 def channel_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
