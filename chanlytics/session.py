@@ -39,12 +39,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job tables.
 
     Read from the SparkContext's checkpoint directory or ``spark.checkpoint.dir``.
-    Only when neither is set (a local session, as in tests) a fresh local folder
-    is made and registered as the checkpoint directory.
+    Only a local-mode session with neither set (as in tests) gets a fresh local
+    folder, registered as its checkpoint directory; a cluster session without
+    one is an error, since executors cannot share a machine-local folder.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         current = tempfile.mkdtemp(prefix="chanlytics-")
         sc.setCheckpointDir(current)
     elif not sc.getCheckpointDir():

@@ -125,14 +125,20 @@ def replace_table(wh: Warehouse, name: str, df: DataFrame) -> None:
 
 
 def overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
-    """Overwrite only the partitions of ``name`` that ``df`` has rows for."""
-    staged = _stage(wh, df, name)
+    """Overwrite only the partitions of ``name`` that ``df`` has rows for.
+
+    Rows are rebalanced on the partition column first, so each partition is
+    written by few tasks (adaptive execution splits a skewed one).
+    """
+    staged = _stage(wh, df.hint("rebalance", partition_col), name)
     columns = wh.read(name).columns
     key = "spark.sql.sources.partitionOverwriteMode"
     previous = wh.spark.conf.get(key, None)
     wh.spark.conf.set(key, "dynamic")
     try:
-        staged.select(*[F.col(_quote(c)) for c in columns]).write.insertInto(wh.table(name), overwrite=True)
+        staged.select(*[F.col(_quote(c)) for c in columns]).hint("rebalance", partition_col).write.insertInto(
+            wh.table(name), overwrite=True
+        )
     finally:
         if previous is None:
             wh.spark.conf.unset(key)
