@@ -323,9 +323,10 @@ def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_performance_for_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill of the daily report for the configured date range."""
-    return R.daily_performance_for_range(
-        _stats(spark, data_dir), _sales(spark, data_dir), SETTINGS.report_start, SETTINGS.report_end
+    """Backfill of the published daily report for the configured date range."""
+    wh = new_warehouse(spark, "backfill")
+    return P.backfill_daily_report(
+        wh, _stats(spark, data_dir), _sales(spark, data_dir), SETTINGS.report_start, SETTINGS.report_end
     )
 
 

@@ -9,6 +9,7 @@ touched, so a failure leaves the previous tables in place.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -23,6 +24,8 @@ from chanlytics.sinks.tables import (
     Warehouse,
     add_missing_columns,
     create_table_like,
+    overwrite_partitions,
+    replace_partitioned,
     replace_rows,
     replace_table,
 )
@@ -30,6 +33,8 @@ from chanlytics.session import fresh_dir
 from chanlytics.sources.payloads import records_from_payloads
 from chanlytics.sources.tables import ORDER_SCHEMA
 
+log = logging.getLogger(__name__)
+
 TIKTOK_TABLE = "business_performance"
 INSTAGRAM_TABLE = "instagram_performance"
 
@@ -161,12 +166,36 @@ def published_orders(wh: Warehouse) -> DataFrame:
 
 
 def ingest_targets(target_payloads: DataFrame, wh: Warehouse, table: str = "stg_lark_target") -> DataFrame:
-    """Replace the target table (data and schema) with the distinct target records."""
+    """Replace the target table (data and schema) with the distinct target records,
+    and log the first three records in input order for a quick look."""
     records = records_from_payloads(target_payloads)
     replace_table(wh, table, T.ingest_targets(records))
+    for row in T.preview_targets(records).orderBy("rank").collect():
+        log.info("target %s: %s", row["rank"], row.asDict())
     return wh.read(table)
 
 
+DAILY_REPORT = "fct_daily_performance"
+DAILY_REPORT_DDL = (
+    "channel_key STRING, editor_name STRING, total_views BIGINT, total_engagement BIGINT, total_likes BIGINT, "
+    "total_comments BIGINT, total_shares BIGINT, total_saves BIGINT, viral_score BIGINT, new_videos BIGINT, "
+    "revenue DOUBLE, leads BIGINT, log_date DATE"
+)
+
+
+def backfill_daily_report(wh: Warehouse, stats: DataFrame, sales: DataFrame, start, end) -> DataFrame:
+    """Rebuild the published daily report for [start, end] only.
+
+    The report table is partitioned by date; only the range's partitions are
+    overwritten, with values equal to a full build.  Returns the range's rows.
+    """
+    if not wh.exists(DAILY_REPORT):
+        wh.create(DAILY_REPORT, DAILY_REPORT_DDL, partition_by=["log_date"])
+    overwrite_partitions(wh, DAILY_REPORT, R.daily_performance_for_range(stats, sales, start, end), "log_date")
+    d = F.col("log_date")
+    return wh.read(DAILY_REPORT).filter((d >= F.lit(start)) & (d <= F.lit(end))).select(*R.DAILY_COLUMNS)
+
+
 def refresh_reports(feed_payloads: DataFrame, target_payloads: DataFrame, snapshots: DataFrame,
                     wh: Warehouse, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> DataFrame:
     """Reload orders and targets, then rebuild the dimension and every report.
@@ -187,9 +216,11 @@ def refresh_reports(feed_payloads: DataFrame, target_payloads: DataFrame, snapsh
     stats = wh.read("stg_tiktok_stats")
     replace_table(wh, "int_tiktok_daily_diff", S.video_daily_deltas(stats))
     deltas = wh.read("int_tiktok_daily_diff")
-    replace_table(wh, "fct_daily_performance", R.daily_performance(deltas, sales))
+    if not wh.exists(DAILY_REPORT):
+        wh.create(DAILY_REPORT, DAILY_REPORT_DDL, partition_by=["log_date"])
+    replace_partitioned(wh, DAILY_REPORT, R.daily_performance(deltas, sales), "log_date")
     replace_table(wh, "fct_kpi_progress", R.kpi_progress(stats))
     replace_table(wh, "fct_performance_monthly", R.monthly_performance(tiktok, dim, targets))
     replace_table(wh, "fct_instagram_performance", R.instagram_order_report(instagram))
     replace_table(wh, "stg_biz_data", sales)
-    return wh.read("fct_daily_performance")
+    return wh.read(DAILY_REPORT).select(*R.DAILY_COLUMNS)

@@ -124,6 +124,25 @@ def replace_table(wh: Warehouse, name: str, df: DataFrame) -> None:
     wh.spark.sql(f"CREATE TABLE {wh.table(name)} ({ddl}) USING parquet LOCATION {_sql_literal(path)}")
 
 
+def replace_partitioned(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
+    """Replace every row of the partitioned table ``name`` (all partitions) with ``df``."""
+    staged = _stage(wh, df.hint("rebalance", partition_col), name)
+    columns = wh.read(name).columns
+    key = "spark.sql.sources.partitionOverwriteMode"
+    previous = wh.spark.conf.get(key, None)
+    wh.spark.conf.set(key, "static")
+    try:
+        staged.select(*[F.col(_quote(c)) for c in columns]).hint("rebalance", partition_col).write.insertInto(
+            wh.table(name), overwrite=True
+        )
+    finally:
+        if previous is None:
+            wh.spark.conf.unset(key)
+        else:
+            wh.spark.conf.set(key, previous)
+    wh.spark.catalog.refreshTable(wh.table(name))
+
+
 def overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
     """Overwrite only the partitions of ``name`` that ``df`` has rows for.
 

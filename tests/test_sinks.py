@@ -51,3 +51,22 @@ def test_snapshot_merge_any_batches_and_replay(spark, data_root, tmp_path):
     b = sorted(map(tuple, parts.read("daily_snapshots").select(*cols).collect()), key=repr)
     assert a == b
     assert len(a) == stats.filter("log_date IS NOT NULL").select("video_id", "log_date").distinct().count()
+
+
+def test_refresh_then_backfill_keeps_other_days(spark, data_root, tmp_path):
+    from datetime import date
+
+    from chanlytics.plans import reports as R
+    from chanlytics.sources.tables import read_feed_payloads, read_target_payloads
+
+    data = os.path.join(data_root, "sf0.001")
+    wh = Warehouse(spark, "t_refresh", str(tmp_path / "wh"))
+    snaps = read_video_snapshots(spark, data)
+    full = P.refresh_reports(read_feed_payloads(spark, data), read_target_payloads(spark, data), snaps, wh)
+    before = sorted(map(tuple, full.collect()), key=repr)
+    again = P.refresh_reports(read_feed_payloads(spark, data), read_target_payloads(spark, data), snaps, wh)
+    assert sorted(map(tuple, again.collect()), key=repr) == before
+    sales = R.stage_sales(wh.read(P.TIKTOK_TABLE), wh.read(P.INSTAGRAM_TABLE))
+    P.backfill_daily_report(wh, S.stage_video_stats(snaps), sales, date(2026, 3, 1), date(2026, 3, 31))
+    after = sorted(map(tuple, wh.read(P.DAILY_REPORT).select(*R.DAILY_COLUMNS).collect()), key=repr)
+    assert after == before
