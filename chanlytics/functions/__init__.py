@@ -1,35 +1,24 @@
 """Column builders: rules compiled to native Spark expressions (no Python UDFs)."""
 
-from chanlytics.functions.text import strip_unicode, blank_to_null
-from chanlytics.functions.labels import platform_of, channel_name_of, label_columns
-from chanlytics.functions.dates import sale_instant, business_date
-from chanlytics.functions.numbers import (
-    read_number,
-    is_plain_number,
-    amount_to_revenue,
-    amount_zeroed,
-    device_count,
-)
 from chanlytics.functions.channels import (
-    stats_handle,
-    sales_channel_key,
-    dimension_target,
     dimension_stats_name,
+    dimension_target,
+    sales_channel_key,
+    stats_handle,
 )
+from chanlytics.functions.dates import business_date, with_business_date
+from chanlytics.functions.labels import with_labels
+from chanlytics.functions.numbers import is_plain_number, with_order_numbers
+from chanlytics.functions.text import blank_to_null, strip_unicode
 
 __all__ = [
     "strip_unicode",
     "blank_to_null",
-    "platform_of",
-    "channel_name_of",
-    "label_columns",
-    "sale_instant",
+    "with_labels",
+    "with_business_date",
     "business_date",
-    "read_number",
+    "with_order_numbers",
     "is_plain_number",
-    "amount_to_revenue",
-    "device_count",
-    "amount_zeroed",
     "stats_handle",
     "sales_channel_key",
     "dimension_target",

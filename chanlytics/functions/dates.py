@@ -27,33 +27,6 @@ _DAY_FIRST = (
 )
 
 
-def _day_first(s: Column) -> Column:
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _DAY_FIRST, i)
-
-    second = F.when(part(6) == "", F.lit("00")).otherwise(F.lpad(part(6), 2, "0"))
-    hour = F.when(part(4) == "", F.lit("00")).otherwise(F.lpad(part(4), 2, "0"))
-    minute = F.when(part(5) == "", F.lit("00")).otherwise(part(5))
-    canonical = F.concat(
-        part(3), F.lit("-"), F.lpad(part(2), 2, "0"), F.lit("-"), F.lpad(part(1), 2, "0"),
-        F.lit(" "), hour, F.lit(":"), minute, F.lit(":"), second,
-    )
-    return F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
-def sale_instant(raw: Column) -> Column:
-    """UTC instant (TIMESTAMP) of a raw sale-date cell, or NULL."""
-    s = strip_unicode(raw)
-    v = F.when(is_plain_number(s), s.try_cast("double"))
-    micros = F.when(v > 1e12, v * 1000.0).when(v > 1e9, v * 1000000.0)
-    from_epoch = F.when(micros <= float(MAX_EPOCH_MICROS), F.timestamp_micros(micros.cast("long")))
-    return (
-        F.when(is_plain_number(s), from_epoch)
-        .when(s.rlike(_ISO_PREFIX), s.try_cast("timestamp"))
-        .when(s.rlike(_DAY_FIRST), _day_first(s))
-    )
-
-
 def with_business_date(df, raw: str, out: str = "log_date", zone: str = config.BUSINESS_TIME_ZONE):
     """Add ``out``: the business date of the raw sale-date column ``raw``.
 

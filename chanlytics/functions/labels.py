@@ -30,23 +30,6 @@ def _whole_word(tags) -> str:
     return f"(?U)(?i)(?<!{_WORD}){_alt(tags)}(?!{_WORD})"
 
 
-def platform_of(
-    stripped: Column,
-    tiktok_tags=config.TIKTOK_TAGS,
-    instagram_tags=config.INSTAGRAM_TAGS,
-) -> Column:
-    """``tiktok``, ``instagram`` or ``unknown`` for a label already stripped of white space."""
-    tt_pos = F.regexp_instr(stripped, F.lit(_whole_word(tiktok_tags)))
-    ig_pos = F.regexp_instr(stripped, F.lit(_whole_word(instagram_tags)))
-    return (
-        F.when(stripped.rlike(_leading(tiktok_tags)), F.lit("tiktok"))
-        .when(stripped.rlike(_leading(instagram_tags)), F.lit("instagram"))
-        .when((tt_pos > 0) & ((ig_pos == 0) | (tt_pos <= ig_pos)), F.lit("tiktok"))
-        .when(ig_pos > 0, F.lit("instagram"))
-        .otherwise(F.lit("unknown"))
-    )
-
-
 def _apply_aliases(name: Column, aliases) -> Column:
     lowered = F.lower(name)
     out = None
@@ -55,34 +38,6 @@ def _apply_aliases(name: Column, aliases) -> Column:
     return name if out is None else out.otherwise(name)
 
 
-def channel_name_of(
-    stripped: Column,
-    tiktok_tags=config.TIKTOK_TAGS,
-    instagram_tags=config.INSTAGRAM_TAGS,
-    aliases=config.NAME_ALIASES,
-) -> Column:
-    """Label without its leading platform tag and separators, then aliased.
-
-    If removing the tag leaves nothing, the stripped label itself is kept.
-    """
-    lead = _leading(tuple(tiktok_tags) + tuple(instagram_tags)) + rf"[\s\-_.:|\x1c-\x1f]*"
-    rest = strip_unicode(F.regexp_replace(stripped, lead, ""))
-    name = F.when(rest == "", stripped).otherwise(rest)
-    return _apply_aliases(name, aliases)
-
-
-def label_columns(raw: Column, known_platforms=config.KNOWN_PLATFORMS) -> tuple[Column, Column, Column]:
-    """(channel_raw, platform, channel_name) for a raw label; NULL reads as ''."""
-    channel_raw = F.coalesce(raw, F.lit(""))
-    stripped = strip_unicode(channel_raw)
-    platform = platform_of(stripped)
-    name = channel_name_of(stripped)
-    lowered = F.lower(name)
-    for key, value in known_platforms:
-        platform = F.when((platform == "unknown") & (lowered == key), F.lit(value)).otherwise(platform)
-    return channel_raw, platform, name
-
-
 def with_labels(df, raw: str, raw_out: str = "channel_raw", platform_out: str = "platform",
                 name_out: str = "channel_name", known_platforms=config.KNOWN_PLATFORMS,
                 tiktok_tags=config.TIKTOK_TAGS, instagram_tags=config.INSTAGRAM_TAGS,
@@ -124,4 +79,4 @@ def with_labels(df, raw: str, raw_out: str = "channel_raw", platform_out: str =
     return staged.drop(*[c for c in staged.columns if c.startswith("_lbl_")])
 
 
-__all__ = ["platform_of", "channel_name_of", "label_columns", "with_labels", "WHITE"]
+__all__ = ["with_labels", "WHITE"]

@@ -20,28 +20,6 @@ def is_plain_number(stripped: Column) -> Column:
     return stripped.rlike(PLAIN_NUMBER)
 
 
-def read_number(raw: Column) -> Column:
-    """Double value of a plain decimal number, NULL when unreadable or not finite."""
-    s = strip_unicode(raw)
-    v = F.when(is_plain_number(s), s.try_cast("double"))
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
-
-
-def amount_to_revenue(raw: Column) -> Column:
-    return F.coalesce(read_number(raw), F.lit(0.0))
-
-
-def device_count(boxes: Column, routers: Column) -> Column:
-    """Boxes plus routers, each 0 when unreadable, truncated toward zero after adding."""
-    total = F.coalesce(read_number(boxes), F.lit(0.0)) + F.coalesce(read_number(routers), F.lit(0.0))
-    return total.try_cast("int")
-
-
-def amount_zeroed(raw: Column) -> Column:
-    """True when an amount was given but could not be read as a number."""
-    return raw.isNotNull() & (raw != "") & ~is_plain_number(strip_unicode(raw))
-
-
 def with_order_numbers(df, amount: str = "amount", boxes: str = "boxes", routers: str = "routers"):
     """Add revenue, device_count and amount_zeroed, reading each raw value once."""
     staged = df.select(
