@@ -43,52 +43,50 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
 
     ``region_rank`` is the region's 0-based rank among all keys of ``sources``;
     ``item_index`` counts every item of its list, skipped ones included.
+
+    Most bodies are decoded in one pass, straight to region lists.  Only when
+    that fails (``sources`` is a list, or some region is not a list) is the
+    body decoded again, level by level; each fallback runs only for the rows
+    that need it.
     """
-    envelope = usable.select("feed", "payload_no", F.from_json("body", _MAP)["sources"].alias("_sources"))
-    sources = F.col("_sources")
-    regions_map = envelope.select("feed", "payload_no", "_sources", F.from_json(sources, _MAP).alias("_regions"))
-    # A plain list is decoded only when sources is not an object.
-    staged = regions_map.select(
-        "feed",
-        "payload_no",
-        "_regions",
-        F.when(F.col("_regions").isNull() & F.from_json(sources, _LIST).isNotNull(), sources).alias("_plain"),
+    region = "struct<region: string, region_rank: int, items: array<string>>"
+    fast = F.from_json("body", "struct<sources: map<string, array<string>>>")["sources"]
+    staged = usable.select("feed", "payload_no", "body", fast.alias("_fast"))
+    staged = staged.select(
+        "feed", "payload_no", "_fast",
+        F.when(F.col("_fast").isNull(), F.from_json("body", _MAP)["sources"]).alias("_sources"),
     )
-    region_list = F.when(
-        F.col("_regions").isNotNull(),
-        F.transform(
-            F.map_entries("_regions"),
-            lambda e, i: F.struct(
-                e["key"].alias("region"), i.alias("region_rank"), e["value"].alias("text")
-            ),
-        ),
-    ).when(
-        F.col("_plain").isNotNull(),
-        F.array(
-            F.struct(
-                F.lit(None).cast("string").alias("region"),
-                F.lit(0).alias("region_rank"),
-                F.col("_plain").alias("text"),
-            )
+    staged = staged.select(
+        "feed", "payload_no", "_fast", "_sources", F.from_json("_sources", _MAP).alias("_regions"),
+    )
+    fast_list = F.transform(
+        F.map_entries("_fast"),
+        lambda e, i: F.struct(e["key"].alias("region"), i.alias("region_rank"), e["value"].alias("items")),
+    )
+    slow_list = F.transform(
+        F.map_entries("_regions"),
+        lambda e, i: F.struct(
+            e["key"].alias("region"), i.alias("region_rank"), F.from_json(e["value"], _LIST).alias("items")
         ),
     )
+    plain_items = F.from_json("_sources", _LIST)
+    plain_list = F.array(
+        F.struct(F.lit(None).cast("string").alias("region"), F.lit(0).alias("region_rank"), plain_items.alias("items"))
+    )
+    region_list = (
+        F.when(F.col("_fast").isNotNull(), fast_list)
+        .when(F.col("_regions").isNotNull(), slow_list)
+        .when(F.col("_sources").isNotNull() & plain_items.isNotNull(), plain_list)
+        .cast(f"array<{region}>")
+    )
     regions = staged.select("feed", "payload_no", F.explode(region_list).alias("r")).select(
-        "feed", "payload_no", "r.region", "r.region_rank", F.from_json("r.text", _LIST).alias("_items")
+        "feed", "payload_no", "r.region", "r.region_rank", "r.items"
     )
     items = regions.select(
-        "feed",
-        "payload_no",
-        "region",
-        "region_rank",
-        F.posexplode("_items").alias("item_index", "item"),
+        "feed", "payload_no", "region", "region_rank", F.posexplode("items").alias("item_index", "item")
     )
     return items.filter(F.col("item").startswith("{")).select(
-        "feed",
-        "payload_no",
-        "region",
-        "region_rank",
-        F.col("item_index").cast("int").alias("item_index"),
-        "item",
+        "feed", "payload_no", "region", "region_rank", F.col("item_index").cast("int").alias("item_index"), "item",
     )
 
 
