@@ -11,7 +11,6 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from chanlytics import config
 from chanlytics.operators.headers import widen_records as _widen
@@ -22,10 +21,12 @@ from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
 from chanlytics.plans import targets as T
 from chanlytics.session import fresh_dir, prepare_session
-from chanlytics.sinks.tables import Warehouse, add_missing_columns, create_table_like, replace_rows
+from chanlytics.plans.snapshot_table import merge_snapshots, snapshot_table
+from chanlytics.sinks.tables import Warehouse, replace_rows, replace_table
+from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
+from chanlytics.streaming.snapshots import daily_report_stream, snapshot_stream, stage_snapshots_stream
 from chanlytics.sources import payloads as src
 from chanlytics.sources.tables import (
-    ORDER_SCHEMA,
     read_feed_payloads,
     read_legacy_orders,
     read_target_payloads,
@@ -174,8 +175,6 @@ def unknown_channel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unknown-platform orders set aside in a quarantine table, summarised per label."""
     load = _load(spark, data_dir)
     wh = new_warehouse(spark, "quarantine")
-    from chanlytics.sinks.tables import replace_table
-
     replace_table(wh, "unknown_orders", D.unknown_orders(load.orders).select(*O.ORDER_COLUMNS))
     return D.unknown_channel_quarantine(wh.read("unknown_orders"))
 
@@ -294,8 +293,6 @@ def approx_view_gain_percentiles(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed snapshots into a one-row-per-video-and-day table."""
-    from chanlytics.plans.snapshot_table import merge_snapshots, snapshot_table
-
     wh = new_warehouse(spark, "snapshots")
     snapshot_table(wh)
     merge_snapshots(wh, _stats(spark, data_dir, keep_scraped_at=True))
@@ -308,8 +305,6 @@ def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel dimension of the TikTok sales names, written as a table."""
     wh = new_warehouse(spark, "dimension")
-    from chanlytics.sinks.tables import replace_table
-
     replace_table(wh, "dim_channels", R.channel_dimension(_load(spark, data_dir).tiktok))
     return wh.read("dim_channels")
 
@@ -343,8 +338,6 @@ def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _load(spark, data_dir)
     report = R.monthly_performance(load.tiktok, R.channel_dimension(load.tiktok), _targets(spark, data_dir))
     wh = new_warehouse(spark, "monthly")
-    from chanlytics.sinks.tables import replace_table
-
     replace_table(wh, "fct_performance_monthly", report)
     return wh.read("fct_performance_monthly")
 
@@ -424,8 +417,6 @@ def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_stage_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land snapshots through a stream into the typed table; returns the table."""
-    from chanlytics.streaming.snapshots import snapshot_stream, stage_snapshots_stream
-
     prepare_session(spark)
     base = fresh_dir(spark, "snapshot-stream")
     query = stage_snapshots_stream(snapshot_stream(spark, data_dir), f"{base}/table", f"{base}/checkpoint")
@@ -435,8 +426,6 @@ def stream_stage_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest feed responses through a stream; returns both order tables."""
-    from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
-
     prepare_session(spark)
     wh = new_warehouse(spark, "order_stream")
     query = ingest_orders_stream(payload_stream(spark, data_dir), wh, f"{wh.location}/_checkpoint", SETTINGS)
@@ -446,8 +435,6 @@ def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily report current from a snapshot stream; returns the report."""
-    from chanlytics.streaming.snapshots import daily_report_stream, snapshot_stream
-
     sales = _sales(spark, data_dir)
     wh = new_warehouse(spark, "daily_stream")
     query = daily_report_stream(snapshot_stream(spark, data_dir), sales, wh, f"{wh.location}/_checkpoint")
