@@ -195,7 +195,7 @@ def evolve_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     wh.create_from(P.TIKTOK_TABLE, read_legacy_orders(spark, data_dir))
     P.ensure_order_tables(wh)
     P.ensure_order_tables(wh)
-    return wh.read(P.TIKTOK_TABLE)
+    return wh.read(P.TIKTOK_TABLE).select(*O.ORDER_COLUMNS)
 
 
 def reload_tiktok_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def reload_tiktok_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     P.ensure_order_tables(wh)
     load = _load(spark, data_dir)
     replace_rows(wh, P.TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))
-    return wh.read(P.TIKTOK_TABLE)
+    return wh.read(P.TIKTOK_TABLE).select(*O.ORDER_COLUMNS)
 
 
 # ---------------------------------------------------------------- targets
@@ -296,7 +296,7 @@ def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "snapshots")
     snapshot_table(wh)
     merge_snapshots(wh, _stats(spark, data_dir, keep_scraped_at=True))
-    return wh.read("daily_snapshots")
+    return wh.read("daily_snapshots").select(*S.MERGED_COLUMNS)
 
 
 # ---------------------------------------------------------------- reports

@@ -26,6 +26,10 @@ STAT_COLUMNS = [
 # columns; follower_count last, so rows differing only there have one order.
 WITHIN_DAY_ORDER = [*TOTALS, "channel_key", "editor_name", "published_date", "follower_count"]
 SEQUENCE_ORDER = ["log_date", *WITHIN_DAY_ORDER]
+# Columns of the merged one-row-per-video-and-day table.
+MERGED_COLUMNS = [
+    "video_id", "log_date", "channel_key", "editor_name", *TOTALS, "follower_count", "published_date", "scraped_at",
+]
 
 
 class MalformedValue(ValueError):
@@ -236,7 +240,7 @@ def latest_per_video_day(stats_with_scrape: DataFrame) -> DataFrame:
     return last_row_per_group(
         dated, ["video_id", "log_date"], winner_order,
         ["channel_key", "editor_name", *TOTALS, "follower_count", "published_date", "scraped_at"],
-    ).select("video_id", "log_date", "channel_key", "editor_name", *TOTALS, "follower_count", "published_date", "scraped_at")
+    ).select(*MERGED_COLUMNS)
 
 
 def approx_monthly_active_videos(stats: DataFrame, lg_config_k: int = 14) -> DataFrame:
