@@ -99,14 +99,23 @@ def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame
 
 def sales_load(payloads: DataFrame, settings: config.LoadSettings = config.DEFAULT_SETTINGS,
                check: bool = True) -> SalesLoad:
-    """Build the frames of a sales load and check them.
+    """Decode the landed responses and build the frames of a sales load."""
+    records = records_from_payloads(spread_payloads(payloads))
+    return load_from_records(records, payloads, settings, check)
 
-    Records and orders are written once to the shared folder.  The input
-    check (records present, channel field not wholly missing) and the platform
-    split check are observed while the orders are written, so they cost no
-    extra pass; a failed check raises before anything is published.
+
+def load_from_records(records: DataFrame, payloads: DataFrame,
+                      settings: config.LoadSettings = config.DEFAULT_SETTINGS, check: bool = True) -> SalesLoad:
+    """Build the frames of a sales load from decoded records and check them.
+
+    ``records`` are all decoded records (before deduplication); ``payloads``
+    is only used for response statuses.  Deduplicated records and orders are
+    written once to the shared folder.  The input check (records present,
+    channel field not wholly missing) and the platform split check are
+    observed while the orders are written, so they cost no extra pass; a
+    failed check raises before anything is published.
     """
-    records = materialize(feed_records(spread_payloads(payloads), settings.feed_order), "records")
+    records = materialize(O.dedup_feed_records(records, settings.feed_order), "records")
     fields = O.extract_order_fields(records, feed_order=settings.feed_order)
     input_stats = Observation("sales_input")
     observed = fields.observe(
@@ -151,7 +160,12 @@ def ingest_orders(payloads: DataFrame, wh: Warehouse,
         failed = payloads.filter(F.col("status") != 200).limit(1).count()
         if failed:
             raise FailedPayloads("some feed responses failed and partial loads are not allowed")
-    load = sales_load(payloads, settings)
+    return publish_orders(sales_load(payloads, settings), wh)
+
+
+def publish_orders(load: SalesLoad, wh: Warehouse) -> DataFrame:
+    """Write a checked load to both order tables and its figures to ``load_audit``."""
+    payloads = load.payloads
     ensure_order_tables(wh)
     audit = O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads)
     replace_rows(wh, TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chanlytics import config
 from chanlytics.plans import pipeline as P
+from chanlytics.plans.orders import UnusableInput
 from chanlytics.sinks.tables import Warehouse
+from chanlytics.sources.payloads import records_from_payloads
 from chanlytics.sources.tables import PAYLOAD_SCHEMA, landed_files
 
 
@@ -20,22 +22,34 @@ def payload_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: in
 
 def ingest_orders_stream(payloads: DataFrame, wh: Warehouse, checkpoint: str,
                          settings: config.LoadSettings = config.DEFAULT_SETTINGS,
-                         landed: str = "landed_payloads"):
+                         landed: str = "landed_records"):
     """Keep ``business_performance`` and ``instagram_performance`` equal to a
     full reload of every response landed so far.
 
-    Each micro-batch lands its usable responses under its batch id (a replayed
-    batch overwrites its own folder), then reloads the order tables from all
-    landed responses.  Which copy of a record wins depends on its position
+    Each micro-batch decodes only its own responses and lands the decoded
+    records, and the responses' statuses, under its batch id (a replayed batch
+    overwrites its own folders).  The order tables are then reloaded from all
+    landed records.  Which copy of a record wins depends on its position
     (feed, response, region, item), not on when it landed, so a copy from an
     earlier feed that lands late still replaces a later feed's copy.
     """
-    landed_path = wh.path(landed)
+    records_path = wh.path(landed)
+    status_path = wh.path(landed + "_status")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch.filter("status = 200").write.mode("overwrite").parquet(f"{landed_path}/batch_id={batch_id}")
-        everything = batch.sparkSession.read.schema(PAYLOAD_SCHEMA).parquet(landed_path)
-        P.ingest_orders(everything, wh, settings)
+        spark = batch.sparkSession
+        records_from_payloads(batch).write.mode("overwrite").parquet(f"{records_path}/batch_id={batch_id}")
+        batch.select("payload_no", "feed", "page_no", "status").write.mode("overwrite").parquet(
+            f"{status_path}/batch_id={batch_id}"
+        )
+        records = spark.read.parquet(records_path).drop("batch_id")
+        statuses = spark.read.parquet(status_path).drop("batch_id")
+        try:
+            load = P.load_from_records(records, statuses, settings)
+        except UnusableInput:
+            # Nothing usable has landed yet (say, only failed pages): publish nothing.
+            return
+        P.publish_orders(load, wh)
 
     return (
         payloads.writeStream.foreachBatch(apply)

@@ -73,3 +73,21 @@ def test_order_stream_equals_full_reload(spark, data_root, tmp_path):
     batch_wh = Warehouse(spark, "t_batch_orders", str(tmp_path / "wh2"))
     want = rows(P.ingest_orders(read_feed_payloads(spark, data), batch_wh, settings))
     assert got == want
+
+
+def test_order_stream_waits_for_usable_input(spark, data_root, tmp_path):
+    import pyarrow as pa
+
+    data = os.path.join(data_root, "sf0.001")
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    table = pq.read_table(os.path.join(data, "feed_payloads.parquet"))
+    # the first landed file holds only failed answers (statuses made up for the test)
+    first = table.slice(0, 1)
+    failed = first.set_column(first.schema.get_field_index("status"), "status", pa.array([500], pa.int32()))
+    pq.write_table(failed, os.path.join(str(landing), "feed_payloads-0.parquet"))
+    pq.write_table(table, os.path.join(str(landing), "feed_payloads-1.parquet"))
+    wh = Warehouse(spark, "t_stream_wait", str(tmp_path / "wh"))
+    ingest_orders_stream(payload_stream(spark, str(landing)), wh, str(tmp_path / "ckpt")).awaitTermination()
+    batch_wh = Warehouse(spark, "t_stream_wait_batch", str(tmp_path / "wh2"))
+    assert rows(P.published_orders(wh)) == rows(P.ingest_orders(read_feed_payloads(spark, data), batch_wh))
