@@ -1,5 +1,6 @@
 import os
 import sys
+import tempfile
 
 import pytest
 
@@ -12,9 +13,12 @@ def spark():
 
     from chanlytics.session import prepare_session
 
+    scratch = tempfile.mkdtemp(prefix="chanlytics-tests-")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("chanlytics-tests")
+        .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
