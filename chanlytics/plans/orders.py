@@ -191,16 +191,8 @@ def known_orders(orders: DataFrame) -> DataFrame:
     return orders.filter(F.col("platform").isin(*KNOWN_PLATFORMS))
 
 
-def split_counts(orders: DataFrame) -> dict:
-    row = orders.agg(
-        F.count_if(F.col("platform") == "tiktok").alias("tiktok"),
-        F.count_if(F.col("platform") == "instagram").alias("instagram"),
-        F.count_if(F.col("platform").isin(*KNOWN_PLATFORMS)).alias("known"),
-    ).first()
-    return row.asDict()
-
-
 def check_split(counts: dict) -> None:
+    """Raise unless the TikTok and Instagram counts add up to the known-platform count."""
     if counts["tiktok"] + counts["instagram"] != counts["known"]:
         raise RuntimeError(f"platform split does not add up: {counts}")
 

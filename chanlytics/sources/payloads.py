@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chanlytics import config
+from chanlytics.functions.text import blank_to_null
 
 _MAP = "map<string,string>"
 _LIST = "array<string>"
@@ -90,10 +91,6 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
     )
 
 
-def _nonblank(c: Column) -> Column:
-    return F.when(c != "", c)
-
-
 # How the JSON reader renders a large or tiny double when it hands nested
 # values back as text, e.g. 10717000.5 comes back as 1.07170005E7.
 _SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
@@ -136,7 +133,7 @@ def unwrap_records(items: DataFrame) -> DataFrame:
     obj = F.from_json("item", _MAP)
     staged = items.select("feed", "payload_no", "region_rank", "item_index", "item", obj.alias("_obj"))
     o = F.col("_obj")
-    record_id = F.coalesce(_nonblank(o.getItem("record_id")), _nonblank(o.getItem("id")))
+    record_id = F.coalesce(blank_to_null(o.getItem("record_id")), blank_to_null(o.getItem("id")))
     fields_text = F.when(F.map_contains_key(o, "fields"), o.getItem("fields")).otherwise(F.col("item"))
     staged = staged.select("*", _cells(fields_text).alias("_cells"), F.map_contains_key(o, "fields").alias("_nested"))
     empty = F.create_map().cast(_MAP)
