@@ -34,13 +34,16 @@ def with_business_date(df, raw: str, out: str = "log_date", zone: str = config.B
     """
     s = F.col("_sd_s")
     staged = df.withColumn("_sd_s", strip_unicode(F.col(raw)))
+    staged = staged.select("*", is_plain_number(s).alias("_sd_is_num"))
     staged = staged.select(
         "*",
-        F.when(is_plain_number(s), s.try_cast("double")).alias("_sd_num"),
-        is_plain_number(s).alias("_sd_is_num"),
-        s.rlike(_ISO_PREFIX).alias("_sd_iso"),
-        s.rlike(_DAY_FIRST).alias("_sd_dm"),
-        *[F.regexp_extract(s, _DAY_FIRST, i).alias(f"_sd_p{i}") for i in range(1, 7)],
+        F.when(F.col("_sd_is_num"), s.try_cast("double")).alias("_sd_num"),
+        (~F.col("_sd_is_num") & s.rlike(_ISO_PREFIX)).alias("_sd_iso"),
+    )
+    staged = staged.select("*", (~F.col("_sd_is_num") & ~F.col("_sd_iso") & s.rlike(_DAY_FIRST)).alias("_sd_dm"))
+    # The day-first parts are extracted only for day-first text.
+    staged = staged.select(
+        "*", *[F.when(F.col("_sd_dm"), F.regexp_extract(s, _DAY_FIRST, i)).alias(f"_sd_p{i}") for i in range(1, 7)]
     )
     v = F.col("_sd_num")
     micros = F.when(v > 1e12, v * 1000.0).when(v > 1e9, v * 1000000.0)

@@ -56,9 +56,14 @@ def with_labels(df, raw: str, raw_out: str = "channel_raw", platform_out: str =
         "*",
         s.rlike(_leading(tiktok_tags)).alias("_lbl_lead_tt"),
         s.rlike(_leading(instagram_tags)).alias("_lbl_lead_ig"),
-        F.regexp_instr(s, F.lit(_whole_word(tiktok_tags))).alias("_lbl_tt"),
-        F.regexp_instr(s, F.lit(_whole_word(instagram_tags))).alias("_lbl_ig"),
-        strip_unicode(F.regexp_replace(s, lead, "")).alias("_lbl_rest"),
+    )
+    # Whole-word tags are searched only when no leading tag decided.
+    undecided = ~F.col("_lbl_lead_tt") & ~F.col("_lbl_lead_ig")
+    staged = staged.select(
+        "*",
+        F.when(undecided, F.regexp_instr(s, F.lit(_whole_word(tiktok_tags)))).alias("_lbl_tt"),
+        F.when(undecided, F.regexp_instr(s, F.lit(_whole_word(instagram_tags)))).alias("_lbl_ig"),
+        F.when(undecided, s).otherwise(strip_unicode(F.regexp_replace(s, lead, ""))).alias("_lbl_rest"),
     )
     staged = staged.withColumn(
         "_lbl_name0", F.when(F.col("_lbl_rest") == "", s).otherwise(F.col("_lbl_rest"))
