@@ -305,8 +305,8 @@ def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 def channel_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Channel dimension of the TikTok sales names, written as a table."""
     wh = new_warehouse(spark, "dimension")
-    replace_table(wh, "dim_channels", R.channel_dimension(_load(spark, data_dir).tiktok))
-    return wh.read("dim_channels")
+    replace_table(wh, "channel_dimension", R.channel_dimension(_load(spark, data_dir).tiktok))
+    return wh.read("channel_dimension")
 
 
 def stage_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -338,8 +338,8 @@ def monthly_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     load = _load(spark, data_dir)
     report = R.monthly_performance(load.tiktok, R.channel_dimension(load.tiktok), _targets(spark, data_dir))
     wh = new_warehouse(spark, "monthly")
-    replace_table(wh, "fct_performance_monthly", report)
-    return wh.read("fct_performance_monthly")
+    replace_table(wh, "monthly_performance", report)
+    return wh.read("monthly_performance")
 
 
 def unmatched_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -439,7 +439,7 @@ def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     wh = new_warehouse(spark, "daily_stream")
     query = daily_report_stream(snapshot_stream(spark, data_dir), sales, wh, f"{wh.location}/_checkpoint")
     query.awaitTermination()
-    return wh.read("fct_daily_performance").select(*R.DAILY_COLUMNS)
+    return wh.read("daily_performance").select(*R.DAILY_COLUMNS)
 
 
 def channel_daily_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

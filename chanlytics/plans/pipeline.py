@@ -179,7 +179,7 @@ def published_orders(wh: Warehouse) -> DataFrame:
     return wh.read(TIKTOK_TABLE).select(*cols).unionByName(wh.read(INSTAGRAM_TABLE).select(*cols))
 
 
-def ingest_targets(target_payloads: DataFrame, wh: Warehouse, table: str = "stg_lark_target") -> DataFrame:
+def ingest_targets(target_payloads: DataFrame, wh: Warehouse, table: str = "monthly_targets") -> DataFrame:
     """Replace the target table (data and schema) with the distinct target records,
     and log the first three records in input order for a quick look."""
     records = records_from_payloads(target_payloads)
@@ -189,7 +189,7 @@ def ingest_targets(target_payloads: DataFrame, wh: Warehouse, table: str = "stg_
     return wh.read(table)
 
 
-DAILY_REPORT = "fct_daily_performance"
+DAILY_REPORT = "daily_performance"
 DAILY_REPORT_DDL = (
     "channel_key STRING, editor_name STRING, total_views BIGINT, total_engagement BIGINT, total_likes BIGINT, "
     "total_comments BIGINT, total_shares BIGINT, total_saves BIGINT, viral_score BIGINT, new_videos BIGINT, "
@@ -222,19 +222,19 @@ def refresh_reports(feed_payloads: DataFrame, target_payloads: DataFrame, snapsh
     targets = ingest_targets(target_payloads, wh)
     tiktok = wh.read(TIKTOK_TABLE)
     instagram = wh.read(INSTAGRAM_TABLE)
-    replace_table(wh, "dim_channels", R.channel_dimension(tiktok))
-    dim = wh.read("dim_channels")
+    replace_table(wh, "channel_dimension", R.channel_dimension(tiktok))
+    dim = wh.read("channel_dimension")
     sales = R.stage_sales(tiktok, instagram)
     stats = S.stage_video_stats(snapshots)
-    replace_table(wh, "stg_tiktok_stats", stats)
-    stats = wh.read("stg_tiktok_stats")
-    replace_table(wh, "int_tiktok_daily_diff", S.video_daily_deltas(stats))
-    deltas = wh.read("int_tiktok_daily_diff")
+    replace_table(wh, "video_stats", stats)
+    stats = wh.read("video_stats")
+    replace_table(wh, "video_daily_deltas", S.video_daily_deltas(stats))
+    deltas = wh.read("video_daily_deltas")
     if not wh.exists(DAILY_REPORT):
         wh.create(DAILY_REPORT, DAILY_REPORT_DDL, partition_by=["log_date"])
     replace_partitioned(wh, DAILY_REPORT, R.daily_performance(deltas, sales), "log_date")
-    replace_table(wh, "fct_kpi_progress", R.kpi_progress(stats))
-    replace_table(wh, "fct_performance_monthly", R.monthly_performance(tiktok, dim, targets))
-    replace_table(wh, "fct_instagram_performance", R.instagram_order_report(instagram))
-    replace_table(wh, "stg_biz_data", sales)
+    replace_table(wh, "kpi_progress", R.kpi_progress(stats))
+    replace_table(wh, "monthly_performance", R.monthly_performance(tiktok, dim, targets))
+    replace_table(wh, "instagram_order_report", R.instagram_order_report(instagram))
+    replace_table(wh, "sales", sales)
     return wh.read(DAILY_REPORT).select(*R.DAILY_COLUMNS)

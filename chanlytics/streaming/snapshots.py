@@ -69,7 +69,7 @@ def undated_report(landed: DataFrame, sales: DataFrame) -> DataFrame:
 
 
 def daily_report_stream(snapshots: DataFrame, sales: DataFrame, wh: Warehouse, checkpoint: str,
-                        report: str = "fct_daily_performance", landed: str = "landed_snapshots"):
+                        report: str = "daily_performance", landed: str = "landed_snapshots"):
     """Keep the daily report equal to a full build as snapshots land.
 
     Each micro-batch lands its typed rows under its batch id (a replayed batch

@@ -56,7 +56,7 @@ def test_daily_report_stream_revises_days(spark, data_root, tmp_path):
         daily_report_stream(snapshot_stream(spark, str(landing)), empty, wh, str(tmp_path / "ckpt")).awaitTermination()
     stats = S.stage_video_stats(read_video_snapshots(spark, data))
     want = rows(R.daily_performance(S.video_daily_deltas(stats), empty))
-    assert rows(wh.read("fct_daily_performance").select(*R.DAILY_COLUMNS)) == want
+    assert rows(wh.read("daily_performance").select(*R.DAILY_COLUMNS)) == want
 
 
 def test_order_stream_equals_full_reload(spark, data_root, tmp_path):
