@@ -86,7 +86,7 @@ def span_codes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.nda
     sums = np.zeros(len(data) + 1, np.uint64)
     # bytes count from one, so that a leading zero byte changes the code
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(WORD_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * powers(inverse(WORD_BASE), len(data))[begins])
+    return mix((sums[ends] - sums[begins]) * powers(inverse(WORD_BASE), len(data) + 1)[begins])
 
 
 def rolling_codes(codes: np.ndarray, width: int, base: np.uint64 = ROLL_BASE) -> np.ndarray:

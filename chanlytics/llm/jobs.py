@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlytics.llm.byte_dedup import remove_repeated_bytes
+from chanlytics.llm.near_dedup import near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
 
 
@@ -23,3 +24,9 @@ def remove_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the 100-byte strings that stand earlier in the corpus, as digests."""
     cut = remove_repeated_bytes(_table(spark, data_dir, "documents"), length=100)
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near-copies of every document, and whether it is the one to keep."""
+    groups = near_copy_groups(_table(spark, data_dir, "documents"), similarity=0.8)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
