@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlytics.llm.byte_dedup import remove_repeated_bytes
+from chanlytics.llm.decontamination import find_contained_items
+from chanlytics.llm.line_dedup import drop_repeated_lines
 from chanlytics.llm.near_dedup import near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
 
@@ -30,3 +32,13 @@ def group_near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The group of near-copies of every document, and whether it is the one to keep."""
     groups = near_copy_groups(_table(spark, data_dir, "documents"), similarity=0.8)
     return groups.withColumn("kept", F.col("doc_id") == F.col("group_id"))
+
+
+def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and how much of it they hold."""
+    return find_contained_items(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), containment=0.8)
+
+
+def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the lines that nearly repeat an earlier line."""
+    return drop_repeated_lines(_table(spark, data_dir, "documents"), similarity=0.8)
