@@ -10,6 +10,8 @@ from chanlytics.llm.decontamination import find_contained_items
 from chanlytics.llm.line_dedup import drop_repeated_lines
 from chanlytics.llm.near_dedup import near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
+from chanlytics.llm.quality import score_quality
+from chanlytics.llm.toxicity import fit_toxicity, score_toxicity
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -42,3 +44,24 @@ def find_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that nearly repeat an earlier line."""
     return drop_repeated_lines(_table(spark, data_dir, "documents"), similarity=0.8)
+
+
+def _learnable(labels: DataFrame) -> DataFrame:
+    """Labels without the fifth that is held out to judge the model."""
+    return labels.where(~_held_out())
+
+
+def _held_out():
+    return F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+
+
+def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, learned from four fifths of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    scored = score_toxicity(documents, fit_toxicity(documents, _learnable(_table(spark, data_dir, "labels"))))
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of each document by heuristics that vote, and whether to keep it."""
+    return score_quality(_table(spark, data_dir, "documents")).withColumn("kept", F.col("score") >= 0.5)
