@@ -79,14 +79,22 @@ def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+class Spans:
+    """Codes of spans of one array, prepared once for any number of spans."""
+
+    def __init__(self, data: np.ndarray):
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        # values count from one, so that a leading zero changes the code
+        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(WORD_BASE, len(data)), out=self.sums[1:])
+        self.shifts = powers(inverse(WORD_BASE), len(data) + 1)
+
+    def codes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mix((self.sums[ends] - self.sums[begins]) * self.shifts[begins])
+
+
 def span_codes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the bytes of each span, equal for equal bytes wherever they stand."""
-    if not len(begins):
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    # bytes count from one, so that a leading zero byte changes the code
-    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers(WORD_BASE, len(data)), out=sums[1:])
-    return mix((sums[ends] - sums[begins]) * powers(inverse(WORD_BASE), len(data) + 1)[begins])
+    """A 64-bit code of the values of each span, equal for equal values wherever they stand."""
+    return Spans(data).codes(begins, ends) if len(begins) else np.zeros(0, np.uint64)
 
 
 def rolling_codes(codes: np.ndarray, width: int, base: np.uint64 = ROLL_BASE) -> np.ndarray:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,8 +12,10 @@ from chanlytics.llm.decontamination import find_contained_items
 from chanlytics.llm.line_dedup import drop_repeated_lines
 from chanlytics.llm.near_dedup import near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
+from chanlytics.llm.pieces import decode, encode, load_vocabulary
 from chanlytics.llm.quality import score_quality
 from chanlytics.llm.toxicity import fit_toxicity, score_toxicity
+from chanlytics.llm.vector_dedup import link_vectors
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -65,3 +69,24 @@ def classify_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of each document by heuristics that vote, and whether to keep it."""
     return score_quality(_table(spark, data_dir, "documents")).withColumn("kept", F.col("score") >= 0.5)
+
+
+def encode_pieces(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """The vocabulary pieces of each document, and a digest of the text that they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR if not given.
+    """
+    return _encoded(_table(spark, data_dir, "documents"), tokenizers)
+
+
+def _encoded(documents: DataFrame, tokenizers: str | None) -> DataFrame:
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabulary = load_vocabulary(os.path.join(folder, "piece_bpe_32k.model"))
+    decoded = decode(encode(documents, vocabulary), vocabulary)
+    return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links of cosine 0.95 or more between all embeddings, and the first vector of each component."""
+    linked = link_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
+    return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
