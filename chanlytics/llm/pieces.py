@@ -105,7 +105,7 @@ def _matches(data: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
 def _segment(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Piece ids of every word, one after another, and where each word's begin."""
     found = _matches(data, vocabulary)
-    scores = np.concatenate([vocabulary.scores, [vocabulary.unknown_score, -np.inf]]).astype(np.float32)  # -2, -1
+    scores = np.concatenate([vocabulary.scores, [vocabulary.unknown_score, -np.inf]]).astype(np.float64)  # -2, -1
     sizes = np.diff(starts)
     words, ends, widths, ids = [], [], [], []
     order = np.argsort(sizes, kind="stable")
@@ -114,7 +114,7 @@ def _segment(data: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> tu
         if not size:
             continue
         first = starts[group]
-        best = np.full((len(group), size + 1), -np.inf, np.float32)
+        best = np.full((len(group), size + 1), -np.inf, np.float64)
         best[:, 0] = 0
         width = np.zeros((len(group), size + 1), np.int16)
         for end in range(1, size + 1):
