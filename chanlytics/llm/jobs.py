@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chanlytics.llm.byte_dedup import remove_repeated_bytes
-from chanlytics.llm.decontamination import find_contained_items
+from chanlytics.llm.decontamination import drop_contaminated, find_contained_items
 from chanlytics.llm.line_dedup import drop_repeated_lines
-from chanlytics.llm.near_dedup import near_copy_groups
+from chanlytics.llm.near_dedup import keep_one_of_each_group, near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
+from chanlytics.llm.personal_data import find_personal_data
 from chanlytics.llm.pieces import decode, encode, load_vocabulary
 from chanlytics.llm.quality import score_quality
 from chanlytics.llm.toxicity import fit_toxicity, score_toxicity
@@ -90,3 +91,49 @@ def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of cosine 0.95 or more between all embeddings, and the first vector of each component."""
     linked = link_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
     return linked.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def list_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of personal data in every document."""
+    documents = _table(spark, data_dir, "documents")
+    spans = F.coalesce("spans", F.array())
+    found = documents.select("doc_id").join(find_personal_data(documents), "doc_id", "left").withColumn("spans", spans)
+    fixed = F.filter("spans", lambda s: s["by_pattern"])
+    counts = [F.size(F.filter(fixed, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")]
+    return found.select("doc_id", *counts, F.sha2(_written(fixed), 256).alias("base_sha256"), _written(F.col("spans")).alias("spans"))
+
+
+def _written(spans):
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["stop"])), ",")
+
+
+# ------------------------------------------------- stages of the corpus pipeline
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that are not likely toxic; texts without words and null ids stay."""
+    labelled = _table(spark, data_dir, "documents")
+    model = fit_toxicity(labelled, _learnable(_table(spark, data_dir, "labels")))
+    toxic = score_toxicity(docs, model).where("score >= 0.5").select("doc_id").distinct()
+    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+
+
+def drop_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without lines that nearly repeat an earlier one; ``n_chars`` follows the text."""
+    kept = drop_repeated_lines(docs)
+    return kept.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
+def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each group of near-copies."""
+    return keep_one_of_each_group(docs)
+
+
+def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that hold no benchmark item."""
+    return drop_contaminated(docs, _table(spark, data_dir, "benchmark"))
+
+
+def encode_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as vocabulary pieces, with a digest of the text that they decode to."""
+    return _encoded(docs, None)

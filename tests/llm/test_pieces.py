@@ -53,5 +53,6 @@ def test_round_trip_through_spark(spark, path):
 
 def test_decoding_any_ids(path):
     vocabulary = load_vocabulary(path)
-    lists = pa.array([[1, 15043, 2], [3 + 0xE9], [], None], pa.list_(pa.int32()))
+    hello = encode_batch(pa.array(["Hello"]), vocabulary).to_pylist()[0]
+    lists = pa.array([[1, *hello, 2], [3 + 0xE9], [], None], pa.list_(pa.int32()))
     assert decode_batch(lists, vocabulary).to_pylist() == ["Hello", "�", "", None]
