@@ -21,11 +21,20 @@ def inverse(odd: np.uint64) -> np.uint64:
     return np.uint64(pow(int(odd), -1, 1 << 64))
 
 
+_POWERS: dict[int, np.ndarray] = {}
+
+
 def powers(base: np.uint64, count: int) -> np.ndarray:
-    """base**0 .. base**(count-1) modulo 2**64."""
-    out = np.full(count, base, np.uint64)
-    out[:1] = 1
-    return np.multiply.accumulate(out)
+    """base**0 .. base**(count-1) modulo 2**64; kept for the next call, as batches are of like size."""
+    known = _POWERS.get(int(base))
+    if known is None or len(known) < count:
+        known = np.full(max(count, 1 << 16), base, np.uint64)
+        known[0] = 1
+        np.multiply.accumulate(known, out=known)
+        known.flags.writeable = False
+        if count <= 1 << 23:
+            _POWERS[int(base)] = known
+    return known[:count]
 
 
 def mix(codes: np.ndarray) -> np.ndarray:

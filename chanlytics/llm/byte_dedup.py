@@ -117,26 +117,31 @@ def _finder(length: int):
 def _repeated(table: pa.Table, length: int) -> list[tuple]:
     """Ranges of bytes that also start earlier, within one bucket."""
     doc, place, count = S.flat(table["docs"]), S.flat(table["firsts"]), S.flat(table["counts"]).astype(np.int64)
-    minima, alone, whole, texts, done = [], [], [], [], 0
+    alone, sides, whole, texts, done = [], [], [], [], 0
     for data in S.unpacked(table, b""):
         upto = done + np.searchsorted(np.cumsum(count[done:]), len(data), "right")
         begins = np.cumsum(count[done:upto]) - count[done:upto]
         grams = np.append(_gram_codes(data), np.zeros(GRAM - 1, np.uint64))
         edges = np.stack([begins, begins + length - GRAM + 1], 1).ravel()
-        minima.append(np.minimum.reduceat(grams, edges)[::2])
-        same = grams == np.repeat(minima[-1], count[done:upto])
+        least = np.minimum.reduceat(grams, edges)[::2]
+        same = grams == np.repeat(least, count[done:upto])
         alone.append(np.add.reduceat(same, begins, dtype=np.int64) < 2)
-        whole.append(B.span_codes(data, begins, begins + count[done:upto]))
+        spots = np.flatnonzero(same)
+        spans = B.Spans(data)
+        sides.append(_sides(spans, begins, count[done:upto], spots[np.searchsorted(spots, begins)], length))
+        whole.append(spans.codes(begins, begins + count[done:upto]))
         texts.append(data)
         done = upto
     later = _later_copies(np.concatenate(whole), doc, place)
     parts = [(doc[later], place[later], count[later])]
 
-    # a string can only repeat where its minimiser does, in another segment or the same
-    minima, alone = np.concatenate(minima), np.concatenate(alone)
+    # a string can only repeat where its minimiser does, in the same segment or, with one of its sides, in another
     rest = np.flatnonzero(~later)
-    _, group, size = np.unique(minima[rest], return_inverse=True, return_counts=True)
-    rest = rest[(size[group] > 1) | ~alone[rest]]
+    shared = ~np.concatenate(alone)[rest]
+    for side in np.concatenate(sides, axis=1)[:, rest]:
+        _, group, size = np.unique(side, return_inverse=True, return_counts=True)
+        shared |= (size[group] > 1) & (side != 0)
+    rest = rest[shared]
     rest = rest[np.lexsort((place[rest], doc[rest]))]
     begins = np.cumsum(count) - count
     data = np.concatenate(texts)
@@ -149,6 +154,20 @@ def _repeated(table: pa.Table, length: int) -> list[tuple]:
     return parts
 
 
+def _sides(spans: B.Spans, begins, count, spot, length: int) -> np.ndarray:
+    """Codes of the longer reach that a string must have on one side of its minimiser, each way; zero beyond a segment.
+
+    Two equal strings hold the minimiser at the same place, so that they agree
+    on half of the remaining bytes before it or after it.
+    """
+    reach = (length - GRAM + 1) // 2
+    out = np.zeros((2, len(begins)), np.uint64)
+    for side, (first, last) in enumerate(((spot - reach, spot + GRAM), (spot, spot + GRAM + reach))):
+        inside = (first >= begins) & (last <= begins + count)
+        out[side, inside] = spans.codes(first[inside], last[inside])
+    return out
+
+
 def _shard(text, doc, place, count, length: int, earlier: list[tuple]) -> tuple:
     """Ranges of one shard that start earlier in it or in an earlier shard, which it then joins."""
     keys = A.prefix_keys(text)

@@ -28,7 +28,7 @@ from chanlytics.llm.scratch import Scratch
 SHINGLE = 5
 BANDS, ROWS = 18, 5
 SLOTS = BANDS * ROWS
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 #: Signature agreement at which a text is tied to its bucket's smallest id without looking further.
 SAFE_MARGIN = 0.06
 #: Texts of one bucket compared at once.

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from chanlytics.llm import batches as B
 
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 #: Bytes of distinct words whose substrings are looked up at once.
 WORD_BYTES = 1 << 18
 UNKNOWN_PENALTY = 10.0

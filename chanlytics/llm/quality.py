@@ -33,7 +33,7 @@ HEURISTICS = [
     ("short_words", (0.15, 0.7), (0.06, 0.85)),
 ]
 BUCKETS = 1024
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 
 
 def votes(measures: np.ndarray) -> np.ndarray:

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 #: Text handled at once; numpy needs some thirty bytes for each byte of it.
 PORTION_BYTES = 4 << 20
+#: Text of a bucket handled at once; arrays of this size stay in the processor's cache.
+CHUNK_BYTES = 1 << 19
 
 PACKED = "bucket int, text binary, text_bytes long, docs array<bigint>, firsts array<int>, counts array<int>, settled boolean"
 RANGES = "doc bigint, first int, stop int"
@@ -28,12 +30,12 @@ def packed(data, begins, ends, bucket, doc, place, count, glue: bytes) -> Iterat
     raw = data.tobytes()
     spans = list(zip(begins[order].tolist(), ends[order].tolist()))
     edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(order)]
-    rows = []
+    rows, codec = [], pa.Codec("zstd", compression_level=3)
     for start, stop in zip(edges, edges[1:]):
         if stop > start:
             text = glue.join([raw[a:b] for a, b in spans[start:stop]])
             part = slice(start, stop)
-            squeezed = pa.compress(text, "zstd", asbytes=True)
+            squeezed = codec.compress(text, asbytes=True)
             rows.append((int(bucket[start]), squeezed, len(text), doc[part], place[part], count[part], False))
     if rows:
         yield _batch(rows)
@@ -68,7 +70,7 @@ def unpacked(table: pa.Table, glue: bytes) -> Iterator[np.ndarray]:
     for text, length in zip(table.column("text"), table.column("text_bytes").to_pylist()):
         texts.append(pa.decompress(text.as_buffer(), length, "zstd", asbytes=True))
         size += length
-        if size >= PORTION_BYTES:
+        if size >= CHUNK_BYTES:
             yield np.frombuffer(glue.join(texts), np.uint8)
             texts, size = [], 0
     if texts:

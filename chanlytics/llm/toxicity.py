@@ -29,7 +29,7 @@ filth filthy imbecile jerk creep freak vermin hate""".split()
 ADDRESS = "you your yours you're u ur du dich dir dein deine ihr euch tu te toi ton ta vous votre tú ti usted ustedes vosotros".split()
 STEM_BYTES = 6
 NEAR_WORDS = 5
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 1 << 20
 MOST_LEARNED = 20_000
 
 #: Letters in lower case; everything else of ASCII, digits apart, ends a word.
