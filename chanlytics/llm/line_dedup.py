@@ -29,7 +29,8 @@ def shingles(line: Column) -> Column:
 def with_band_keys(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``keys``: one for each range of hashes that has any, of its smallest ``ROWS``.
 
-    Sorted hashes are a column of their own first, so that they are made once for all bands.
+    Sorted hashes pass through an explode of one, which keeps the optimiser from
+    making them anew for every band.
     """
     codes = F.sort_array(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
 
@@ -38,7 +39,7 @@ def with_band_keys(lines: DataFrame) -> DataFrame:
 
     bands = [band(number) for number in range(1 << BAND_BITS)]
     keys = F.transform(F.filter(F.array(*bands), lambda band: F.size(band) > 0), lambda band: F.xxhash64(band))
-    return lines.withColumn("codes", codes).select("place", keys.alias("keys"))
+    return lines.select("place", F.explode(F.array(codes)).alias("codes")).select("place", keys.alias("keys"))
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:

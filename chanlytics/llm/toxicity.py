@@ -156,9 +156,9 @@ def fit_toxicity(
     # too few rows to spare some for calibration alone: use all for both
     few = sum(n for (learn, _), n in sizes.items() if not learn) < 500
     grown = ready if few else ready.where("part < 8")
-    model.trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(grown.coalesce(4))
+    model.trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.4, minInstancesPerNode=5, seed=1).fit(grown.coalesce(2))
     judged = _raw_scores(ready if few else ready.where("part >= 8"), model).select("label", F.col("raw").alias("features"))
-    model.calibration = IsotonicRegression().fit(judged.coalesce(4))
+    model.calibration = IsotonicRegression().fit(judged.coalesce(2))
     return model
 
 
