@@ -63,7 +63,9 @@ def with_business_date(df, raw: str, out: str = "log_date", zone: str = config.B
         .when(F.col("_sd_iso"), s.try_cast("timestamp"))
         .when(F.col("_sd_dm"), F.try_to_timestamp(canonical, F.lit("yyyy-MM-dd HH:mm:ss")))
     )
-    staged = staged.withColumn(out, business_date(instant, zone))
+    staged = staged.withColumn("_sd_instant", instant)
+    in_range = F.unix_micros("_sd_instant") <= MAX_EPOCH_MICROS
+    staged = staged.withColumn(out, F.when(in_range, business_date(F.col("_sd_instant"), zone)))
     return staged.drop(*[c for c in staged.columns if c.startswith("_sd_")])
 
 

@@ -329,6 +329,10 @@ def kpi_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.kpi_progress(_stats(spark, data_dir))
 
 
+def editor_weekly_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.editor_weekly_output(_stats(spark, data_dir))
+
+
 def kpi_pass_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.kpi_pass_rates(R.kpi_progress(_stats(spark, data_dir)))
 

@@ -4,7 +4,8 @@
 winner of each key is chosen with ``min_by`` inside a grouped aggregate, which
 Spark evaluates partially on the map side: a key holding a third of all rows
 is reduced to one candidate per input partition before the shuffle, so no task
-ever receives the whole group.  Rows without a key bypass the shuffle entirely.
+ever receives the whole group.  Rows without a key are grouped by their own
+position, so one pass over the input serves both.
 """
 
 from __future__ import annotations
@@ -24,10 +25,7 @@ def keep_first(df: DataFrame, keys: list[str], position: Column) -> DataFrame:
     for k in keys:
         c = F.col(k).isNotNull()
         has_key = c if has_key is None else (has_key & c)
-    winners = (
-        df.filter(has_key)
-        .groupBy(*keys)
-        .agg(F.min_by(F.struct(*[F.col(c) for c in cols]), position).alias("_row"))
-        .select("_row.*")
-    )
-    return winners.unionByName(df.filter(~has_key))
+    # a row without a key forms a group of its own
+    alone = F.when(~has_key, position).alias("_alone")
+    winners = df.groupBy(*keys, alone).agg(F.min_by(F.struct(*[F.col(c) for c in cols]), position).alias("_row"))
+    return winners.select("_row.*")

@@ -75,18 +75,29 @@ def cell(feed: Column, fields: Column, header: str, renames=config.HEADER_RENAME
     return F.coalesce(*candidates, own) if candidates else own
 
 
+def unique_names(headers: list[str], taken: list[str]) -> list[str]:
+    """A column name for each header: itself, or with a number where a name differs only in case.
+
+    Spark matches column names ignoring case.  ``taken`` are names in use already.
+    """
+    used, names = {name.lower() for name in taken}, []
+    for header in headers:
+        name, number = header, 1
+        while name.lower() in used:
+            number += 1
+            name = f"{header} ({number})"
+        used.add(name.lower())
+        names.append(name)
+    return names
+
+
 def widen_records(records: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame:
     """One column per header in first-seen order; absent cells are NULL.
 
-    Headers keep their exact spelling; headers equal except for case get a
-    numeric suffix, since Spark column names are matched ignoring case.
+    Headers keep their exact spelling, but for a number after those that differ
+    from an earlier column only in case or repeat one of the five fixed columns.
     """
+    fixed = ["feed", "payload_no", "region_rank", "item_index", "record_id"]
     headers = header_order(records, renames={}, feed_order=feed_order)
-    seen: dict[str, int] = {}
-    cols = []
-    for h in headers:
-        n = seen.get(h.lower(), 0)
-        seen[h.lower()] = n + 1
-        name = h if n == 0 else f"{h} ({n + 1})"
-        cols.append(F.col("fields").getItem(h).alias(name))
-    return records.select("feed", "payload_no", "region_rank", "item_index", "record_id", *cols)
+    cols = [F.col("fields").getItem(h).alias(name) for h, name in zip(headers, unique_names(headers, fixed))]
+    return records.select(*fixed, *cols)

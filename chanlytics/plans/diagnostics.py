@@ -18,9 +18,10 @@ def repeated_record_ids(records: DataFrame) -> DataFrame:
     """Record ids seen more than once, with copies, feeds and distinct contents.
 
     Contents compare as maps, whatever the key order: entries are sorted first.
+    Only a digest of the contents travels.
     """
     keyed = records.filter(F.col("record_id").isNotNull()).select(
-        "record_id", "feed", F.array_sort(F.map_entries("fields")).alias("_content")
+        "record_id", "feed", F.sha2(F.to_json(F.array_sort(F.map_entries("fields"))), 256).alias("_content")
     )
     grouped = keyed.groupBy("record_id").agg(
         F.count(F.lit(1)).alias("copies"),

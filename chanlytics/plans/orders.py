@@ -173,9 +173,10 @@ def typed_orders(order_fields: DataFrame, run_ts: datetime, feed_order=config.FE
 
 def dedup_orders(rows: DataFrame) -> DataFrame:
     """First row per record id by position across feeds; id-less rows dedupe on content."""
-    with_id = keep_first(rows.filter(F.col("lark_record_id").isNotNull()), ["lark_record_id"], F.col("_pos"))
-    without_id = rows.filter(F.col("lark_record_id").isNull()).dropDuplicates(ORDER_COLUMNS + ["_order_code"])
-    return with_id.unionByName(without_id).select(*ORDER_COLUMNS)
+    content = F.struct(*ORDER_COLUMNS, "_order_code")
+    key = F.when(F.col("lark_record_id").isNull(), content).alias("_content")
+    first = rows.groupBy("lark_record_id", key).agg(F.min_by(content, "_pos").alias("_row"))
+    return first.select(*[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS])
 
 
 def normalize_orders(order_fields: DataFrame, payloads: DataFrame, run_ts: datetime,

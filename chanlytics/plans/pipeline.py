@@ -78,20 +78,6 @@ def materialize(df: DataFrame, label: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread_payloads(payloads: DataFrame) -> DataFrame:
-    """Spread responses over all cores when the scan yields fewer partitions.
-
-    Decoding a response is the expensive step; a payload table stored in a few
-    large files would otherwise decode on a few cores.  Large tables already
-    arrive in many splits and are left alone, so no shuffle is added at scale.
-    """
-    spark = payloads.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() >= cores:
-        return payloads
-    return payloads.repartition(cores, "payload_no")
-
-
 def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame:
     """Usable records of all feeds, deduplicated within each feed."""
     return O.dedup_feed_records(records_from_payloads(payloads), feed_order)
@@ -100,7 +86,7 @@ def feed_records(payloads: DataFrame, feed_order=config.FEED_ORDER) -> DataFrame
 def sales_load(payloads: DataFrame, settings: config.LoadSettings = config.DEFAULT_SETTINGS,
                check: bool = True) -> SalesLoad:
     """Decode the landed responses and build the frames of a sales load."""
-    records = records_from_payloads(spread_payloads(payloads))
+    records = records_from_payloads(payloads)
     return load_from_records(records, payloads, settings, check)
 
 

@@ -183,6 +183,16 @@ def kpi_progress(stats: DataFrame, weekly_goal: int = config.WEEKLY_VIDEO_GOAL,
     )
 
 
+def editor_weekly_output(stats: DataFrame, weekly_goal: int = config.WEEKLY_VIDEO_GOAL) -> DataFrame:
+    """Videos each editor published per week on all channels together, beside the weekly goal.
+
+    A video counts once for an editor and week, however many channels or snapshots show it.
+    """
+    published = stats.filter(F.col("published_date").isNotNull())
+    weekly = published.groupBy("editor_name", week_start(F.col("published_date")).alias("week_start"))
+    return weekly.agg(F.count_distinct("video_id").alias("videos")).withColumn("target_videos", F.lit(weekly_goal))
+
+
 def kpi_pass_rates(kpi: DataFrame) -> DataFrame:
     grouped = kpi.groupBy("channel_key", "editor_name", "period_type").agg(
         F.count(F.lit(1)).alias("periods"), F.count_if(F.col("status") == "PASS").alias("passes")
@@ -311,11 +321,12 @@ def top_channels_monthly(sales: DataFrame, k: int = 5) -> DataFrame:
     per_channel = sales.filter(F.col("log_date").isNotNull() & F.col("channel_key").isNotNull()).groupBy(
         "platform", month_start(F.col("log_date")).alias("month_start"), "channel_key"
     ).agg(F.sum("revenue").alias("revenue"), F.sum("orders").cast("bigint").alias("orders"))
-    total = F.sum("revenue").over(Window.partitionBy("platform", "month_start"))
-    with_share = per_channel.withColumn(
-        "share", F.when(total != 0, F.col("revenue") / total * 100.0)
+    totals = per_channel.groupBy("platform", "month_start").agg(F.sum("revenue").alias("_total"))
+    with_share = per_channel.join(totals, ["platform", "month_start"]).withColumn(
+        "share", F.when(F.col("_total") != 0, F.col("revenue") / F.col("_total") * 100.0)
     )
-    ranked = top_k(with_share, ["platform", "month_start"], [F.col("revenue").desc(), F.col("channel_key").asc()], k)
+    # sums of doubles differ in their last digits with the row order; equal revenue must rank by name
+    ranked = top_k(with_share, ["platform", "month_start"], [F.round("revenue", 3).desc(), F.col("channel_key").asc()], k)
     return ranked.select("platform", "month_start", F.col("rank").cast("int"), "channel_key", "revenue", "orders", "share")
 
 

@@ -32,16 +32,15 @@ MERGED_COLUMNS = [
 ]
 
 
-class MalformedValue(ValueError):
-    """A scraped counter or date that is not valid text for its type."""
-
-
 def strict_cast(c: Column, to: str, what: str) -> Column:
     """Cast that fails the job on malformed text; NULL stays NULL.
 
-    Fails regardless of the session's ANSI setting.
+    Fails regardless of the session's ANSI setting.  A date needs all its parts
+    and nothing else: Spark's own cast also takes ``2026-04`` or trailing text.
     """
     value = c.try_cast(to)
+    if to == "date":
+        value = F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), value)
     return F.when(c.isNotNull() & value.isNull(), F.raise_error(F.concat(F.lit(f"malformed {what}: "), c))).otherwise(value)
 
 

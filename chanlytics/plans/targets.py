@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chanlytics.operators.headers import header_order, record_position
+from chanlytics.operators.headers import header_order, unique_names, record_position
 
 TARGET_COLUMNS = ["month_label", "channel_name", "target_revenue", "target_leads"]
 
@@ -18,12 +18,13 @@ TARGET_COLUMNS = ["month_label", "channel_name", "target_revenue", "target_leads
 def target_rows(records: DataFrame) -> DataFrame:
     """Distinct target records with ``_pos``, the position of each one's first copy."""
     headers = header_order(records, renames={}, feed_order=())
-    for required in TARGET_COLUMNS:
-        if required not in headers:
-            headers.append(required)
-    cols = [F.col("fields").getItem(h).alias(h) for h in headers]
+    # the named columns keep their spelling; other headers give way to them
+    others = [h for h in headers if h not in TARGET_COLUMNS]
+    names = dict(zip(others, unique_names(others, [*TARGET_COLUMNS, "_pos"])))
+    headers += [h for h in TARGET_COLUMNS if h not in headers]
+    cols = [F.col("fields").getItem(h).alias(names.get(h, h)) for h in headers]
     wide = records.select(record_position(()).alias("_pos"), *cols)
-    return wide.groupBy(*[F.col(f"`{h}`") for h in headers]).agg(F.min("_pos").alias("_pos"))
+    return wide.groupBy(*[F.col(f"`{names.get(h, h)}`") for h in headers]).agg(F.min("_pos").alias("_pos"))
 
 
 def ingest_targets(records: DataFrame) -> DataFrame:

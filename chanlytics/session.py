@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,12 +58,3 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unused folder under the shared folder, for one run's tables."""
     base = shared_dir(spark)
     return f"{base}/{label}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local paths can be checked with ``os``."""
-    return path[5:] if path.startswith("file:") else path
-
-
-def exists(path: str) -> bool:
-    return os.path.exists(local_path(path))

@@ -93,7 +93,9 @@ def daily_report_stream(snapshots: DataFrame, sales: DataFrame, wh: Warehouse, c
         if start is not None:
             rows = R.daily_performance_for_range(stats, sales, start, end)
             overwrite_partitions(wh, report, rows, "log_date")
-        if not new.filter(F.col("log_date").isNull()).isEmpty():
+        # a video's undated rows follow its dated ones, so new rows of either kind revise them
+        undated = stats.filter(F.col("log_date").isNull()).join(new.select("video_id").distinct(), "video_id", "left_semi")
+        if not undated.isEmpty():
             overwrite_partitions(wh, report, undated_report(stats, sales), "log_date")
 
     return (
