@@ -14,6 +14,8 @@ import pyarrow.compute as pc
 
 WORD_BASE = np.uint64(0x9E3779B97F4A7C15)
 ROLL_BASE = np.uint64(0xD6E8FEB86659FD93)
+#: Values coded at once: each needs some forty bytes meanwhile.
+BLOCK = 1 << 18
 
 
 def inverse(odd: np.uint64) -> np.uint64:
@@ -102,18 +104,29 @@ class Spans:
 
 
 def span_codes(data: np.ndarray, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit code of the values of each span, equal for equal values wherever they stand."""
-    return Spans(data).codes(begins, ends) if len(begins) else np.zeros(0, np.uint64)
-
-
-def rolling_codes(codes: np.ndarray, width: int, base: np.uint64 = ROLL_BASE) -> np.ndarray:
-    """A 64-bit code of every ``width`` consecutive codes."""
-    count = len(codes) - width + 1
-    if count <= 0:
-        return np.zeros(0, np.uint64)
-    sums = np.zeros(len(codes) + 1, np.uint64)
-    np.cumsum(codes * powers(base, len(codes)), out=sums[1:])
-    return mix((sums[width:] - sums[:count]) * powers(inverse(base), count))
+    """A 64-bit code of the values of each span, equal for equal values wherever they stand.
+
+    Spans come in the order of their begins; they may overlap or be empty.
+    """
+    codes = np.zeros(len(begins), np.uint64)
+    edges = np.append(np.searchsorted(begins, np.arange(0, max(len(data), 1), BLOCK)), len(begins))
+    for start, stop in zip(edges[:-1], edges[1:]):
+        if stop > start:
+            first, last = begins[start:stop], ends[start:stop]
+            codes[start:stop] = Spans(data[first[0] : last.max()]).codes(first - first[0], last - first[0])
+    return codes
+
+
+def rolling_codes(values: np.ndarray, width: int, base: np.uint64 = ROLL_BASE) -> np.ndarray:
+    """A 64-bit code of every ``width`` consecutive values."""
+    codes = np.zeros(max(len(values) - width + 1, 0), np.uint64)
+    for start in range(0, len(codes), BLOCK):
+        part = values[start : start + BLOCK + width - 1]
+        count = len(part) - width + 1
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * powers(base, len(part)), out=sums[1:])
+        codes[start : start + count] = mix((sums[width:] - sums[:count]) * powers(inverse(base), count))
+    return codes
 
 
 def rolling_minimum(values: np.ndarray, width: int) -> np.ndarray:

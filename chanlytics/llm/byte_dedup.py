@@ -58,7 +58,7 @@ def remove_repeated_bytes(
 
 
 def _gram_codes(data: np.ndarray) -> np.ndarray:
-    return B.rolling_codes(data.astype(np.uint64) + np.uint64(1), GRAM)
+    return B.rolling_codes(data + np.uint16(1), GRAM)
 
 
 def _packer(length: int, buckets: int):
