@@ -117,7 +117,7 @@ def _finder(length: int):
 def _repeated(table: pa.Table, length: int) -> list[tuple]:
     """Ranges of bytes that also start earlier, within one bucket."""
     doc, place, count = S.flat(table["docs"]), S.flat(table["firsts"]), S.flat(table["counts"]).astype(np.int64)
-    alone, sides, whole, texts, done = [], [], [], [], 0
+    alone, sides, owners, whole, texts, done = [], [], [], [], [], 0
     for data in S.unpacked(table, b""):
         upto = done + np.searchsorted(np.cumsum(count[done:]), len(data), "right")
         begins = np.cumsum(count[done:upto]) - count[done:upto]
@@ -127,8 +127,10 @@ def _repeated(table: pa.Table, length: int) -> list[tuple]:
         same = grams == np.repeat(least, count[done:upto])
         alone.append(np.add.reduceat(same, begins, dtype=np.int64) < 2)
         spots = np.flatnonzero(same)
+        owner = np.searchsorted(begins, spots, "right") - 1
         spans = B.Spans(data)
-        sides.append(_sides(spans, begins, count[done:upto], spots[np.searchsorted(spots, begins)], length))
+        sides.append(_sides(spans, begins[owner], count[done:upto][owner], spots, length))
+        owners.append(done + owner)
         whole.append(spans.codes(begins, begins + count[done:upto]))
         texts.append(data)
         done = upto
@@ -136,12 +138,14 @@ def _repeated(table: pa.Table, length: int) -> list[tuple]:
     parts = [(doc[later], place[later], count[later])]
 
     # a string can only repeat where its minimiser does, in the same segment or, with one of its sides, in another
-    rest = np.flatnonzero(~later)
-    shared = ~np.concatenate(alone)[rest]
-    for side in np.concatenate(sides, axis=1)[:, rest]:
+    shared = ~np.concatenate(alone)
+    owner = np.concatenate(owners)
+    first = ~later[owner]
+    owner = owner[first]
+    for side in np.concatenate(sides, axis=1)[:, first]:
         _, group, size = np.unique(side, return_inverse=True, return_counts=True)
-        shared |= (size[group] > 1) & (side != 0)
-    rest = rest[shared]
+        shared[owner[(size[group] > 1) & (side != 0)]] = True
+    rest = np.flatnonzero(shared & ~later)
     rest = rest[np.lexsort((place[rest], doc[rest]))]
     begins = np.cumsum(count) - count
     data = np.concatenate(texts)
@@ -158,7 +162,8 @@ def _sides(spans: B.Spans, begins, count, spot, length: int) -> np.ndarray:
     """Codes of the longer reach that a string must have on one side of its minimiser, each way; zero beyond a segment.
 
     Two equal strings hold the minimiser at the same place, so that they agree
-    on half of the remaining bytes before it or after it.
+    on half of the remaining bytes before it or after it.  A segment can hold it
+    at several places, and any of them can be the one in the string.
     """
     reach = (length - GRAM + 1) // 2
     out = np.zeros((2, len(begins)), np.uint64)

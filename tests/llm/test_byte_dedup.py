@@ -1,6 +1,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from chanlytics.llm import byte_dedup
@@ -43,18 +44,35 @@ def test_equals_brute_force(spark, length):
     assert found == brute_force(rows, length)
 
 
-def test_shards_of_one_bucket_are_merged(monkeypatch):
-    import pyarrow as pa
-
-    monkeypatch.setattr(byte_dedup, "SHARD_BYTES", 2000)
-    rows = sorted(made_up_rows(30))
+def removed_in_one_bucket(rows, length):
     batch = pa.record_batch({"doc": [i for i, _ in rows], "text": pa.array([t for _, t in rows], pa.string())})
-    tables = pa.Table.from_batches(list(byte_dedup._pack(batch, 30, 1)))
-    found = byte_dedup._finder(30)(tables).to_pydict()
+    tables = pa.Table.from_batches(list(byte_dedup._pack(batch, length, 1)))
+    found = byte_dedup._finder(length)(tables).to_pydict()
     gone = {i: set() for i, _ in rows}
     for i, first, stop in zip(found["doc"], found["first"], found["stop"]):
         gone[i].update(range(first, stop))
-    assert {i: len(x) for i, x in gone.items()} == {i: x[2] for i, x in brute_force(rows, 30).items()}
+    return {i: len(x) for i, x in gone.items()}
+
+
+def test_shards_of_one_bucket_are_merged(monkeypatch):
+    monkeypatch.setattr(byte_dedup, "SHARD_BYTES", 2000)
+    rows = sorted(made_up_rows(30))
+    assert removed_in_one_bucket(rows, 30) == {i: x[2] for i, x in brute_force(rows, 30).items()}
+
+
+def test_earlier_copy_has_the_minimiser_again_before_the_passage():
+    rng = random.Random(3)
+    rows = []
+    for i in range(0, 80, 2):
+        passage = "".join(rng.choices("abcdefghijkl", k=110))
+        codes = byte_dedup._gram_codes(np.frombuffer(passage.encode(), np.uint8))
+        at = int(codes.argmin())
+        before, after = ("".join(rng.choices("mnopqrst", k=150)) for _ in range(2))
+        rows.append((i, before + passage[at : at + 12] + before[:20] + passage + after))
+        rows.append((i + 1, after[::-1] + passage + before[::-1]))
+    expected = {i: x[2] for i, x in brute_force(rows, 100).items()}
+    assert sum(expected.values()) >= 40 * 110
+    assert removed_in_one_bucket(rows, 100) == expected
 
 
 def test_empty_table(spark):
