@@ -60,20 +60,25 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, place: np.ndarray, most
     """Length of the prefix that each suffix shares with the one before it in order, up to ``most``.
 
     Kasai's algorithm: the next position's prefix is at most one byte shorter,
-    so comparing resumes there.  Many stretches of the text are walked at once.
+    so comparing resumes there.  That holds where the match's next position also
+    stands earlier in order, which suffixes tied beyond the sorted bytes need not
+    do; there, comparing starts anew.  At least ``most`` bytes must be sorted.
+    Many stretches of the text are walked at once.
     """
     count = len(text)
     before = np.where(place > 0, order[place - 1], count)
     steps = -(-count // LANES)
     lanes = np.arange(0, count, steps)
     shared = np.zeros(len(lanes), np.int64)
+    match = np.zeros(len(lanes), np.int64)
     padded = np.concatenate([text.astype(np.int16), np.full(most + 1, -1, np.int16)])
     other = np.concatenate([text.astype(np.int16), np.full(most + 1, -2, np.int16)])
     out = np.zeros(count, np.int64)
     for step in range(steps):
         at = lanes + step
         at = at[at < count]
-        shared = np.maximum(shared[: len(at)] - 1, 0)
+        follows = place[np.minimum(match[: len(at)] + 1, count - 1)] < place[at]
+        shared = np.where(follows, np.maximum(shared[: len(at)] - 1, 0), 0)
         match = before[at]
         active = np.arange(len(at))
         while len(active):

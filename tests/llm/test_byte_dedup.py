@@ -89,3 +89,21 @@ def test_suffix_array_and_prefixes():
     for k in range(1, len(raw)):
         a, b = raw[order[k - 1] :][:64], raw[order[k] :][:64]
         assert shared[k] == next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+
+
+def test_large_shard_sorted_only_as_far_as_needed():
+    rng = np.random.default_rng(4)
+    text = rng.integers(97, 100, 400_000).astype(np.uint8)
+    for start in range(0, 200_000, 400):
+        size = rng.integers(129, 300)
+        text[200_000 + start :][:size] = text[start:][:size]
+    count = len(text) - 99
+    raw, seen, expected = text.tobytes(), set(), set()
+    for k in range(count):
+        if raw[k : k + 100] in seen:
+            expected.add(k)
+        seen.add(raw[k : k + 100])
+    one = np.zeros(1, np.int64)
+    _, at, _ = byte_dedup._shard(text, one, one, np.array([len(text)]), 100, [])
+    assert len(expected) > 10_000
+    assert set(at.tolist()) == expected
