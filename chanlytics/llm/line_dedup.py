@@ -1,7 +1,8 @@
 """Drop lines that nearly repeat another line of the corpus.
 
 A line is the set of its character shingles: the characters that follow each
-word start.  Their hashes are cut into ranges, and the smallest few of a range
+word start and, in words longer than a shingle, each further place, so that every
+character counts, also in addresses and in text without spaces.  Their hashes are cut into ranges, and the smallest few of a range
 make one band of the line's MinHash signature, so one sort gives all bands.
 Lines that share a band link to the first of them and to one that each band
 draws anew, so that similar lines meet in one band or another; the exact Jaccard similarity
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from chanlytics.llm.components import connected_components
 from chanlytics.llm.scratch import Scratch
 
-#: Twelve characters from each word start, overlapping.
-SHINGLES = r"(?s)(?<!\S)(?=(\S.{0,11}))"
+#: Twelve characters from each word start and from each place with twelve more characters of its word, overlapping.
+#: Java's search also stops within surrogate pairs, where no shingle starts.
+SHINGLES = r"(?s)(?:(?<!\S)|(?=\S{12}))(?=([^\s\uDC00-\uDFFF].{0,11}))"
 BAND_BITS, ROWS = 3, 2
 
 

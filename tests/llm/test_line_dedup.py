@@ -49,6 +49,16 @@ def test_equals_brute_force(spark):
     assert {r.doc_id: r.text for r in result.collect()} == brute_force(rows)
 
 
+def test_lines_that_differ_late_in_a_long_word_stay(spark):
+    lines = ["order_id=0000001", "order_id=0000002", "https://www.example.org/cats", "https://www.example.org/a/list/of/dogs"]
+    lines += ["今日は天気がとても良いので公園へ散歩に行きました", "今日は天気がとても良いので家で本を読んでいます", "😀" * 12 + "abcdefgh", "😀" * 12 + "ijklmnop"]
+    long = "".join(chr(0x4E00 + 37 * k % 5000) for k in range(200))
+    rows = [(1, "\n".join(lines)), (2, long), (3, long[:5] + "新" + long[5:])]
+    kept = {r.doc_id: r.text for r in drop_repeated_lines(spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)).collect()}
+    assert kept == {1: rows[0][1], 2: long, 3: ""}
+    assert kept == brute_force(rows)
+
+
 def test_empty_table_and_null_ids(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame([(None, "a b\na b", None, None), (1, "a b\na b", None, None)], SCHEMA)
