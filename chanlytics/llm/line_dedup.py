@@ -4,10 +4,11 @@ A line is the set of its character shingles: the characters that follow each
 word start and, in words longer than a shingle, each further place, so that every
 character counts, also in addresses and in text without spaces.  Their hashes are cut into ranges, and the smallest few of a range
 make one band of the line's MinHash signature, so one sort gives all bands.
-Lines that share a band link to the first of them and to one that each band
-draws anew, so that similar lines meet in one band or another; the exact Jaccard similarity
-of their shingles decides, and distributed union-find joins the links.  The
-first line of each component stays.
+Lines that share a band are first compared with the first of them and with one
+that each band draws anew, which joins most near copies.  Where a band still
+holds several components, all pairs across them follow, so that no link within a
+band is lost.  The exact Jaccard similarity of the shingles decides, and
+distributed union-find joins the links.  The first line of each component stays.
 """
 
 from __future__ import annotations
@@ -22,6 +23,10 @@ from chanlytics.llm.scratch import Scratch
 #: Java's search also stops within surrogate pairs, where no shingle starts.
 SHINGLES = r"(?s)(?:(?<!\S)|(?=\S{12}))(?=([^\s\uDC00-\uDFFF].{0,11}))"
 BAND_BITS, ROWS = 3, 2
+#: Lines of one band on each side of a block of pairs.
+BLOCK = 256
+#: Longs in a line's bitmap of hashes.
+WORDS = 4
 
 
 def shingles(line: Column) -> Column:
@@ -44,6 +49,48 @@ def with_band_keys(lines: DataFrame) -> DataFrame:
     return lines.select("place", F.explode(F.array(codes)).alias("codes")).select("place", keys.alias("keys"))
 
 
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose shingles have at least that Jaccard similarity."""
+    grams = texts.select("place", "grams")
+    both = pairs.join(grams, "place").join(grams.toDF("first", "others"), "first")
+    shared = F.size(F.array_intersect("grams", "others"))
+    return both.where(shared >= (similarity - 1e-9) * (F.size("grams") + F.size("others") - shared)).select("first", "place")
+
+
+def _bitmap(grams: Column) -> Column:
+    """For every possible value of a hash's last bits, whether a hash has it."""
+
+    def word(number: int) -> Column:
+        own = F.filter(grams, lambda g: F.shiftright(g, 6).bitwiseAND(F.lit(WORDS - 1)) == number)
+        return F.aggregate(own, F.lit(0).cast("long"), lambda bits, g: bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), g.bitwiseAND(F.lit(63)).cast("int"))))
+
+    return F.array(*[word(number) for number in range(WORDS)])
+
+
+def _pairs_across(keys: DataFrame, texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of lines that share a band but no component, without those that cannot be similar enough.
+
+    Bitmaps differ in at most as many bits as the sets have elements that only
+    one of them holds, and similar sets have few of those.  Large bands are
+    dealt out in blocks of pairs.
+    """
+    sizes = texts.select("place", F.size("grams").alias("size"), _bitmap(F.col("grams")).alias("bits"))
+    known = sizes.join(links.withColumnRenamed("node", "place"), "place", "left").withColumn("component", F.coalesce("component", "place"))
+    members = keys.join(known, "place")
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("lines"))
+    mixed = mixed.where("low < high").select("key", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
+    member = F.struct("place", "component", "size", "bits")
+    dealt = members.join(mixed, "key").select("key", member.alias("line"), F.pmod(F.xxhash64("place"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
+    one, other = dealt.toDF("key", "a", "row", "column"), dealt.toDF("key", "b", "column", "row")
+    a, b = F.col("a"), F.col("b")
+    apart = sum((F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(WORDS)), F.lit(0))
+    # of two sets with that similarity, so much of their summed size is in one only
+    most = (1 - similarity) / (1 + similarity) * (a["size"] + b["size"]) + 1e-6
+    pairs = one.join(other, ["key", "row", "column"]).where((a["place"] < b["place"]) & (a["component"] != b["component"]))
+    pairs = pairs.where((F.abs(a["size"] - b["size"]) <= most) & (apart <= most))
+    return pairs.select(a["place"].alias("first"), b["place"].alias("place")).distinct()
+
+
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
     split = documents.where(F.col(id_column).isNotNull()).select(
         F.col(id_column).alias("doc"), F.posexplode(F.split(text_column, "\n")).alias("at", "line")
@@ -70,9 +117,9 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column: str
     involved = pairs.select(F.explode(F.array("first", "place")).alias("place")).distinct()
     texts = lines.join(involved, "place").select("place", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("grams"))
     texts = scratch.store(texts)
-    both = pairs.join(texts, "place").join(texts.toDF("first", "others"), "first")
-    shared = F.size(F.array_intersect("grams", "others"))
-    near = both.where(shared >= (similarity - 1e-9) * (F.size("grams") + F.size("others") - shared)).select("first", "place")
+    links = connected_components(_alike(pairs, texts, similarity), "first", "place")
+    more = _alike(scratch.store(_pairs_across(keys, texts, links, similarity)), texts, similarity)
+    near = links.select(F.col("component").alias("first"), F.col("node").alias("place")).union(more)
     return connected_components(near.union(same), "first", "place").select("node.doc", "node.at")
 
 

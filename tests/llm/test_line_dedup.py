@@ -59,6 +59,22 @@ def test_lines_that_differ_late_in_a_long_word_stay(spark):
     assert kept == brute_force(rows)
 
 
+def test_near_copies_among_lines_of_one_template(spark):
+    rng = random.Random(2)
+    common = " ".join(f"template{i:04}" for i in range(50))
+    rows = []
+    for _ in range(300):
+        own = [f"own{rng.randrange(10**9):09}" for _ in range(9)]
+        rows.append((len(rows), common + " " + " ".join(own)))
+        rows.append((len(rows), common + " " + " ".join(own[:-1]) + " edited"))
+    rng.shuffle(rows)
+    rows = [(i, text) for i, (_, text) in enumerate(rows)]
+    df = spark.createDataFrame([(i, t, "x", 1) for i, t in rows], SCHEMA)
+    expected = brute_force(rows)
+    assert sum(t != "" for t in expected.values()) == 300
+    assert {r.doc_id: r.text for r in drop_repeated_lines(df).collect()} == expected
+
+
 def test_empty_table_and_null_ids(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame([(None, "a b\na b", None, None), (1, "a b\na b", None, None)], SCHEMA)
