@@ -8,8 +8,9 @@ agree on a slot with the probability Jaccard similarity of their shingles.
 
 Bands of slots bring likely copies together, and an exact similarity decides.
 Equal texts count once.  Within a band's bucket, texts link to the smallest id,
-and those that do not fit it to the texts most like them, so a bucket yields a
-few pairs for each text instead of all pairs.
+and those that do not fit it to the texts most like them, so a few pairs for each
+text join most of a group.  Where a bucket still holds several components, all
+likely pairs across them follow, so that no link is lost.
 """
 
 from __future__ import annotations
@@ -67,15 +68,35 @@ def near_copy_groups(
     )
     pairs = keys.groupBy("bucket").applyInArrow(_likely_pairs(similarity), "one bigint, other bigint").distinct()
     pairs = scratch.store(pairs)
+    links = connected_components(_alike(pairs, texts, similarity), "one", "other")
+    more = scratch.store(_pairs_across(keys, links, similarity, buckets))
+    near = links.select("component", "node").union(_alike(more, texts, similarity)).toDF("one", "other")
+    groups = connected_components(near.union(same), "one", "other")
+    named = texts.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+    return named.select(F.col("doc").alias(id_column), F.coalesce("component", "doc").alias("group_id"))
+
+
+def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """The pairs whose texts have at least that similarity."""
     involved = texts.join(pairs.select(F.explode(F.array("one", "other")).alias("doc")).distinct(), "doc", "left_semi")
-    both = (
+    return (
         pairs.join(involved.toDF("one", "text_one"), "one")
         .join(involved.toDF("other", "text_other"), "other")
         .mapInArrow(_verify(similarity), "one bigint, other bigint")
     )
-    groups = connected_components(both.union(same), "one", "other")
-    named = texts.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
-    return named.select(F.col("doc").alias(id_column), F.coalesce("component", "doc").alias("group_id"))
+
+
+def _pairs_across(keys: DataFrame, links: DataFrame, similarity: float, buckets: int) -> DataFrame:
+    """Likely pairs of texts that share a band but no component; large bands are dealt out in pairs of blocks."""
+    known = keys.drop("bucket").join(links.withColumnRenamed("node", "doc"), "doc", "left")
+    known = known.withColumn("component", F.coalesce("component", "doc"))
+    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
+    mixed = mixed.where("low < high").select("key", F.ceil(F.col("texts") / BLOCK).alias("blocks"))
+    dealt = known.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+    dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    dealt = dealt.select("key", "doc", "component", "signature", "own", F.least("own", "with").alias("row"), F.greatest("own", "with").alias("column"))
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("key", "row", "column"), F.lit(buckets)))
+    return dealt.groupBy("bucket").applyInArrow(_likely_across(similarity), "one bigint, other bigint").distinct()
 
 
 def keep_one_of_each_group(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -171,6 +192,33 @@ def _likely_pairs(similarity: float):
     return find
 
 
+def _likely_across(similarity: float):
+    def find(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(name, "ascending") for name in ("key", "row", "column", "own")])
+        key, row, column, own, doc, component = (table[x].to_numpy() for x in ("key", "row", "column", "own", "doc", "component"))
+        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        edges = np.flatnonzero((np.diff(key) != 0) | (np.diff(row) != 0) | (np.diff(column) != 0)) + 1
+        found = [np.zeros((0, 2), np.int64)]
+        for start, stop in zip(np.append(0, edges), np.append(edges, len(key))):
+            # the texts of the row's block come first; a block also meets itself
+            middle = start + int(np.searchsorted(own[start:stop], row[start], "right"))
+            other = slice(start, stop) if row[start] == column[start] else slice(middle, stop)
+            for a in range(start, middle, BLOCK // 16):
+                one = slice(a, min(a + BLOCK // 16, middle))
+                x, y = np.nonzero(component[one][:, None] != component[other][None])
+                x, y = x + one.start, y + other.start
+                if row[start] == column[start]:
+                    x, y = x[x < y], y[x < y]
+                for b in range(0, len(x), BLOCK * 16):
+                    p, q = x[b : b + BLOCK * 16], y[b : b + BLOCK * 16]
+                    near = (signature[p] == signature[q]).mean(1) >= similarity - 0.2
+                    found.append(np.sort(np.stack([doc[p[near]], doc[q[near]]], 1), 1))
+        pairs = np.unique(np.concatenate(found), axis=0)
+        return pa.table({"one": pairs[:, 0], "other": pairs[:, 1]})
+
+    return find
+
+
 def _edges(signature: np.ndarray, similarity: float) -> np.ndarray:
     """Pairs of one bucket's texts that connect it: at most three for each text.
 

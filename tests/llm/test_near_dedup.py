@@ -58,6 +58,27 @@ def test_groups_equal_brute_force(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, g in found.items() if i == g}
 
 
+def test_subgroups_among_pages_of_one_template_are_joined(spark, monkeypatch):
+    rng = random.Random(6)
+    def new(count):
+        return [f"w{rng.randrange(10**9)}" for _ in range(count)]
+    template, texts = new(340), []
+    for _ in range(30):
+        group = new(12)
+        for _ in range(2):
+            half = new(34)
+            texts += [" ".join(template + group + half + new(3)) for _ in range(2)]
+    rng.shuffle(texts)
+    grams = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(str.split, texts)]
+    links = [(i, j) for j in range(len(texts)) for i in range(j) if len(grams[i] & grams[j]) >= 0.8 * len(grams[i] | grams[j])]
+    expected = {i: min([i, *(a for a, b in links if b == i)]) for i in range(len(texts))}
+    assert len(set(expected.values())) == 30
+    df = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    for block in (N.BLOCK, 32):  # also with the template's pages dealt out in several blocks
+        monkeypatch.setattr(N, "BLOCK", block)
+        assert {r.doc_id: r.group_id for r in N.near_copy_groups(df).collect()} == expected
+
+
 def test_similarity_follows_its_definition_and_signatures_estimate_it():
     rng = random.Random(1)
     one = rng.choices("abcdefgh", k=200)
