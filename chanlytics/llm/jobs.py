@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chanlytics.llm import byte_pairs
 from chanlytics.llm.byte_dedup import remove_repeated_bytes
 from chanlytics.llm.decontamination import drop_contaminated, find_contained_items
 from chanlytics.llm.line_dedup import drop_repeated_lines
@@ -87,6 +88,18 @@ def _encoded(documents: DataFrame, tokenizers: str | None) -> DataFrame:
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def encode_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
+    """Digests of each document's byte-level BPE tokens and of the text that they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, TOKENIZER_DIR if not given.
+    """
+    folder = tokenizers or os.environ["TOKENIZER_DIR"]
+    vocabulary = byte_pairs.load_vocabulary(os.path.join(folder, "byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_pairs.encode(_table(spark, data_dir, "documents"), vocabulary)
+    decoded = byte_pairs.decode(encoded, vocabulary)
+    return decoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def link_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links of cosine 0.95 or more between all embeddings, and the first vector of each component."""
     linked = link_vectors(_table(spark, data_dir, "embeddings"), cosine=0.95)
