@@ -74,22 +74,30 @@ def portions(batch: pa.RecordBatch, text: str, most_bytes: int) -> Iterator[pa.R
             yield batch.slice(start, stop - start)
 
 
-def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """First byte and end byte of every word; words end at white space and at text ends."""
-    if not len(data):
+def runs(inside: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end byte of every run of marked bytes; runs end where a text ends."""
+    if not len(inside):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    inside = np.ones(len(data) + 1, bool)
-    inside[:-1] = (data != 32) & ((data - np.uint8(9)) > 4)
-    inside[-1] = False
+    inside = np.append(inside, False)
     begins = inside[:-1].copy()
     begins[1:] &= ~inside[:-2]
-    edges = starts[(starts > 0) & (starts < len(data))]
+    edges = starts[(starts > 0) & (starts < len(begins))]
     begins[edges] = inside[edges]
     ends = inside[:-1] & ~inside[1:]
     ends[edges - 1] = inside[edges - 1]
     return np.flatnonzero(begins), np.flatnonzero(ends) + 1
 
 
+def word_spans(data: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end byte of every word; words end at white space and at text ends."""
+    return runs((data != 32) & ((data - np.uint8(9)) > 4), starts)
+
+
+def lower_case(data: np.ndarray) -> np.ndarray:
+    """The bytes with A-Z as a-z; other letters stay."""
+    return np.where((data >= 65) & (data <= 90), data | np.uint8(32), data)
+
+
 class Spans:
     """Codes of spans of one array, prepared once for any number of spans."""
 

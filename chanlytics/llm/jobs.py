@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from chanlytics.llm import byte_pairs
 from chanlytics.llm.byte_dedup import remove_repeated_bytes
 from chanlytics.llm.decontamination import drop_contaminated, find_contained_items
+from chanlytics.llm.lexical_search import rank_documents
 from chanlytics.llm.line_dedup import drop_repeated_lines
 from chanlytics.llm.near_dedup import keep_one_of_each_group, near_copy_groups
 from chanlytics.llm.passage_dedup import remove_repeated_passages
 from chanlytics.llm.personal_data import find_personal_data
+from chanlytics.llm.phrases import find_phrases
 from chanlytics.llm.pieces import decode, encode, load_vocabulary
 from chanlytics.llm.quality import score_quality
 from chanlytics.llm.toxicity import fit_toxicity, score_toxicity
@@ -88,6 +90,16 @@ def _encoded(documents: DataFrame, tokenizers: str | None) -> DataFrame:
     return decoded.select("doc_id", F.size("pieces").alias("n_pieces"), "pieces", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
+def mine_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 best phrases of two and three words in each language."""
+    return find_phrases(_table(spark, data_dir, "documents"), least=10, share=50, k=2000)
+
+
+def search_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=20)
+
+
 def encode_byte_pairs(spark: SparkSession, data_dir: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's byte-level BPE tokens and of the text that they decode to.
 
