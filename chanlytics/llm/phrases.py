@@ -1,15 +1,16 @@
 """Find words that stand together more often than chance explains, by set-oriented mining.
 
-The occurrences of words are kept as a sorted relation (piece of text, position,
-word), packed into one row for each portion of the corpus.  Each length of phrase
-takes the same steps.  The relation is merged with itself on adjacent positions of
-a piece, which extends every group of words by the word after it.  Each portion
-counts its distinct groups, and the counts are added up over the corpus.  The
-groups that are frequent enough go back to the portions that hold them, where a
+The occurrences of phrases are kept as a sorted relation (position, phrase), packed
+into one row for each portion of the corpus.  Each length takes the same steps.
+The relation is merged with itself on adjacent positions of a piece of text, which
+extends every phrase by the word after it.  Each portion counts its distinct
+phrases and deals the counts to buckets, which add them up over the corpus.  The
+phrases that are frequent enough go back to the portions that hold them, where a
 semi-join drops all other occurrences before the next word is added.  So only
-frequent groups are ever extended, and what is shuffled are counts, not places.
+frequent phrases are ever extended, and what is shuffled are counts, not places.
 
-Words travel as 64-bit codes that depend on the language, too.
+Phrases travel as 64-bit codes; those of words depend on the language, too.  The
+first portion of a bucket that holds a frequent phrase also says what it is made of.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chanlytics.llm import batches as B
@@ -26,6 +27,8 @@ from chanlytics.llm.scratch import Scratch
 from chanlytics.operators.ranking import top_k
 
 PORTION_BYTES = 4 << 20
+#: Counts that a bucket gets, about.
+BUCKET_COUNTS = 1 << 21
 #: Phrases end at these signs and at line ends; words end at blanks and tabs as well.
 PIECE_END = np.zeros(256, bool)
 PIECE_END[list(b".,;:!?\n\v\f\r")] = True
@@ -35,8 +38,13 @@ WORD_END[list(b" \t")] = True
 PARTS = 64
 NO_LANGUAGE = "und"
 
-OCCURRENCES = "size int, steps binary, places binary, codes array<bigint>"
-WORDS = "langs array<string>, names array<string>, counts array<int>"
+#: Positions as steps from one to the next, and the phrase at each by its place among the sorted codes.
+OCCURRENCES = "portion bigint, size int, steps binary, places binary, codes binary"
+#: What this portion has to say about frequent phrases: what they are made of, and how often they occur in all.
+MADE_OF = "phrases array<bigint>, heads array<bigint>, tails array<bigint>, totals array<bigint>"
+WORDS = "langs array<string>, names array<string>"
+#: How many words of each language a portion has.
+SPOKEN = "spoken array<string>, amounts array<bigint>"
 
 
 def _squeezed(values: np.ndarray) -> bytes:
@@ -47,14 +55,21 @@ def _restored(value: pa.Scalar, size: int) -> np.ndarray:
     return np.frombuffer(pa.decompress(value.as_buffer(), size * 4, "zstd"), np.uint32).astype(np.int64)
 
 
-def _row(values: list, names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array([value], kind) for value, kind in zip(values, kinds)], names)
+def _rows(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows), schema.types)], schema=schema)
+
+
+def _schema(**kinds: pa.DataType) -> pa.Schema:
+    return pa.schema(list(kinds.items()))
+
+
+LONGS, TEXTS = pa.list_(pa.int64()), pa.list_(pa.string())
+PACKED = {"size": pa.int32(), "steps": pa.binary(), "places": pa.binary(), "codes": pa.binary()}
 
 
 def word_occurrences(texts: DataFrame) -> DataFrame:
-    """The sorted occurrences of all words of ``texts`` (lang, text), and how often each portion has each word."""
-    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.string()), pa.list_(pa.string()), pa.list_(pa.int32())]
-    columns = ["size", "steps", "places", "codes", "langs", "names", "counts"]
+    """The sorted occurrences of all words of ``texts`` (lang, text); a portion's distinct words stand beside them."""
+    schema = _schema(**PACKED, langs=TEXTS, names=TEXTS, spoken=TEXTS, amounts=LONGS)
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
@@ -68,86 +83,122 @@ def word_occurrences(texts: DataFrame) -> DataFrame:
                 langs = portion.column("lang")
                 names, lang_starts = B.text_bytes(langs)
                 salt = B.mix(B.span_codes(names, lang_starts[:-1], lang_starts[1:]))
-                codes = B.mix(B.span_codes(data, begins, ends) ^ salt[row]).view(np.int64)
-                codes, first, places, counts = np.unique(codes, return_index=True, return_inverse=True, return_counts=True)
+                codes = B.mix(B.span_codes(data, begins, ends) ^ salt[row])
+                codes, first, places = np.unique(codes, return_index=True, return_inverse=True)
                 # a new piece or text leaves a gap between positions
                 at = np.arange(len(begins)) + np.cumsum(PIECE_END[data])[begins] + row
                 raw = data.tobytes()
                 words = [raw[a:b].decode() for a, b in zip(begins[first].tolist(), ends[first].tolist())]
                 of_lang = langs.take(pa.array(row[first])).to_pylist()
-                values = [len(at), _squeezed(np.diff(at, prepend=0)), _squeezed(places), codes, of_lang, words, counts]
-                yield _row(values, columns, kinds)
-
-    return texts.mapInArrow(run, f"{OCCURRENCES}, {WORDS}")
-
-
-def keep_frequent_words(occurrences: DataFrame) -> DataFrame:
-    """Occurrences of the words whose codes stand in ``frequent``; the others leave gaps between positions."""
-    kinds = [pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in stream:
-            for number in range(batch.num_rows):
-                portion, at, places, codes = _read(batch, number)
-                kept = np.isin(codes, _values(batch, "frequent", number))
-                among = kept[places]
-                at, places = at[among], (np.cumsum(kept) - 1)[places[among]]
-                values = [portion, len(at), _squeezed(np.diff(at, prepend=0)), _squeezed(places), codes[kept]]
-                yield _row(values, ["portion", "size", "steps", "places", "codes"], kinds)
-
-    return occurrences.mapInArrow(run, f"portion bigint, {OCCURRENCES}")
-
-
-def _values(batch: pa.RecordBatch, name: str, number: int) -> np.ndarray:
-    return batch.column(name)[number].values.to_numpy(zero_copy_only=False)
-
-
-def _read(batch: pa.RecordBatch, number: int) -> tuple:
-    """A portion's number, the sorted positions, the word at each (by place in the codes), and the codes."""
-    portion, size = (batch.column(name)[number].as_py() for name in ("portion", "size"))
-    steps, places = (_restored(batch.column(name)[number], size) for name in ("steps", "places"))
-    return portion, np.cumsum(steps), places, _values(batch, "codes", number)
-
-
-def count_pairs(occurrences: DataFrame) -> DataFrame:
-    """How often each portion has each pair of adjacent words."""
-
-    def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                spoken = pa.table({"lang": langs, "n": np.bincount(row, minlength=len(langs))}).group_by("lang").aggregate([("n", "sum")])
+                values = [_squeezed(np.diff(at, prepend=0)), _squeezed(places), codes.tobytes(), of_lang, words]
+                yield _rows(schema, [(len(at), *values, *(spoken.column(name).to_pylist() for name in ("lang", "n_sum")))])
+
+    return texts.mapInArrow(run, f"size int, steps binary, places binary, codes binary, {WORDS}, {SPOKEN}")
+
+
+class Phrases:
+    """A portion's occurrences of phrases of one length."""
+
+    def __init__(self, batch: pa.RecordBatch, number: int):
+        value = {name: batch.column(name)[number] for name in ("portion", "size", "steps", "places", "codes")}
+        self.portion, size = value["portion"].as_py(), value["size"].as_py()
+        self.at, self.places = np.cumsum(_restored(value["steps"], size)), _restored(value["places"], size)
+        self.codes = np.frombuffer(value["codes"].as_py(), np.uint64)
+        self.heads = self.tails = np.zeros(len(self.codes), np.uint64)
+
+    def extend(self) -> None:
+        """Merge phrases at adjacent positions, which share all words but the first and the last."""
+        head = np.flatnonzero(np.diff(self.at) == 1)
+        pairs = self.places[head] * len(self.codes) + self.places[head + 1]
+        pairs, places = np.unique(pairs, return_inverse=True)
+        one, other = np.divmod(pairs, max(len(self.codes), 1))
+        heads, tails = self.codes[one], self.codes[other]
+        codes = B.mix(heads * B.ROLL_BASE + tails)
+        order = np.argsort(codes)
+        rank = np.empty(len(order), np.int64)
+        rank[order] = np.arange(len(order))
+        self.at, self.places = self.at[head], rank[places]
+        self.codes, self.heads, self.tails = codes[order], heads[order], tails[order]
+
+    def keep(self, codes: np.ndarray) -> np.ndarray:
+        """Drop all phrases but these; says which were kept."""
+        kept = np.isin(self.codes, codes)
+        among = kept[self.places]
+        self.at, self.places = self.at[among], (np.cumsum(kept) - 1)[self.places[among]]
+        self.codes, self.heads, self.tails = self.codes[kept], self.heads[kept], self.tails[kept]
+        return kept
+
+    def packed(self) -> tuple:
+        return self.portion, len(self.at), _squeezed(np.diff(self.at, prepend=0)), _squeezed(self.places), self.codes.tobytes()
+
+
+def _frequent(occurrences: DataFrame, extended: bool, buckets: int, least: int) -> DataFrame:
+    """The frequent phrases of each portion, as lists of codes and, in one portion each, of total counts."""
+    dealt_schema = _schema(bucket=pa.int32(), portion=pa.int64(), codes=pa.binary(), counts=pa.binary())
+
+    def deal(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for number in range(batch.num_rows):
-                portion, at, places, codes = _read(batch, number)
-                head = np.flatnonzero(np.diff(at) == 1)
-                pairs, counts = np.unique(places[head] * len(codes) + places[head + 1], return_counts=True)
-                one, other = np.divmod(pairs, max(len(codes), 1))
-                columns = [np.full(len(pairs), portion), codes[one], codes[other], counts]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["portion", "one", "two", "n"])
-
-    return occurrences.mapInArrow(run, "portion bigint, one bigint, two bigint, n bigint")
+                phrases = Phrases(batch, number)
+                if extended:
+                    phrases.extend()
+                counts = np.bincount(phrases.places, minlength=len(phrases.codes)).astype(np.uint32)
+                bucket = (phrases.codes % np.uint64(buckets)).astype(np.int64)
+                order = np.argsort(bucket, kind="stable")
+                edges = np.searchsorted(bucket[order], np.arange(buckets + 1))
+                codes, counts = phrases.codes[order], counts[order]
+                parts = [(b, slice(edges[b], edges[b + 1])) for b in np.unique(bucket).tolist()]
+                if parts:
+                    yield _rows(dealt_schema, [(b, phrases.portion, codes[part].tobytes(), counts[part].tobytes()) for b, part in parts])
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        parts = [np.frombuffer(value.as_py(), np.uint64) for value in bucket.column("codes")]
+        counts = np.concatenate([np.frombuffer(value.as_py(), np.uint32) for value in bucket.column("counts")])
+        codes, first, places = np.unique(np.concatenate(parts), return_index=True, return_inverse=True)
+        totals = np.bincount(places, counts, len(codes)).astype(np.int64)
+        kept = totals[places] >= least
+        said = np.zeros(len(places), np.int64)
+        said[first] = totals
+        rows, start = [], 0
+        for portion, part in zip(bucket.column("portion").to_pylist(), parts):
+            here = slice(start, start + len(part))
+            start += len(part)
+            if kept[here].any():
+                rows.append((portion, part[kept[here]].tobytes(), said[here][kept[here]].tobytes()))
+        schema = _schema(portion=pa.int64(), frequent=pa.binary(), totals=pa.binary())
+        return pa.Table.from_batches([_rows(schema, rows)] if rows else [], schema)
+
+    dealt = occurrences.select(*PACKED, "portion").mapInArrow(deal, "bucket int, portion bigint, codes binary, counts binary")
+    summed = dealt.groupBy("bucket").applyInArrow(add_up, "portion bigint, frequent binary, totals binary")
+    return summed.groupBy("portion").agg(F.collect_list(F.struct("frequent", "totals")).alias("held")).select(
+        "portion", "held.frequent", "held.totals"
+    )
 
 
-def count_triples(occurrences: DataFrame) -> DataFrame:
-    """How often each portion has each group of three words whose two pairs (``ones``, ``twos``) are frequent."""
+def keep_frequent(occurrences: DataFrame, extended: bool, buckets: int, least: int) -> DataFrame:
+    """Occurrences of phrases found at least ``least`` times in all, one word longer than before if ``extended``."""
+    columns = dict(portion=pa.int64(), **PACKED, phrases=LONGS, heads=LONGS, tails=LONGS, totals=LONGS)
+    schema = _schema(**columns) if extended else _schema(**columns, langs=TEXTS, names=TEXTS)
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in stream:
             for number in range(batch.num_rows):
-                _, at, places, codes = _read(batch, number)
-                one, two = (np.searchsorted(codes, _values(batch, name, number)) for name in ("ones", "twos"))
-                frequent = np.sort(one * len(codes) + two)
-                head = np.flatnonzero(np.diff(at) == 1)
-                pairs = places[head] * len(codes) + places[head + 1]
-                found = frequent[np.minimum(np.searchsorted(frequent, pairs), len(frequent) - 1)] == pairs
-                head, pairs = head[found], pairs[found]
-                joined = np.flatnonzero(np.diff(head) == 1)  # the second word of one pair begins the next
-                order = np.lexsort((pairs[joined + 1], pairs[joined]))
-                first, second = pairs[joined][order], pairs[joined + 1][order]
-                heads = np.flatnonzero(np.append(True, (np.diff(first) != 0) | (np.diff(second) != 0))[: len(first)])
-                counts = np.diff(np.append(heads, len(first)))
-                (one, two), three = np.divmod(first[heads], len(codes)), second[heads] % len(codes)
-                columns = [codes[one], codes[two], codes[three], counts]
-                yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["one", "two", "three", "n"])
-
-    return occurrences.mapInArrow(run, "one bigint, two bigint, three bigint, n bigint")
+                phrases = Phrases(batch, number)
+                if extended:
+                    phrases.extend()
+                frequent, totals = (np.frombuffer(b"".join(batch.column(name)[number].as_py()), np.uint64) for name in ("frequent", "totals"))
+                kept = phrases.keep(frequent)
+                said = totals[np.argsort(frequent)] > 0  # both in the order of codes
+                parts = [part[said].view(np.int64) for part in (phrases.codes, phrases.heads, phrases.tails, totals[np.argsort(frequent)])]
+                if not extended:
+                    chosen = pa.array(np.flatnonzero(kept)[said])
+                    parts += [batch.column(name)[number].values.take(chosen).to_pylist() for name in ("langs", "names")]
+                yield _rows(schema, [(*phrases.packed(), *parts)])
+
+    needed = occurrences.select("portion", *PACKED, *([] if extended else ["langs", "names"]))
+    joined = needed.join(_frequent(occurrences, extended, buckets, least), "portion")
+    return joined.mapInArrow(run, f"{OCCURRENCES}, {MADE_OF}" if extended else f"{OCCURRENCES}, {MADE_OF}, {WORDS}")
 
 
 #: Decimals keep counts and their products exact up to counts of 10**16.
@@ -155,12 +206,6 @@ SCORE = """(cast(a as decimal(19,0)) * cast(a as decimal(19,0)) * cast(1000000 a
            div (cast({l} as decimal(19,0)) * cast({r} as decimal(19,0)))"""
 
 
-def _by_portion(groups: DataFrame, **columns: str) -> DataFrame:
-    """The groups of each portion as lists, of a bounded size as portions are."""
-    listed = groups.groupBy("portion").agg(F.collect_list(F.struct(*columns.values())).alias("held"))
-    return listed.select("portion", *[F.col(f"held.{column}").alias(name) for name, column in columns.items()])
-
-
 def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int = 2000, text_column: str = "text",
                  lang_column: str = "lang") -> DataFrame:
     """The best phrases of two and three words per language, as (lang, rank, phrase, a, l, r, n, score).
@@ -177,52 +222,46 @@ def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int
     scratch = Scratch(documents.sparkSession, "phrases")
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit(NO_LANGUAGE))
     texts = documents.select(lang.alias("lang"), F.col(text_column).alias("text"))
-    found = scratch.store(word_occurrences(texts).withColumn("portion", F.monotonically_increasing_id()))
-
-    held = found.select("portion", F.explode(F.arrays_zip("codes", "langs", "names", "counts")).alias("w")).select("portion", "w.*")
-    words = held.groupBy(F.col("codes").alias("word"), F.col("langs").alias("lang"), F.col("names").alias("name"))
-    words = scratch.store(words.agg(F.sum("counts").alias("f")).where(F.col("f") >= least))
-    frequent = held.select("portion", F.col("codes").alias("word")).join(words.select("word"), "word", "left_semi")
-    occurrences = found.select("portion", "size", "steps", "places", "codes").join(_by_portion(frequent, frequent="word"), "portion")
-    occurrences = scratch.store(keep_frequent_words(occurrences))
-
-    everywhere = Window.partitionBy("one", "two")
-    pairs = count_pairs(occurrences).select("*", F.sum("n").over(everywhere).alias("f"), F.min("portion").over(everywhere).alias("home"))
-    pairs = scratch.store(pairs.where(F.col("f") >= least).drop("n"))
-    occurrences = occurrences.join(_by_portion(pairs, ones="one", twos="two"), "portion")
-    triples = count_triples(occurrences).groupBy("one", "two", "three").agg(F.sum("n").alias("a"))
-    triples = scratch.store(triples.where(F.col("a") >= least))
-
-    candidates = _pairs_and_triples(pairs.where("portion = home").select("one", "two", "f"), triples, words, share)
+    everything = scratch.store(word_occurrences(texts).withColumn("portion", F.monotonically_increasing_id()))
+    buckets = 1 + (everything.agg(F.sum("size")).first()[0] or 0) // BUCKET_COUNTS
+
+    words = scratch.store(keep_frequent(everything, False, buckets, least))
+    pairs = scratch.store(keep_frequent(words, True, buckets, least))
+    triples = scratch.store(keep_frequent(pairs, True, buckets, least))
+
+    candidates = _with_scores(*(_said(phrases) for phrases in (words, pairs, triples)), share)
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
     parted = candidates.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
     best = top_k(top_k(parted, ["lang", "part"], order, k), ["lang"], order, k)
-    totals = found.select("langs", "counts").select(F.explode(F.arrays_zip("langs", "counts")).alias("w")).select("w.*")
-    totals = totals.groupBy(F.col("langs").alias("lang")).agg(F.sum("counts").alias("n"))
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    spoken = everything.select(F.explode(F.arrays_zip("spoken", "amounts")).alias("s")).groupBy(F.col("s.spoken").alias("lang"))
+    return best.join(spoken.agg(F.sum("s.amounts").alias("n")), "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+
+
+def _said(occurrences: DataFrame) -> DataFrame:
+    """One row for each frequent phrase: its code, what it is made of, and how often it occurs."""
+    columns = [name for name in ("phrases", "heads", "tails", "totals", "langs", "names") if name in occurrences.columns]
+    return occurrences.select(F.explode(F.arrays_zip(*columns)).alias("said")).select("said.*")
 
 
-def _pairs_and_triples(pairs: DataFrame, triples: DataFrame, words: DataFrame, share: int) -> DataFrame:
+def _with_scores(words: DataFrame, pairs: DataFrame, triples: DataFrame, share: int) -> DataFrame:
     """All phrases with their scores, but for pairs that mostly stand in one phrase of three words."""
-    one = words.select(F.col("word").alias("one"), "lang", F.col("name").alias("first"), F.col("f").alias("f_first"))
-    two = words.select(F.col("word").alias("two"), F.col("name").alias("second"), F.col("f").alias("f_second"))
-    named = pairs.join(one, "one").join(two, "two")
-    within = triples.select(F.explode(F.array(F.struct("one", "two"), F.struct(F.col("two").alias("one"), F.col("three").alias("two")))).alias("p"), "a")
-    within = within.groupBy("p.one", "p.two").agg(F.max("a").alias("longer"))
-    open_pairs = named.join(within, ["one", "two"], "left").where(F.expr(f"longer is null or 100 * longer < {share} * f"))
-    cut = F.struct(F.expr(SCORE.format(l="l", r="r")).alias("score"), F.lit(1).alias("k"), "l", "r")
-    of_two = open_pairs.select(
-        "lang", F.concat_ws(" ", "first", "second").alias("phrase"), F.col("f").alias("a"), F.col("f_first").alias("l"), F.col("f_second").alias("r")
-    ).withColumn("cut", cut)
-
-    head = named.select("one", "two", "lang", "first", "second", F.col("f").alias("f_head"), "f_first")
-    tail = named.select(F.col("one").alias("two"), F.col("two").alias("three"), F.col("second").alias("third"), F.col("f").alias("f_tail"), F.col("f_second").alias("f_third"))
+    one = words.select(F.col("phrases").alias("heads"), "langs", F.col("names").alias("first"), F.col("totals").alias("f_first"))
+    two = words.select(F.col("phrases").alias("tails"), F.col("names").alias("second"), F.col("totals").alias("f_second"))
+    named = pairs.join(one, "heads").join(two, "tails").drop("heads", "tails")
+    within = triples.select(F.explode(F.array("heads", "tails")).alias("phrases"), "totals").groupBy("phrases").agg(F.max("totals").alias("longer"))
+    apart = named.join(within, "phrases", "left").where(F.expr(f"longer is null or 100 * longer < {share} * totals"))
+    of_two = apart.select(
+        F.col("langs").alias("lang"), F.concat_ws(" ", "first", "second").alias("phrase"), F.col("totals").alias("a"),
+        F.col("f_first").alias("l"), F.col("f_second").alias("r"),
+    ).withColumn("score", F.expr(SCORE.format(l="l", r="r")))
+
+    head = named.select(F.col("phrases").alias("heads"), "langs", "first", "second", F.col("totals").alias("f_head"), "f_first")
+    tail = named.select(F.col("phrases").alias("tails"), F.col("second").alias("third"), F.col("totals").alias("f_tail"), F.col("f_second").alias("f_third"))
     cuts = [
-        F.struct(F.expr(SCORE.format(l=left, r=right)).alias("score"), F.lit(number).alias("k"), F.col(left).alias("l"), F.col(right).alias("r"))
+        F.struct(F.expr(SCORE.format(l=left, r=right)).alias("score"), F.lit(number).alias("words"), F.col(left).alias("l"), F.col(right).alias("r"))
         for number, left, right in ((1, "f_first", "f_tail"), (2, "f_head", "f_third"))
     ]
-    of_three = triples.join(head, ["one", "two"]).join(tail, ["two", "three"]).select(
-        "lang", F.concat_ws(" ", "first", "second", "third").alias("phrase"), "a", F.least(*cuts).alias("cut")
+    of_three = triples.withColumnRenamed("totals", "a").join(head, "heads").join(tail, "tails").select(
+        F.col("langs").alias("lang"), F.concat_ws(" ", "first", "second", "third").alias("phrase"), "a", F.least(*cuts).alias("cut")
     )
-    both = of_two.select("lang", "phrase", "a", "cut").union(of_three)
-    return both.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score")
+    return of_two.union(of_three.select("lang", "phrase", "a", "cut.l", "cut.r", "cut.score"))
