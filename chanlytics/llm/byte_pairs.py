@@ -28,8 +28,8 @@ from chanlytics.llm import batches as B
 
 #: Short endings, words, numbers and runs of signs, each with the space before it; then white space.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Text split at once, bytes of new words merged at once, and distinct words remembered within a task.
-PORTION_BYTES, MERGE_BYTES, REMEMBERED = 4 << 20, 2 << 20, 1 << 20
+#: Text split at once, text whose words are merged together, bytes of words merged at once, and words remembered within a task.
+PORTION_BYTES, MERGED_TEXT, MERGE_BYTES, REMEMBERED = 4 << 20, 16 << 20, 4 << 20, 1 << 20
 #: The rank of two tokens that do not merge.
 NEVER = np.iinfo(np.int32).max
 
@@ -163,18 +163,19 @@ class Encoder:
             parts.append(ids.astype(np.uint32))
         self.ids, self.counts = np.concatenate(parts), np.concatenate([self.counts, counts])
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as four bytes each; null counts as empty."""
-        if len(self.numbers) > REMEMBERED:
-            self.forget()
-        words = [self.split(text) if text else [] for text in texts]
-        numbers, before = self.numbers, len(self.numbers)
-        where = [np.array([numbers.setdefault(word, len(numbers)) for word in of_text], np.int64) for of_text in words]
-        if len(numbers) > before:
-            self.learn(list(numbers)[before:])
+    def number(self, texts: list[str | None]) -> list[np.ndarray]:
+        """The words of each text by number; null counts as empty."""
+        numbers = self.numbers
+        return [
+            np.array([numbers.setdefault(word, len(numbers)) for word in self.split(text)] if text else [], np.int32) for text in texts
+        ]
+
+    def tokens(self, words: list[np.ndarray]) -> list[bytes]:
+        """The token ids of texts given by their words, as four bytes each."""
+        if len(self.numbers) > len(self.counts):
+            self.learn(list(self.numbers)[len(self.counts) :])
         first = np.cumsum(self.counts) - self.counts
-        return [self.ids[B.expand(first[at], self.counts[at])].astype("<u4").tobytes() for at in where]
-
+        return [self.ids[B.expand(first[at], self.counts[at])].astype("<u4").tobytes() for at in words]
 
 def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = WORDS, id_column: str = "doc_id",
            text_column: str = "text") -> DataFrame:
@@ -185,12 +186,25 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, pattern: str = WORDS, i
     """
 
     def run(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary, pattern)
+        encoder, waiting, size = Encoder(vocabulary, pattern), [], 0
+
+        def encoded() -> Iterator[pa.RecordBatch]:
+            for ids, words in waiting:
+                tokens = encoder.tokens(words)
+                counts = pa.array([len(of_text) // 4 for of_text in tokens], pa.int64())
+                yield pa.RecordBatch.from_arrays([ids, counts, pa.array(tokens, pa.binary())], ["doc", "n", "tokens"])
+            waiting.clear()
+            if len(encoder.numbers) > REMEMBERED:
+                encoder.forget()
+
         for batch in stream:
             for portion in B.portions(batch, "text", PORTION_BYTES):
-                tokens = encoder.encode(portion.column("text").to_pylist())
-                counts = pa.array([len(ids) // 4 for ids in tokens], pa.int64())
-                yield pa.RecordBatch.from_arrays([portion.column("doc"), counts, pa.array(tokens, pa.binary())], ["doc", "n", "tokens"])
+                waiting.append((portion.column("doc"), encoder.number(portion.column("text").to_pylist())))
+                size += portion.column("text").nbytes
+                if size >= MERGED_TEXT:
+                    yield from encoded()
+                    size = 0
+        yield from encoded()
 
     texts = documents.select(F.col(id_column).cast("bigint").alias("doc"), F.col(text_column).alias("text"))
     return texts.mapInArrow(run, "doc bigint, n bigint, tokens binary").toDF(id_column, "n_tokens", "tokens")

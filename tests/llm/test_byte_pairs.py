@@ -33,7 +33,7 @@ def test_ids_equal_the_library(path, library):
     encoder, texts = P.Encoder(P.load_vocabulary(path)), made_up_texts()
     for start in range(0, len(texts), 50):
         part = texts[start : start + 50]
-        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(part)] == [library.encode_ordinary(text) for text in part]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.tokens(encoder.number(part))] == [library.encode_ordinary(text) for text in part]
 
 
 def merge_one_by_one(word, ranks):
@@ -64,15 +64,17 @@ def test_merges_of_any_ranks_go_in_order(tmp_path):
         assert [part.tolist() for part in np.split(ids, np.cumsum(counts)[:-1])] == [merge_one_by_one(word, vocabulary.ranks) for word in words]
 
 
-def test_words_are_forgotten_and_learned_again(path, library, monkeypatch):
-    monkeypatch.setattr(P, "REMEMBERED", 10)
+def test_words_are_learned_in_groups(path, library, monkeypatch):
     monkeypatch.setattr(P, "MERGE_BYTES", 16)
     encoder = P.Encoder(P.load_vocabulary(path))
     for text in made_up_texts()[:40]:
-        assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+        assert np.frombuffer(encoder.tokens(encoder.number([text]))[0], "<u4").tolist() == library.encode_ordinary(text)
 
 
-def test_odd_rows_through_spark(spark, path, library):
+@pytest.mark.parametrize("size", [1 << 20, 50])
+def test_odd_rows_through_spark(spark, path, library, monkeypatch, size):
+    for name in ("PORTION_BYTES", "MERGED_TEXT", "REMEMBERED"):  # small ones: words are forgotten and learned again
+        monkeypatch.setattr(P, name, size)
     vocabulary = P.load_vocabulary(path)
     texts = [*made_up_texts(), None]
     rows = [(i, text, "x", 1) for i, text in enumerate(texts)] + [(None, "the", None, None), (3, texts[3], None, None)]
