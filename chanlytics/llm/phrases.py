@@ -224,8 +224,11 @@ def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int
     texts = documents.select(lang.alias("lang"), F.col(text_column).alias("text"))
     everything = scratch.store(word_occurrences(texts).withColumn("portion", F.monotonically_increasing_id()))
     buckets = 1 + (everything.agg(F.sum("size")).first()[0] or 0) // BUCKET_COUNTS
+    spoken = everything.select(F.explode(F.arrays_zip("spoken", "amounts")).alias("s")).groupBy(F.col("s.spoken").alias("lang"))
+    spoken = scratch.store(spoken.agg(F.sum("s.amounts").alias("n")))
 
     words = scratch.store(keep_frequent(everything, False, buckets, least))
+    scratch.drop(1)
     pairs = scratch.store(keep_frequent(words, True, buckets, least))
     triples = scratch.store(keep_frequent(pairs, True, buckets, least))
 
@@ -233,8 +236,7 @@ def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]
     parted = candidates.withColumn("part", F.pmod(F.hash("phrase"), F.lit(PARTS)))
     best = top_k(top_k(parted, ["lang", "part"], order, k), ["lang"], order, k)
-    spoken = everything.select(F.explode(F.arrays_zip("spoken", "amounts")).alias("s")).groupBy(F.col("s.spoken").alias("lang"))
-    return best.join(spoken.agg(F.sum("s.amounts").alias("n")), "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
+    return best.join(spoken, "lang").select("lang", F.col("rank").cast("bigint"), "phrase", "a", "l", "r", "n", "score")
 
 
 def _said(occurrences: DataFrame) -> DataFrame:
