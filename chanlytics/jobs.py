@@ -2,8 +2,10 @@
 
 The folder holds one Parquet table per input (``feed_payloads``,
 ``target_payloads``, ``video_snapshots``, ``legacy_tiktok_orders``).  Every
-job returns a DataFrame; jobs that publish tables write them into a fresh
-database under the cluster's shared folder and return what they read back.
+job returns a DataFrame.  Scheduled loads publish lasting tables: ``tables`` is the
+folder that keeps them from run to run, and ``settings`` holds the run time and
+other parameters.  Without ``tables``, and in all other jobs that write, the tables
+go to a fresh place under the cluster's shared folder.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ from chanlytics.plans import snapshots as S
 from chanlytics.plans import targets as T
 from chanlytics.session import fresh_dir, prepare_session
 from chanlytics.plans.snapshot_table import merge_snapshots, snapshot_table
+from chanlytics.sinks.store import TableStore
 from chanlytics.sinks.tables import Warehouse, replace_rows, replace_table
 from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
 from chanlytics.streaming.snapshots import daily_report_stream, snapshot_stream, stage_snapshots_stream
@@ -42,6 +45,12 @@ def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
     return Warehouse(spark, database, fresh_dir(spark, label))
 
 
+def table_store(spark: SparkSession, label: str, tables: str | None = None) -> TableStore:
+    """The lasting tables in the folder ``tables``, or a fresh store under the shared folder."""
+    prepare_session(spark)
+    return TableStore(spark, tables or fresh_dir(spark, label))
+
+
 # ----------------------------------------------------------- shared inputs
 
 
@@ -182,10 +191,10 @@ def unknown_channel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ order loads
 
 
-def ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_orders(spark: SparkSession, data_dir: str, tables: str | None = None,
+                  settings: config.LoadSettings = SETTINGS) -> DataFrame:
     """Reload both order tables from the landed feeds; returns the published rows."""
-    wh = new_warehouse(spark, "orders")
-    return P.ingest_orders(_payloads(spark, data_dir), wh, SETTINGS)
+    return P.ingest_orders(_payloads(spark, data_dir), table_store(spark, "orders", tables), settings)
 
 
 def evolve_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,11 +221,10 @@ def reload_tiktok_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- targets
 
 
-def ingest_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_targets(spark: SparkSession, data_dir: str, tables: str | None = None) -> DataFrame:
     """Replace the target table with the distinct landed target records."""
-    prepare_session(spark)
-    wh = new_warehouse(spark, "targets")
-    return P.ingest_targets(read_target_payloads(spark, data_dir), wh)
+    store = table_store(spark, "targets", tables)
+    return P.ingest_targets(read_target_payloads(spark, data_dir), store)
 
 
 def preview_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -317,11 +325,12 @@ def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_performance(_deltas(spark, data_dir), _sales(spark, data_dir))
 
 
-def daily_performance_for_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_performance_for_range(spark: SparkSession, data_dir: str, tables: str | None = None,
+                                settings: config.LoadSettings = SETTINGS) -> DataFrame:
     """Backfill of the published daily report for the configured date range."""
-    wh = new_warehouse(spark, "backfill")
+    store = table_store(spark, "backfill", tables)
     return P.backfill_daily_report(
-        wh, _stats(spark, data_dir), _sales(spark, data_dir), SETTINGS.report_start, SETTINGS.report_end
+        store, _stats(spark, data_dir), _sales(spark, data_dir), settings.report_start, settings.report_end
     )
 
 
@@ -403,16 +412,16 @@ def editor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.editor_leaderboard(daily_performance(spark, data_dir))
 
 
-def refresh_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_reports(spark: SparkSession, data_dir: str, tables: str | None = None,
+                    settings: config.LoadSettings = SETTINGS) -> DataFrame:
     """Scheduled refresh: reload orders and targets, rebuild the dimension and all reports."""
-    prepare_session(spark)
-    wh = new_warehouse(spark, "refresh")
+    store = table_store(spark, "refresh", tables)
     return P.refresh_reports(
         read_feed_payloads(spark, data_dir),
         read_target_payloads(spark, data_dir),
         read_video_snapshots(spark, data_dir),
-        wh,
-        SETTINGS,
+        store,
+        settings,
     )
 
 
@@ -428,13 +437,13 @@ def stream_stage_video_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{base}/table")
 
 
-def stream_ingest_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest feed responses through a stream; returns both order tables."""
-    prepare_session(spark)
-    wh = new_warehouse(spark, "order_stream")
-    query = ingest_orders_stream(payload_stream(spark, data_dir), wh, f"{wh.location}/_checkpoint", SETTINGS)
+def stream_ingest_orders(spark: SparkSession, data_dir: str, tables: str | None = None,
+                         settings: config.LoadSettings = SETTINGS) -> DataFrame:
+    """Ingest the feed responses that have landed since the last run; returns both order tables."""
+    store = table_store(spark, "order-stream", tables)
+    query = ingest_orders_stream(payload_stream(spark, data_dir), store, f"{store.location}/_checkpoint", settings)
     query.awaitTermination()
-    return P.published_orders(wh)
+    return P.published_orders(store)
 
 
 def stream_daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:

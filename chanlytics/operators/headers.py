@@ -35,8 +35,8 @@ def renamed_key(feed: Column, key: Column, renames=config.HEADER_RENAMES) -> Col
     return key if out is None else out.otherwise(key)
 
 
-def header_order(records: DataFrame, renames=config.HEADER_RENAMES, feed_order=config.FEED_ORDER) -> list[str]:
-    """All headers, exactly spelled, in first-seen order over records in position order."""
+def header_positions(records: DataFrame, renames=config.HEADER_RENAMES, feed_order=config.FEED_ORDER) -> dict[str, tuple]:
+    """Every header, exactly spelled, with the place where records in position order first have it."""
     entries = records.select(
         record_position(feed_order).alias("_pos"),
         F.posexplode(F.map_keys("fields")).alias("_key_pos", "_key"),
@@ -46,15 +46,13 @@ def header_order(records: DataFrame, renames=config.HEADER_RENAMES, feed_order=c
         F.struct(F.col("_pos"), F.col("_key_pos")).alias("_first"),
     )
     firsts = entries.groupBy("header").agg(F.min("_first").alias("_first"))
-    rows = firsts.collect()
-    rows.sort(key=lambda r: (
-        r["_first"]["_pos"]["feed_rank"],
-        r["_first"]["_pos"]["payload_no"],
-        r["_first"]["_pos"]["region_rank"],
-        r["_first"]["_pos"]["item_index"],
-        r["_first"]["_key_pos"],
-    ))
-    return [r["header"] for r in rows]
+    return {r["header"]: (*r["_first"]["_pos"], r["_first"]["_key_pos"]) for r in firsts.collect()}
+
+
+def header_order(records: DataFrame, renames=config.HEADER_RENAMES, feed_order=config.FEED_ORDER) -> list[str]:
+    """All headers, exactly spelled, in first-seen order over records in position order."""
+    positions = header_positions(records, renames, feed_order)
+    return sorted(positions, key=positions.get)
 
 
 def cell(feed: Column, fields: Column, header: str, renames=config.HEADER_RENAMES) -> Column:

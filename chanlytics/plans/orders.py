@@ -171,12 +171,12 @@ def typed_orders(order_fields: DataFrame, run_ts: datetime, feed_order=config.FE
     )
 
 
-def dedup_orders(rows: DataFrame) -> DataFrame:
+def dedup_orders(rows: DataFrame, columns: list[str] = ORDER_COLUMNS) -> DataFrame:
     """First row per record id by position across feeds; id-less rows dedupe on content."""
     content = F.struct(*ORDER_COLUMNS, "_order_code")
     key = F.when(F.col("lark_record_id").isNull(), content).alias("_content")
-    first = rows.groupBy("lark_record_id", key).agg(F.min_by(content, "_pos").alias("_row"))
-    return first.select(*[F.col(f"_row.{c}").alias(c) for c in ORDER_COLUMNS])
+    first = rows.groupBy("lark_record_id", key).agg(F.min_by(F.struct(*columns), "_pos").alias("_row"))
+    return first.select(*[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
 def normalize_orders(order_fields: DataFrame, payloads: DataFrame, run_ts: datetime,

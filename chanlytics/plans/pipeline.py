@@ -2,15 +2,16 @@
 
 ``ingest_orders`` reloads both platform order tables from the landed feed
 responses; ``ingest_targets`` replaces the target table; ``refresh_reports``
-runs both and rebuilds the channel dimension and every report.  Each load
-computes its rows completely (and checks them) before any published table is
-touched, so a failure leaves the previous tables in place.
+runs both and rebuilds the channel dimension and every report.  Each job writes
+its tables into one release of a lasting table store, which shows them all at
+once when the job is done.  A failure anywhere leaves every table as it was.
 """
 
 from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -20,15 +21,8 @@ from chanlytics.plans import orders as O
 from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
 from chanlytics.plans import targets as T
-from chanlytics.sinks.tables import (
-    Warehouse,
-    add_missing_columns,
-    create_table_like,
-    overwrite_partitions,
-    replace_partitioned,
-    replace_rows,
-    replace_table,
-)
+from chanlytics.sinks.store import Release, TableStore
+from chanlytics.sinks.tables import Warehouse, add_missing_columns, create_table_like
 from chanlytics.session import fresh_dir
 from chanlytics.sources.payloads import records_from_payloads
 from chanlytics.sources.tables import ORDER_SCHEMA
@@ -37,6 +31,8 @@ log = logging.getLogger(__name__)
 
 TIKTOK_TABLE = "business_performance"
 INSTAGRAM_TABLE = "instagram_performance"
+TARGET_TABLE = "monthly_targets"
+DAILY_REPORT = "daily_performance"
 
 
 class FailedPayloads(RuntimeError):
@@ -133,94 +129,101 @@ def ensure_order_tables(wh: Warehouse) -> None:
     add_missing_columns(wh, INSTAGRAM_TABLE, ORDER_SCHEMA, defaults)
 
 
-def ingest_orders(payloads: DataFrame, wh: Warehouse,
-                  settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> DataFrame:
-    """Reload both order tables from the landed feed responses.
+def with_missing_order_columns(orders: DataFrame) -> DataFrame:
+    """An older order table with all twelve order columns; those it lacks hold their defaults."""
+    defaults = dict(config.ORDER_COLUMN_DEFAULTS)
+    types = dict(column.strip().split(" ") for column in ORDER_SCHEMA.split(","))
+    return orders.select(
+        *[
+            F.col(c) if c in orders.columns else F.lit(defaults.get(c)).cast(types[c]).alias(c)
+            for c in O.ORDER_COLUMNS
+        ]
+    )
 
-    Fails (writing nothing) on failed responses unless partial loads are
-    allowed, on unusable input, or when the platform split does not add up.
-    A platform without rows keeps its table's previous rows.  The load's
-    figures go to the ``load_audit`` table.  Returns the rows now published.
+
+def load_orders(payloads: DataFrame, release: Release, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> None:
+    """Put both order tables and ``load_audit`` into a release, from the landed feed responses.
+
+    Fails on failed responses unless partial loads are allowed, on unusable
+    input, or when the platform split does not add up.  A platform without rows
+    keeps its table's previous rows.
     """
-    if not settings.allow_partial:
-        failed = payloads.filter(F.col("status") != 200).limit(1).count()
-        if failed:
-            raise FailedPayloads("some feed responses failed and partial loads are not allowed")
-    return publish_orders(sales_load(payloads, settings), wh)
+    if not settings.allow_partial and not payloads.filter(F.col("status") != 200).isEmpty():
+        raise FailedPayloads("some feed responses failed and partial loads are not allowed")
+    load = sales_load(payloads, settings)
+    for name, orders in ((TIKTOK_TABLE, load.tiktok), (INSTAGRAM_TABLE, load.instagram)):
+        replaced = release.write_rows(name, orders.select(*O.ORDER_COLUMNS))
+        if not replaced and set(O.ORDER_COLUMNS) - set(release.read(name).columns):
+            release.write(name, with_missing_order_columns(release.read(name)))
+    release.write("load_audit", O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads))
 
 
-def publish_orders(load: SalesLoad, wh: Warehouse) -> DataFrame:
-    """Write a checked load to both order tables and its figures to ``load_audit``."""
-    payloads = load.payloads
-    ensure_order_tables(wh)
-    audit = O.load_audit(load.records, load.orders, O.coerce_order_numbers(load.fields), payloads)
-    replace_rows(wh, TIKTOK_TABLE, load.tiktok.select(*O.ORDER_COLUMNS))
-    replace_rows(wh, INSTAGRAM_TABLE, load.instagram.select(*O.ORDER_COLUMNS))
-    replace_table(wh, "load_audit", audit)
-    return published_orders(wh)
+def ingest_orders(payloads: DataFrame, store: TableStore,
+                  settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> DataFrame:
+    """Reload both order tables from the landed feed responses; returns the rows now published."""
+    release = store.begin()
+    load_orders(payloads, release, settings)
+    release.publish()
+    return published_orders(store)
 
 
-def published_orders(wh: Warehouse) -> DataFrame:
+def published_orders(store: TableStore) -> DataFrame:
     cols = O.ORDER_COLUMNS
-    return wh.read(TIKTOK_TABLE).select(*cols).unionByName(wh.read(INSTAGRAM_TABLE).select(*cols))
+    return store.read(TIKTOK_TABLE).select(*cols).unionByName(store.read(INSTAGRAM_TABLE).select(*cols))
 
 
-def ingest_targets(target_payloads: DataFrame, wh: Warehouse, table: str = "monthly_targets") -> DataFrame:
-    """Replace the target table (data and schema) with the distinct target records,
-    and log the first three records in input order for a quick look."""
+def load_targets(target_payloads: DataFrame, release: Release, table: str = TARGET_TABLE) -> None:
+    """Put the distinct target records into a release (data and schema), and log
+    the first three records in input order for a quick look."""
     records = records_from_payloads(target_payloads)
-    replace_table(wh, table, T.ingest_targets(records))
+    release.write(table, T.ingest_targets(records))
     for row in T.preview_targets(records).orderBy("rank").collect():
         log.info("target %s: %s", row["rank"], row.asDict())
-    return wh.read(table)
 
 
-DAILY_REPORT = "daily_performance"
-DAILY_REPORT_DDL = (
-    "channel_key STRING, editor_name STRING, total_views BIGINT, total_engagement BIGINT, total_likes BIGINT, "
-    "total_comments BIGINT, total_shares BIGINT, total_saves BIGINT, viral_score BIGINT, new_videos BIGINT, "
-    "revenue DOUBLE, leads BIGINT, log_date DATE"
-)
+def ingest_targets(target_payloads: DataFrame, store: TableStore, table: str = TARGET_TABLE) -> DataFrame:
+    """Replace the target table with the distinct target records."""
+    release = store.begin()
+    load_targets(target_payloads, release, table)
+    release.publish()
+    return store.read(table)
 
 
-def backfill_daily_report(wh: Warehouse, stats: DataFrame, sales: DataFrame, start, end) -> DataFrame:
+def backfill_daily_report(store: TableStore, stats: DataFrame, sales: DataFrame, start: date, end: date) -> DataFrame:
     """Rebuild the published daily report for [start, end] only.
 
-    The report table is partitioned by date; only the range's partitions are
-    overwritten, with values equal to a full build.  Returns the range's rows.
+    The report has one part for each date; only the range's parts are replaced,
+    with values equal to a full build, and a date that has lost its snapshots
+    loses its rows.  Returns the range's rows.
     """
-    if not wh.exists(DAILY_REPORT):
-        wh.create(DAILY_REPORT, DAILY_REPORT_DDL, partition_by=["log_date"])
-    overwrite_partitions(wh, DAILY_REPORT, R.daily_performance_for_range(stats, sales, start, end), "log_date")
-    d = F.col("log_date")
-    return wh.read(DAILY_REPORT).filter((d >= F.lit(start)) & (d <= F.lit(end))).select(*R.DAILY_COLUMNS)
+    release = store.begin()
+    days = {str(start + timedelta(n)) for n in range((end - start).days + 1)}
+    rows = R.daily_performance_for_range(stats, sales, start, end).select(*R.DAILY_COLUMNS)
+    release.write_parts(DAILY_REPORT, rows, "log_date", replaced=days)
+    release.publish()
+    return release.read(DAILY_REPORT, parts=days)
 
 
 def refresh_reports(feed_payloads: DataFrame, target_payloads: DataFrame, snapshots: DataFrame,
-                    wh: Warehouse, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> DataFrame:
+                    store: TableStore, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> DataFrame:
     """Reload orders and targets, then rebuild the dimension and every report.
 
-    Ingest runs first; if it fails nothing is published.  Every table is
-    replaced from freshly computed rows, so a rerun or a restart after a stop
-    publishes the same contents.  Returns the daily performance report.
+    All tables are published together at the end, so readers never see new
+    orders beside old reports, and a rerun or a restart after a stop publishes
+    the same contents.  Returns the daily performance report.
     """
-    ingest_orders(feed_payloads, wh, settings)
-    targets = ingest_targets(target_payloads, wh)
-    tiktok = wh.read(TIKTOK_TABLE)
-    instagram = wh.read(INSTAGRAM_TABLE)
-    replace_table(wh, "channel_dimension", R.channel_dimension(tiktok))
-    dim = wh.read("channel_dimension")
+    release = store.begin()
+    load_orders(feed_payloads, release, settings)
+    load_targets(target_payloads, release)
+    tiktok, instagram, targets = (release.read(name) for name in (TIKTOK_TABLE, INSTAGRAM_TABLE, TARGET_TABLE))
+    dim = release.write("channel_dimension", R.channel_dimension(tiktok))
     sales = R.stage_sales(tiktok, instagram)
-    stats = S.stage_video_stats(snapshots)
-    replace_table(wh, "video_stats", stats)
-    stats = wh.read("video_stats")
-    replace_table(wh, "video_daily_deltas", S.video_daily_deltas(stats))
-    deltas = wh.read("video_daily_deltas")
-    if not wh.exists(DAILY_REPORT):
-        wh.create(DAILY_REPORT, DAILY_REPORT_DDL, partition_by=["log_date"])
-    replace_partitioned(wh, DAILY_REPORT, R.daily_performance(deltas, sales), "log_date")
-    replace_table(wh, "kpi_progress", R.kpi_progress(stats))
-    replace_table(wh, "monthly_performance", R.monthly_performance(tiktok, dim, targets))
-    replace_table(wh, "instagram_order_report", R.instagram_order_report(instagram))
-    replace_table(wh, "sales", sales)
-    return wh.read(DAILY_REPORT).select(*R.DAILY_COLUMNS)
+    stats = release.write("video_stats", S.stage_video_stats(snapshots))
+    deltas = release.write("video_daily_deltas", S.video_daily_deltas(stats))
+    release.write_parts(DAILY_REPORT, R.daily_performance(deltas, sales), "log_date")
+    release.write("kpi_progress", R.kpi_progress(stats))
+    release.write("monthly_performance", R.monthly_performance(tiktok, dim, targets))
+    release.write("instagram_order_report", R.instagram_order_report(instagram))
+    release.write("sales", sales)
+    release.publish()
+    return store.read(DAILY_REPORT)

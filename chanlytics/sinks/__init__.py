@@ -1,12 +1,13 @@
 """Writers for published tables.
 
-Tables live in a catalog database whose folder is under the cluster's shared
-folder.  New rows are always written completely to a staging folder before
-any published row is touched, so a failed computation leaves tables as they
-were.  Parquet replacement itself is not atomic: a crash during the final
-copy can leave a table partly written; rerunning the job repairs it.
+``store`` keeps lasting tables that are published together, all or none.
+``tables`` maintains tables of a catalog database: their definition, their rows
+and merges.  There, too, new rows are written completely before any old row is
+touched, but each table is replaced by itself, and a crash during the final copy
+can leave it partly written until the job runs again.
 """
 
+from chanlytics.sinks.store import Release, TableStore
 from chanlytics.sinks.tables import (
     Warehouse,
     add_missing_columns,
@@ -18,6 +19,8 @@ from chanlytics.sinks.tables import (
 )
 
 __all__ = [
+    "Release",
+    "TableStore",
     "Warehouse",
     "add_missing_columns",
     "create_table_like",

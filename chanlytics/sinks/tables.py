@@ -124,26 +124,6 @@ def replace_table(wh: Warehouse, name: str, df: DataFrame) -> None:
     wh.spark.sql(f"CREATE TABLE {wh.table(name)} ({ddl}) USING parquet LOCATION {_sql_literal(path)}")
 
 
-def replace_partitioned(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
-    """Replace every row of the partitioned table ``name`` with ``df``.
-
-    The rows are written once, partitioned, to a new folder; the table is then
-    recreated over that folder and its partitions registered.  Until then the
-    previous table stays as it was.
-    """
-    columns = wh.read(name).schema
-    path = wh.path(name) + "-" + uuid.uuid4().hex[:12]
-    ordered = df.select(*[F.col(_quote(f.name)).cast(f.dataType).alias(f.name) for f in columns.fields])
-    ordered.hint("rebalance", partition_col).write.partitionBy(partition_col).mode("errorifexists").parquet(path)
-    ddl = ", ".join(f"{_quote(f.name)} {f.dataType.simpleString()}" for f in columns.fields)
-    wh.spark.sql(f"DROP TABLE {wh.table(name)}")
-    wh.spark.sql(
-        f"CREATE TABLE {wh.table(name)} ({ddl}) USING parquet PARTITIONED BY ({_quote(partition_col)}) "
-        f"LOCATION {_sql_literal(path)}"
-    )
-    wh.spark.sql(f"ALTER TABLE {wh.table(name)} RECOVER PARTITIONS")
-
-
 def overwrite_partitions(wh: Warehouse, name: str, df: DataFrame, partition_col: str) -> None:
     """Overwrite only the partitions of ``name`` that ``df`` has rows for.
 

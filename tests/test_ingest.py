@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from chanlytics import config
 from chanlytics.plans import orders as O
 from chanlytics.plans import pipeline as P
-from chanlytics.sinks.tables import Warehouse
+from chanlytics.sinks.store import TableStore
 from chanlytics.sources.payloads import flatten_envelope, records_from_payloads, scan_payloads
 from chanlytics.sources.tables import PAYLOAD_SCHEMA
 
@@ -108,7 +108,7 @@ def test_unusable_input_fails(spark):
 
 
 def test_ingest_publishes_and_keeps_empty_platform(spark, tmp_path):
-    wh = Warehouse(spark, "t_ingest", str(tmp_path / "wh"))
+    wh = TableStore(spark, str(tmp_path / "wh"))
     df = payloads(spark, [("cloudphone", 200, json.dumps(BODY, ensure_ascii=False))])
     settings = config.LoadSettings(run_ts=RUN_TS)
     first = P.ingest_orders(df, wh, settings).collect()

@@ -6,6 +6,7 @@ from datetime import date, datetime
 from chanlytics.plans import pipeline as P
 from chanlytics.plans import snapshots as S
 from chanlytics.plans.snapshot_table import merge_snapshots, snapshot_table
+from chanlytics.sinks.store import TableStore
 from chanlytics.sinks.tables import Warehouse, replace_rows
 from chanlytics.sources.tables import LEGACY_ORDER_SCHEMA, ORDER_COLUMNS, read_video_snapshots
 
@@ -60,7 +61,7 @@ def test_refresh_then_backfill_keeps_other_days(spark, data_root, tmp_path):
     from chanlytics.sources.tables import read_feed_payloads, read_target_payloads
 
     data = os.path.join(data_root, "sf0.001")
-    wh = Warehouse(spark, "t_refresh", str(tmp_path / "wh"))
+    wh = TableStore(spark, str(tmp_path / "wh"))
     snaps = read_video_snapshots(spark, data)
     full = P.refresh_reports(read_feed_payloads(spark, data), read_target_payloads(spark, data), snaps, wh)
     before = sorted(map(tuple, full.collect()), key=repr)

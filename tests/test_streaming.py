@@ -10,6 +10,7 @@ from chanlytics import config
 from chanlytics.plans import pipeline as P
 from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
+from chanlytics.sinks.store import TableStore
 from chanlytics.sinks.tables import Warehouse
 from chanlytics.sources.tables import read_feed_payloads, read_video_snapshots
 from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
@@ -67,10 +68,10 @@ def test_order_stream_equals_full_reload(spark, data_root, tmp_path):
     land_in_parts(os.path.join(data, "feed_payloads.parquet"), str(landing), "feed_payloads",
                   lambda t: pc.equal(t["feed"], "old"))
     settings = config.LoadSettings()
-    wh = Warehouse(spark, "t_stream_orders", str(tmp_path / "wh"))
+    wh = TableStore(spark, str(tmp_path / "wh"))
     ingest_orders_stream(payload_stream(spark, str(landing)), wh, str(tmp_path / "ckpt"), settings).awaitTermination()
     got = rows(P.published_orders(wh))
-    batch_wh = Warehouse(spark, "t_batch_orders", str(tmp_path / "wh2"))
+    batch_wh = TableStore(spark, str(tmp_path / "wh2"))
     want = rows(P.ingest_orders(read_feed_payloads(spark, data), batch_wh, settings))
     assert got == want
 
@@ -87,7 +88,7 @@ def test_order_stream_waits_for_usable_input(spark, data_root, tmp_path):
     failed = first.set_column(first.schema.get_field_index("status"), "status", pa.array([500], pa.int32()))
     pq.write_table(failed, os.path.join(str(landing), "feed_payloads-0.parquet"))
     pq.write_table(table, os.path.join(str(landing), "feed_payloads-1.parquet"))
-    wh = Warehouse(spark, "t_stream_wait", str(tmp_path / "wh"))
+    wh = TableStore(spark, str(tmp_path / "wh"))
     ingest_orders_stream(payload_stream(spark, str(landing)), wh, str(tmp_path / "ckpt")).awaitTermination()
-    batch_wh = Warehouse(spark, "t_stream_wait_batch", str(tmp_path / "wh2"))
+    batch_wh = TableStore(spark, str(tmp_path / "wh2"))
     assert rows(P.published_orders(wh)) == rows(P.ingest_orders(read_feed_payloads(spark, data), batch_wh))
