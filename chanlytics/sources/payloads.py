@@ -32,6 +32,32 @@ def feed_rank(feed: Column, feed_order=config.FEED_ORDER) -> Column:
     return F.lit(0) if out is None else out.otherwise(F.lit(len(feed_order)))
 
 
+# The JSON reader hands nested values back as text: strings without their quotes and
+# numbers as it would write them itself.  Texts in which that could mislead are marked
+# first: a string that looks like a list or object gets a sign at its start, and numbers
+# become strings with another sign, so they keep their digits.
+_NUMBER, _STRING = "\\u0003", "\\u0004"  # as escapes within JSON text
+_REWRITTEN = r"[:\[,]\s*-?[0-9]+(?:\.[0-9]*0|(?:\.[0-9]+)?[eE][-+]?[0-9]+)\s*[,}\]]"
+_LOOKS_NESTED = r'(?<!\\)"(?=\s*[\[{])(?![^"\\]*+(?:\\.[^"\\]*+)*+"\s*:)'
+_STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
+
+
+def _marked(text: Column) -> Column:
+    """JSON text whose nested-looking strings and, where some would be rewritten, numbers are marked."""
+    parts = F.regexp_replace(text, _STRING_OR_NUMBER, "$1\x02$2\x02")
+    quoted = F.regexp_replace(F.replace(parts, F.lit("\x02\x02"), F.lit("")), "\x02([^\x02]+)\x02", f'"\\{_NUMBER}$1"')
+    numbers = F.when(text.rlike(_REWRITTEN), quoted).otherwise(text)
+    return F.when(text.rlike(_LOOKS_NESTED), F.regexp_replace(numbers, _LOOKS_NESTED, f'"\\{_STRING}')).otherwise(numbers)
+
+
+def _unmarked(value: Column) -> Column:
+    """A value read from marked text, as it was written: its own sign goes, as do those within nested text."""
+    bare = F.when(value.rlike("^[\x03\x04]"), F.substring(value, 2, 2**31 - 1)).otherwise(
+        F.regexp_replace(F.regexp_replace(value, r'"\\u0003([^"]*)"', "$1"), r'"\\u0004', '"')
+    )
+    return F.when(value.rlike(r'^[\x03\x04]|"\\u000[34]'), bare).otherwise(value)
+
+
 def scan_payloads(payloads: DataFrame) -> DataFrame:
     """Responses that answered 200; any other status yields nothing downstream."""
     return payloads.filter(F.col("status") == 200).select(
@@ -52,7 +78,8 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
     """
     region = "struct<region: string, region_rank: int, items: array<string>>"
     fast = F.from_json("body", "struct<sources: map<string, array<string>>>")["sources"]
-    staged = usable.select("feed", "payload_no", "body", fast.alias("_fast"))
+    staged = usable.select("feed", "payload_no", _marked(F.col("body")).alias("body"))
+    staged = staged.select("feed", "payload_no", "body", fast.alias("_fast"))
     staged = staged.select(
         "feed", "payload_no", "_fast",
         F.when(F.col("_fast").isNull(), F.from_json("body", _MAP)["sources"]).alias("_sources"),
@@ -87,7 +114,8 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
         "feed", "payload_no", "region", "region_rank", F.posexplode("items").alias("item_index", "item")
     )
     return items.filter(F.col("item").startswith("{")).select(
-        "feed", "payload_no", "region", "region_rank", F.col("item_index").cast("int").alias("item_index"), "item",
+        "feed", "payload_no", "region", "region_rank", F.col("item_index").cast("int").alias("item_index"),
+        _unmarked(F.col("item")).alias("item"),
     )
 
 
@@ -120,7 +148,8 @@ def _cells(fields_text: Column) -> Column:
         ).otherwise(s),
     )
     needs_fix = F.exists(F.map_values(as_text), lambda s: s.rlike(_SCIENTIFIC))
-    return F.when(F.coalesce(needs_fix, F.lit(False)), fixed).otherwise(as_text)
+    read = F.when(F.coalesce(needs_fix, F.lit(False)), fixed).otherwise(as_text)
+    return F.when(fields_text.rlike(r"\\u000[34]"), F.transform_values(as_text, lambda k, s: _unmarked(s))).otherwise(read)
 
 
 def unwrap_records(items: DataFrame) -> DataFrame:
@@ -130,10 +159,11 @@ def unwrap_records(items: DataFrame) -> DataFrame:
     test.  Fields are the item's ``fields`` object when that key exists (empty
     when it is NULL or not an object), otherwise the item itself.
     """
-    obj = F.from_json("item", _MAP)
-    staged = items.select("feed", "payload_no", "region_rank", "item_index", "item", obj.alias("_obj"))
+    place = ["feed", "payload_no", "region_rank", "item_index"]
+    staged = items.select(*place, _marked(F.col("item")).alias("item"))
+    staged = staged.select(*place, "item", F.from_json("item", _MAP).alias("_obj"))
     o = F.col("_obj")
-    record_id = F.coalesce(blank_to_null(o.getItem("record_id")), blank_to_null(o.getItem("id")))
+    record_id = F.coalesce(*[blank_to_null(_unmarked(o.getItem(name))) for name in ("record_id", "id")])
     fields_text = F.when(F.map_contains_key(o, "fields"), o.getItem("fields")).otherwise(F.col("item"))
     staged = staged.select("*", _cells(fields_text).alias("_cells"), F.map_contains_key(o, "fields").alias("_nested"))
     empty = F.create_map().cast(_MAP)

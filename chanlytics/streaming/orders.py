@@ -17,7 +17,7 @@ from chanlytics.sources.tables import PAYLOAD_SCHEMA, landed_files
 UNKNOWN_TABLE = "unknown_orders"
 TABLES = {"tiktok": TIKTOK_TABLE, "instagram": INSTAGRAM_TABLE, "unknown": UNKNOWN_TABLE}
 #: Order tables are kept in so many parts by record id; a batch rewrites only the parts of its own ids.
-PARTS = 256
+PARTS = 32
 STATE_COLUMNS = [*O.ORDER_COLUMNS, "_order_code", "_pos"]
 
 
