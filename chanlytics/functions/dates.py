@@ -72,3 +72,8 @@ def with_business_date(df, raw: str, out: str = "log_date", zone: str = config.B
 def business_date(instant: Column, zone: str = config.BUSINESS_TIME_ZONE) -> Column:
     """Calendar date of a UTC instant in the business time zone."""
     return F.to_date(F.from_utc_timestamp(instant, zone))
+
+
+def month_label(day: Column) -> Column:
+    """A date's month the way sales staff label it, such as T4/2026."""
+    return F.concat(F.lit("T"), F.month(day).cast("string"), F.lit("/"), F.lpad(F.year(day).cast("string"), 4, "0"))

@@ -51,3 +51,10 @@ def with_order_numbers(df, amount: str = "amount", boxes: str = "boxes", routers
         "amount_zeroed": F.col(amount).isNotNull() & (F.col(amount) != "") & ~F.col("_num_a_ok"),
     })
     return staged.drop(*[c for c in staged.columns if c.startswith("_num_")])
+
+
+def finite_number(raw: Column) -> Column:
+    """The number that a raw amount reads as; NULL if it is missing, unreadable or not finite."""
+    text = strip_unicode(raw)
+    value = F.when(is_plain_number(text), text.try_cast("double"))
+    return F.when(~F.isnan(value) & (F.abs(value) < F.lit(float("inf"))), value)

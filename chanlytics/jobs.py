@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from chanlytics import config
 from chanlytics.operators.headers import widen_records as _widen
 from chanlytics.plans import diagnostics as D
+from chanlytics.plans import month_close as M
 from chanlytics.plans import orders as O
 from chanlytics.plans import pipeline as P
 from chanlytics.plans import reports as R
@@ -170,6 +171,12 @@ def unparsed_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.unparsed_sale_dates(_fields(spark, data_dir))
 
 
+def faulty_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales records to correct at the source, each with all its faults."""
+    fields = P.materialize(_fields(spark, data_dir), "order-fields")
+    return D.faulty_orders(fields)
+
+
 def failed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages of the sales and target feeds that failed at least once."""
     payloads = _payloads(spark, data_dir).unionByName(read_target_payloads(spark, data_dir))
@@ -218,6 +225,23 @@ def reload_tiktok_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return wh.read(P.TIKTOK_TABLE).select(*O.ORDER_COLUMNS)
 
 
+def order_load_changes(spark: SparkSession, data_dir: str, tables: str | None = None, table: str = P.TIKTOK_TABLE,
+                       settings: config.LoadSettings = SETTINGS) -> DataFrame:
+    """Load orders and show which days and channels that changed in the lasting TikTok table.
+
+    The first load into a store compares with the order table that came before it.
+    """
+    store = table_store(spark, "order-changes", tables)
+    before = store.read(table) if store.exists(table) else read_legacy_orders(spark, data_dir)
+    release = store.begin()
+    if not store.exists(table):
+        release.write(table, P.with_missing_order_columns(before))
+    load = P.checked_load(_payloads(spark, data_dir), settings)
+    release.write_rows(table, load.tiktok.select(*O.ORDER_COLUMNS))
+    release.publish()
+    return P.order_load_changes(before, release.read(table))
+
+
 # ---------------------------------------------------------------- targets
 
 
@@ -299,6 +323,11 @@ def approx_view_gain_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return S.approx_view_gain_percentiles(_deltas(spark, data_dir))
 
 
+def views_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views that videos reach 1, 7 and 28 days after publishing, by channel and month."""
+    return S.views_by_video_age(_stats(spark, data_dir, keep_scraped_at=True))
+
+
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed snapshots into a one-row-per-video-and-day table."""
     wh = new_warehouse(spark, "snapshots")
@@ -412,6 +441,33 @@ def editor_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.editor_leaderboard(daily_performance(spark, data_dir))
 
 
+def editor_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue credited to editors by the views that their videos gained."""
+    return R.editor_revenue(daily_performance(spark, data_dir))
+
+
+def target_pacing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monthly revenue target, followed day by day."""
+    return R.target_pacing(_load(spark, data_dir).tiktok, _targets(spark, data_dir))
+
+
+def month_close_revisions(spark: SparkSession, data_dir: str, tables: str | None = None,
+                          settings: config.LoadSettings = SETTINGS) -> DataFrame:
+    """Close the months that are over at the run time, and show what later snapshots changed in closed ones."""
+    store = table_store(spark, "month-close", tables)
+    stats = _stats(spark, data_dir, keep_scraped_at=True)
+    M.close_months(store, stats, settings.run_ts)
+    return M.month_close_revisions(store, stats)
+
+
+def check_report_tables(spark: SparkSession, data_dir: str, tables: str | None = None,
+                        settings: config.LoadSettings = SETTINGS) -> DataFrame:
+    """Refresh all reports and test the keys of every table published."""
+    store = table_store(spark, "table-checks", tables)
+    refresh_reports(spark, data_dir, store.location, settings)
+    return P.check_report_tables(store)
+
+
 def refresh_reports(spark: SparkSession, data_dir: str, tables: str | None = None,
                     settings: config.LoadSettings = SETTINGS) -> DataFrame:
     """Scheduled refresh: reload orders and targets, rebuild the dimension and all reports."""

@@ -10,8 +10,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chanlytics.functions.dates import month_label, with_business_date
+from chanlytics.functions.labels import with_labels
+from chanlytics.functions.numbers import finite_number
 from chanlytics.functions.text import strip_unicode
-from chanlytics.functions.dates import with_business_date
+from chanlytics.plans.orders import RECORD_KEY, clean_month_label
 
 
 def repeated_record_ids(records: DataFrame) -> DataFrame:
@@ -91,3 +94,26 @@ def failed_pages(payloads: DataFrame) -> DataFrame:
         F.coalesce(F.col("_last_ok") > F.col("_first_failure"), F.lit(False)).alias("recovered"),
         "last_status",
     )
+
+
+def faulty_orders(order_fields: DataFrame) -> DataFrame:
+    """Every sales record with something to correct at the source, and all that is wrong with it.
+
+    Faults are an unreadable or missing ``amount``, an unreadable ``date``, a
+    ``month`` label that is not the month of the date, an ``order_code`` that other
+    records carry too, and a channel label that names no ``platform``.
+    """
+    code = strip_unicode(F.col("order_code"))
+    read = with_labels(with_business_date(order_fields.withColumn("_code", code), "sale_date"), "channel")
+    repeated = repeated_order_codes(order_fields).select(F.col("order_code").alias("_code"), F.lit(True).alias("_repeated"))
+    label = strip_unicode(clean_month_label(F.col("month")))
+    rules = {
+        "amount": finite_number(F.col("amount")).isNull(),
+        "date": F.col("log_date").isNull(),
+        "month": F.col("log_date").isNotNull() & (label != month_label(F.col("log_date"))),
+        "order_code": F.col("_repeated"),
+        "platform": F.col("platform") == "unknown",
+    }
+    faults = F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in rules.items()]))
+    found = read.join(repeated, "_code", "left").select(*RECORD_KEY, "feed", "record_id", faults.alias("faults"))
+    return found.filter(F.size("faults") > 0)

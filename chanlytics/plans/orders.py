@@ -146,6 +146,10 @@ def _timestamp_ntz(ts: datetime) -> Column:
     return F.lit(ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
+def clean_month_label(raw: Column) -> Column:
+    return F.replace(F.coalesce(raw, F.lit("")), F.lit("Tháng "), F.lit("T"))
+
+
 def typed_orders(order_fields: DataFrame, run_ts: datetime, feed_order=config.FEED_ORDER) -> DataFrame:
     """Every record as an order row, before cross-feed deduplication.
 
@@ -157,7 +161,7 @@ def typed_orders(order_fields: DataFrame, run_ts: datetime, feed_order=config.FE
         F.col("record_id").alias("lark_record_id"),
         "channel", "sale_date", "amount", "boxes", "routers",
         F.coalesce(F.col("week"), F.lit("")).alias("week_label"),
-        F.replace(F.coalesce(F.col("month"), F.lit("")), F.lit("Tháng "), F.lit("T")).alias("month_label"),
+        clean_month_label(F.col("month")).alias("month_label"),
         F.coalesce(strip_unicode(F.col("order_code")), F.lit("")).alias("_order_code"),
         record_position(feed_order).alias("_pos"),
     )

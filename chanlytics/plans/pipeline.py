@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from chanlytics import config
+from chanlytics.operators.checks import check_keys
 from chanlytics.plans import orders as O
 from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
@@ -141,16 +142,23 @@ def with_missing_order_columns(orders: DataFrame) -> DataFrame:
     )
 
 
-def load_orders(payloads: DataFrame, release: Release, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> None:
-    """Put both order tables and ``load_audit`` into a release, from the landed feed responses.
+def checked_load(payloads: DataFrame, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> SalesLoad:
+    """A sales load that may be published.
 
     Fails on failed responses unless partial loads are allowed, on unusable
-    input, or when the platform split does not add up.  A platform without rows
-    keeps its table's previous rows.
+    input, or when the platform split does not add up.
     """
     if not settings.allow_partial and not payloads.filter(F.col("status") != 200).isEmpty():
         raise FailedPayloads("some feed responses failed and partial loads are not allowed")
-    load = sales_load(payloads, settings)
+    return sales_load(payloads, settings)
+
+
+def load_orders(payloads: DataFrame, release: Release, settings: config.LoadSettings = config.DEFAULT_SETTINGS) -> None:
+    """Put both order tables and ``load_audit`` into a release, from the landed feed responses.
+
+    A platform without rows keeps its table's previous rows.
+    """
+    load = checked_load(payloads, settings)
     for name, orders in ((TIKTOK_TABLE, load.tiktok), (INSTAGRAM_TABLE, load.instagram)):
         replaced = release.write_rows(name, orders.select(*O.ORDER_COLUMNS))
         if not replaced and set(O.ORDER_COLUMNS) - set(release.read(name).columns):
@@ -227,3 +235,47 @@ def refresh_reports(feed_payloads: DataFrame, target_payloads: DataFrame, snapsh
     release.write("sales", sales)
     release.publish()
     return store.read(DAILY_REPORT)
+
+
+#: Published tables by the name that their checks report, and the columns of their keys.
+TABLE_KEYS = {
+    "channel_dimension": ("channel_dimension", ["channel_key"]),
+    "ingest_targets": (TARGET_TABLE, ["month_label", "channel_name"]),
+    "stage_video_stats": ("video_stats", ["video_id", "log_date"]),
+    "daily_performance": (DAILY_REPORT, ["log_date", "channel_key", "editor_name"]),
+    "kpi_progress": ("kpi_progress", ["channel_key", "editor_name", "period_type", "period_start"]),
+    "monthly_performance": ("monthly_performance", ["month_label", "sales_display_name"]),
+    "business_performance": (TIKTOK_TABLE, ["lark_record_id"]),
+    "instagram_performance": (INSTAGRAM_TABLE, ["lark_record_id"]),
+}
+
+
+def check_report_tables(store: TableStore, keys: dict[str, tuple[str, list[str]]] = TABLE_KEYS) -> DataFrame:
+    """Missing and repeated keys in every table that a refresh publishes; rules that hold have rows, too."""
+    checks = [check_keys(store.read(table), name, columns) for name, (table, columns) in keys.items()]
+    found = checks[0]
+    for check in checks[1:]:
+        found = found.unionByName(check)
+    return found
+
+
+def order_load_changes(before: DataFrame, after: DataFrame, tolerance: float = 0.005) -> DataFrame:
+    """Days and channels whose orders or revenue differ between two versions of an order table.
+
+    Names compare without the spaces around them; a missing date or name is a
+    value like any other.
+    """
+
+    def side(orders: DataFrame, old: int) -> DataFrame:
+        amount = F.coalesce(F.col("revenue").cast("double"), F.lit(0.0))
+        return orders.groupBy("log_date", F.trim("channel_name").alias("channel_name")).agg(
+            (F.count(F.lit(1)) * old).alias("old_orders"), (F.count(F.lit(1)) * (1 - old)).alias("new_orders"),
+            (F.sum(amount) * old).alias("old_revenue"), (F.sum(amount) * (1 - old)).alias("new_revenue"),
+        )
+
+    sums = ["old_orders", "new_orders", "old_revenue", "new_revenue"]
+    both = side(before, 1).unionByName(side(after, 0)).groupBy("log_date", "channel_name").agg(*[F.sum(c).alias(c) for c in sums])
+    change = F.col("new_revenue") - F.col("old_revenue")
+    return both.withColumn("revenue_change", change).filter(
+        (F.col("old_orders") != F.col("new_orders")) | (F.abs("revenue_change") > tolerance)
+    )

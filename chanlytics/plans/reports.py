@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from chanlytics import config
 from chanlytics.functions.channels import dimension_stats_name, dimension_target, sales_channel_key
+from chanlytics.functions.dates import month_label
 from chanlytics.functions.text import strip_unicode
 from chanlytics.operators.ranking import top_k
 from chanlytics.plans.snapshots import (
@@ -112,6 +113,11 @@ def daily_sales(sales: DataFrame) -> DataFrame:
     )
 
 
+def daily_engagement(deltas: DataFrame) -> DataFrame:
+    """Engagement gains and new videos per date, channel and editor."""
+    return deltas.groupBy("log_date", "channel_key", "editor_name").agg(*_engagement_aggs())
+
+
 def daily_performance(deltas: DataFrame, sales: DataFrame, weight: int = config.VIRAL_ENGAGEMENT_WEIGHT) -> DataFrame:
     """Engagement gains, viral score and new videos per date, channel and editor,
     beside the channel's revenue that day.
@@ -119,8 +125,7 @@ def daily_performance(deltas: DataFrame, sales: DataFrame, weight: int = config.
     Revenue is per channel-day and repeats for every editor of that day, so it
     is not additive over editors; ``daily_channel_sales`` is.
     """
-    engaged = deltas.groupBy("log_date", "channel_key", "editor_name").agg(*_engagement_aggs())
-    joined = engaged.join(daily_sales(sales), ["log_date", "channel_key"], "left")
+    joined = daily_engagement(deltas).join(daily_sales(sales), ["log_date", "channel_key"], "left")
     return joined.select(
         "log_date", "channel_key", "editor_name", "total_views", "total_engagement", "total_likes",
         "total_comments", "total_shares", "total_saves",
@@ -297,9 +302,7 @@ def monthly_revenue_by_platform(orders: DataFrame) -> DataFrame:
 def month_label_mismatches(orders: DataFrame) -> DataFrame:
     """Orders whose month label disagrees with the month of their sale date."""
     dated = orders.filter(F.col("log_date").isNotNull())
-    expected = F.concat(
-        F.lit("T"), F.month("log_date").cast("string"), F.lit("/"), F.lpad(F.year("log_date").cast("string"), 4, "0")
-    )
+    expected = month_label(F.col("log_date"))
     label = strip_unicode(F.col("month_label"))
     flagged = dated.select("month_label", expected.alias("expected_label"), "platform", "revenue", label.alias("_label"))
     return flagged.filter(F.col("_label").isNull() | (F.col("_label") != F.col("expected_label"))).groupBy(
@@ -320,13 +323,17 @@ def top_channels_monthly(sales: DataFrame, k: int = 5) -> DataFrame:
     """Top channel keys by revenue per platform and month, with their revenue share."""
     per_channel = sales.filter(F.col("log_date").isNotNull() & F.col("channel_key").isNotNull()).groupBy(
         "platform", month_start(F.col("log_date")).alias("month_start"), "channel_key"
-    ).agg(F.sum("revenue").alias("revenue"), F.sum("orders").cast("bigint").alias("orders"))
+    ).agg(
+        # doubles summed in another order differ in their last digits; decimals rank equal revenue by name
+        F.sum(F.col("revenue").cast("decimal(28,8)")).alias("_exact"),
+        F.sum("revenue").alias("revenue"),
+        F.sum("orders").cast("bigint").alias("orders"),
+    )
     totals = per_channel.groupBy("platform", "month_start").agg(F.sum("revenue").alias("_total"))
     with_share = per_channel.join(totals, ["platform", "month_start"]).withColumn(
         "share", F.when(F.col("_total") != 0, F.col("revenue") / F.col("_total") * 100.0)
     )
-    # sums of doubles differ in their last digits with the row order; equal revenue must rank by name
-    ranked = top_k(with_share, ["platform", "month_start"], [F.round("revenue", 3).desc(), F.col("channel_key").asc()], k)
+    ranked = top_k(with_share, ["platform", "month_start"], [F.col("_exact").desc(), F.col("channel_key").asc()], k)
     return ranked.select("platform", "month_start", F.col("rank").cast("int"), "channel_key", "revenue", "orders", "share")
 
 
@@ -427,3 +434,45 @@ def channel_daily_funnel(deltas: DataFrame, sales: DataFrame) -> DataFrame:
         F.coalesce(F.col("revenue"), F.lit(0.0)).alias("revenue"),
         F.coalesce(F.col("orders"), F.lit(0).cast("bigint")).alias("orders"),
     )
+
+
+def editor_revenue(daily: DataFrame) -> DataFrame:
+    """Monthly revenue and views per editor, with each channel-day's revenue divided among its editors.
+
+    Shares follow the views that the editors' videos gained that day; losses
+    and unknown gains count as none, and without any gains all share alike.
+    So the revenue adds up, unlike that of the daily report.
+    """
+    day = Window.partitionBy("log_date", "channel_key")
+    gained = F.greatest(F.coalesce("total_views", F.lit(0)), F.lit(0)).cast("double")
+    weighed = daily.filter(F.col("log_date").isNotNull()).select(
+        "*", gained.alias("_gain"), F.sum(gained).over(day).alias("_gains"), F.count(F.lit(1)).over(day).alias("_editors")
+    )
+    share = F.when(F.col("_gains") > 0, F.col("_gain") / F.col("_gains")).otherwise(1 / F.col("_editors"))
+    return weighed.groupBy(month_start(F.col("log_date")).alias("month_start"), "editor_name").agg(
+        F.sum(F.col("revenue") * share).alias("revenue"), F.sum("total_views").alias("views")
+    )
+
+
+def target_pacing(tiktok_orders: DataFrame, targets: DataFrame, rules=config.DIMENSION_RULES) -> DataFrame:
+    """How far each monthly revenue target is reached on every day with sales, beside the part of the month gone by.
+
+    Sales belong to the month of their date and to the target name of their
+    channel.  Each target of a month and channel gives rows of its own.
+    """
+    named = tiktok_orders.filter(F.col("log_date").isNotNull()).select(
+        month_label(F.col("log_date")).alias("month_label"), dimension_target(F.col("channel_name"), rules).alias("channel_name"),
+        "log_date", "revenue",
+    )
+    daily = named.groupBy("month_label", "channel_name", "log_date").agg(F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("month_label", "channel_name").orderBy("log_date").rowsBetween(Window.unboundedPreceding, 0)
+    wanted = targets.select(
+        "month_label", "channel_name", strict_cast(F.col("target_revenue"), "decimal(28,4)", "target_revenue").alias("target_revenue")
+    )
+    paced = daily.withColumn("month_revenue", F.sum("revenue").over(so_far)).join(wanted, ["month_label", "channel_name"])
+    target = F.col("target_revenue")
+    return paced.select(
+        "month_label", "channel_name", "log_date", "revenue", "month_revenue", "target_revenue",
+        F.when(target > 0, F.col("month_revenue") / target.cast("double") * 100.0).otherwise(F.lit(0.0)).alias("achieved_pct"),
+        (F.dayofmonth("log_date") / F.dayofmonth(F.last_day("log_date")) * 100.0).alias("elapsed_pct"),
+    )

@@ -265,3 +265,32 @@ def approx_view_gain_percentiles(deltas: DataFrame, accuracy: int = 10000) -> Da
         F.percentile_approx("daily_views", 0.5, accuracy).cast("double").alias("p50_views"),
         F.percentile_approx("daily_views", 0.9, accuracy).cast("double").alias("p90_views"),
     )
+
+
+def views_at_ages(stats_with_scrape: DataFrame, ages: tuple[int, ...]) -> DataFrame:
+    """Views of each video at given ages in days, as (video_id, channel_key, published_date, age_days, views).
+
+    A video counts at an age if it was still seen then or later; its views are the
+    latest known up to that day.  One grouped aggregate answers all ages: no join
+    of days to days.
+    """
+    published = video_lifetime_totals(stats_with_scrape).select("video_id", "channel_key", "published_date").dropna()
+    seen = latest_per_video_day(stats_with_scrape).select("video_id", "log_date", "total_views").join(published, "video_id")
+
+    def at(age: int) -> Column:
+        due = F.date_add("published_date", age)
+        known = F.when(F.col("total_views").isNotNull() & (F.col("log_date") <= due), F.col("log_date"))
+        views = F.max_by("total_views", known)
+        return F.when(F.max(F.col("log_date") >= due) & F.max(known).isNotNull(), views).alias(f"_{age}")
+
+    by_video = seen.groupBy("video_id", "channel_key", "published_date").agg(*[at(age) for age in ages])
+    each = F.array(*[F.struct(F.lit(age).alias("age_days"), F.col(f"_{age}").alias("views")) for age in ages])
+    return by_video.select("video_id", "channel_key", "published_date", F.inline(each)).filter(F.col("views").isNotNull())
+
+
+def views_by_video_age(stats_with_scrape: DataFrame, ages: tuple[int, ...] = (1, 7, 28)) -> DataFrame:
+    """Average and median views that a channel's videos of a month had at given ages."""
+    reached = views_at_ages(stats_with_scrape, ages)
+    return reached.groupBy("channel_key", F.trunc("published_date", "month").alias("published_month"), "age_days").agg(
+        F.count(F.lit(1)).alias("videos"), F.avg("views").alias("average_views"), F.median("views").alias("median_views")
+    )
