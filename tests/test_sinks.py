@@ -1,6 +1,8 @@
 """Table evolution, in-place reloads and snapshot merges."""
 
 import os
+
+import pytest
 from datetime import date, datetime
 
 from chanlytics.plans import pipeline as P
@@ -71,3 +73,33 @@ def test_refresh_then_backfill_keeps_other_days(spark, data_root, tmp_path):
     P.backfill_daily_report(wh, S.stage_video_stats(snaps), sales, date(2026, 3, 1), date(2026, 3, 31))
     after = sorted(map(tuple, wh.read(P.DAILY_REPORT).select(*R.DAILY_COLUMNS).collect()), key=repr)
     assert after == before
+
+
+def test_refresh_that_fails_anywhere_changes_no_table(spark, data_root, tmp_path, monkeypatch):
+    from chanlytics.sinks.store import Release
+    from chanlytics.sources.tables import read_feed_payloads, read_target_payloads
+
+    data = os.path.join(data_root, "sf0.001")
+    store = TableStore(spark, str(tmp_path / "store"))
+    inputs = read_feed_payloads(spark, data), read_target_payloads(spark, data), read_video_snapshots(spark, data)
+    P.refresh_reports(*inputs, store)
+    before = store.latest()
+    orders = store.read(P.TIKTOK_TABLE).count()
+    write, write_parts, left = Release.write, Release.write_parts, [0]
+
+    def failing(original):
+        def run(self, *args, **kwargs):
+            left[0] -= 1
+            if left[0] < 0:
+                raise RuntimeError("disk full")
+            return original(self, *args, **kwargs)
+
+        return run
+
+    monkeypatch.setattr(Release, "write", failing(write))
+    monkeypatch.setattr(Release, "write_parts", failing(write_parts))
+    for writes in (1, 4, 8):
+        left[0] = writes
+        with pytest.raises(RuntimeError, match="disk full"):
+            P.refresh_reports(*inputs, store)
+        assert store.latest() == before and store.read(P.TIKTOK_TABLE).count() == orders

@@ -92,3 +92,43 @@ def test_order_stream_waits_for_usable_input(spark, data_root, tmp_path):
     ingest_orders_stream(payload_stream(spark, str(landing)), wh, str(tmp_path / "ckpt")).awaitTermination()
     batch_wh = TableStore(spark, str(tmp_path / "wh2"))
     assert rows(P.published_orders(wh)) == rows(P.ingest_orders(read_feed_payloads(spark, data), batch_wh))
+
+
+def test_order_stream_moves_records_between_platforms(spark, tmp_path):
+    """Made-up responses land one by one; each run goes on where the last one stopped."""
+    import json
+    from datetime import datetime
+
+    from chanlytics.sources.tables import PAYLOAD_SCHEMA
+
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    store = TableStore(spark, str(tmp_path / "store"))
+
+    def land(number, feed, status, *items):
+        body = json.dumps({"sources": {"sg": list(items)}}, ensure_ascii=False)
+        row = (number, feed, 0, status, body, datetime(2026, 7, 1))
+        spark.createDataFrame([row], PAYLOAD_SCHEMA).coalesce(1).write.parquet(str(landing / f"feed_payloads-{number}.parquet"))
+
+    def sale(record_id, channel, **cells):
+        return {"record_id": record_id, "fields": {"channel": channel, "revenue": 5, **cells}}
+
+    landed = str(landing / "feed_payloads-*.parquet")
+    steps = [
+        (9, "cloudphone", 500, sale("r0", "TT Lan")),  # a failed response alone publishes nothing
+        (8, "cloudphone", 200, sale("r1", "TT Lan"), sale(None, "IG Mai"), sale(None, "IG Mai")),
+        (7, "old", 200, sale("r1", "IG Lan")),  # TikTok loses its only record
+        (6, "package", 200, sale("r1", "TT Lan"), sale("r2", "Lan"), sale(None, "IG Mai")),
+        (5, "old", 200, sale("r2", "TT Hoa", month="T1/2026"), {"record_id": "r3", "fields": {"Tháng": "T2/2026", "month": "x", "channel": "TT Bo"}}),
+        (4, "old", 200, {"record_id": "r4", "fields": {"month": "T3/2026", "Tháng": "y", "channel": "TT Bo"}}),
+    ]
+    for step, row in enumerate(steps):
+        land(*row)
+        source = spark.readStream.schema(PAYLOAD_SCHEMA).option("maxFilesPerTrigger", 1).parquet(str(landing / "feed_payloads-*.parquet"))
+        ingest_orders_stream(source, store, str(tmp_path / "ckpt")).awaitTermination()
+        if step == 0:
+            assert not store.exists(P.TIKTOK_TABLE)
+            continue
+        load = P.sales_load(spark.read.schema(PAYLOAD_SCHEMA).parquet(landed))
+        assert rows(P.published_orders(store)) == rows(load.known)
+        assert rows(store.read(P.TIKTOK_TABLE).select(load.known.columns)) == rows(load.tiktok)
