@@ -135,14 +135,17 @@ def fit_toxicity(
 
     ``labels`` holds the ids to learn from with 1 for toxic and 0 for clean; rows
     without an id or label are left out.  If only one class is labelled, the
-    model gives every text the share of toxic labels (0 without any).
+    model gives every text the share of toxic labels (0 without any).  Four tenths
+    of the rows teach the lexicon, four the trees and two the calibration; if trees
+    and calibration have fewer than 500 rows together, both use them all.
     """
     scratch = Scratch(documents.sparkSession, "toxicity")
     known = labels.select(F.col(id_column).alias("doc"), F.col(label_column).cast("int").alias("toxic")).dropna()
-    known = known.dropDuplicates(["doc"]).orderBy(F.xxhash64("doc"), "doc").limit(most_rows)
+    known = scratch.store(known.dropDuplicates(["doc"]).orderBy(F.xxhash64("doc"), "doc").limit(most_rows))
     texts = documents.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     part = F.pmod(F.xxhash64(F.lit("part"), "doc"), F.lit(10)).cast("int").alias("part")
-    sample = scratch.store(texts.join(known, "doc").select("toxic", part, "text"))
+    # at most most_rows ids and labels go to the texts, which stay where they are
+    sample = scratch.store(texts.join(F.broadcast(known), "doc").select("toxic", part, "text"))
 
     sizes = {(r.learn, r.toxic): r["count"] for r in sample.groupBy((F.col("part") < 4).alias("learn"), "toxic").count().collect()}
     toxic, clean = (sum(n for (_, label), n in sizes.items() if label == wanted) for wanted in (1, 0))
@@ -156,7 +159,7 @@ def fit_toxicity(
     # too few rows to spare some for calibration alone: use all for both
     few = sum(n for (learn, _), n in sizes.items() if not learn) < 500
     grown = ready if few else ready.where("part < 8")
-    model.trees = GBTClassifier(maxIter=10, maxDepth=3, stepSize=0.4, minInstancesPerNode=5, seed=1).fit(grown.coalesce(2))
+    model.trees = GBTClassifier(maxIter=20, maxDepth=4, stepSize=0.2, minInstancesPerNode=5, seed=1).fit(grown.coalesce(2))
     judged = _raw_scores(ready if few else ready.where("part >= 8"), model).select("label", F.col("raw").alias("features"))
     model.calibration = IsotonicRegression().fit(judged.coalesce(2))
     return model
