@@ -28,7 +28,7 @@ from chanlytics.operators.ranking import top_k
 
 PORTION_BYTES = 4 << 20
 #: Counts that a bucket gets, about.
-BUCKET_COUNTS = 1 << 21
+BUCKET_COUNTS = 1 << 20
 #: Phrases end at these signs and at line ends; words end at blanks and tabs as well.
 PIECE_END = np.zeros(256, bool)
 PIECE_END[list(b".,;:!?\n\v\f\r")] = True
@@ -227,10 +227,10 @@ def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int
     spoken = everything.select(F.explode(F.arrays_zip("spoken", "amounts")).alias("s")).groupBy(F.col("s.spoken").alias("lang"))
     spoken = scratch.store(spoken.agg(F.sum("s.amounts").alias("n")))
 
-    words = scratch.store(keep_frequent(everything, False, buckets, least))
+    words = scratch.store(keep_frequent(everything, False, buckets, least), once=True)
     scratch.drop(1)
-    pairs = scratch.store(keep_frequent(words, True, buckets, least))
-    triples = scratch.store(keep_frequent(pairs, True, buckets, least))
+    pairs = scratch.store(keep_frequent(words, True, buckets, least), once=True)
+    triples = scratch.store(keep_frequent(pairs, True, buckets, least), once=True)
 
     candidates = _with_scores(*(_said(phrases) for phrases in (words, pairs, triples)), share)
     order = [F.col("score").desc(), F.col("a").desc(), F.col("phrase").asc()]

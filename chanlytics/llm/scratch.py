@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from chanlytics.session import fresh_dir
 
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 class Scratch:
     """Tables of one run, written once and read back, so that later steps do not compute them again.
 
@@ -18,10 +21,24 @@ class Scratch:
         self.folder = fresh_dir(spark, label)
         self.count = 0
 
-    def store(self, df: DataFrame) -> DataFrame:
+    def store(self, df: DataFrame, once: bool = False) -> DataFrame:
+        """Write a table and read it back.
+
+        ``once`` says that nothing else will run the plan of ``df``: then Spark
+        removes its shuffle files as soon as the table is written.
+        """
         self.count += 1
         path = f"{self.folder}/{self.count}"
-        df.write.parquet(path)
+        before = self.spark.conf.get(FREE_SHUFFLES, None)
+        if once:
+            self.spark.conf.set(FREE_SHUFFLES, "true")
+        try:
+            df.write.parquet(path)
+        finally:
+            if once and before is None:
+                self.spark.conf.unset(FREE_SHUFFLES)
+            elif once:
+                self.spark.conf.set(FREE_SHUFFLES, before)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def drop(self, number: int) -> None:
