@@ -37,7 +37,10 @@ def feed_rank(feed: Column, feed_order=config.FEED_ORDER) -> Column:
 # first: a string that looks like a list or object gets a sign at its start, and numbers
 # become strings with another sign, so they keep their digits.
 _NUMBER, _STRING = "\\u0003", "\\u0004"  # as escapes within JSON text
-_REWRITTEN = r"[:\[,]\s*-?[0-9]+(?:\.[0-9]*0|(?:\.[0-9]+)?[eE][-+]?[0-9]+)\s*[,}\]]"
+# Numbers that the reader writes differently: large, tiny or very long decimals, final zeros and exponents.
+_REWRITTEN = (
+    r"[:\[,]\s*-?(?:[0-9]{8,}\.[0-9]+|0\.000[0-9]*|[0-9]+\.(?:[0-9]*0|[0-9]{10,})|[0-9]+(?:\.[0-9]+)?[eE][-+]?[0-9]+)\s*[,}\]]"
+)
 _LOOKS_NESTED = r'(?<!\\)"(?=\s*[\[{])(?![^"\\]*+(?:\\.[^"\\]*+)*+"\s*:)'
 _STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)'
 
@@ -119,37 +122,14 @@ def flatten_envelope(usable: DataFrame) -> DataFrame:
     )
 
 
-# How the JSON reader renders a large or tiny double when it hands nested
-# values back as text, e.g. 10717000.5 comes back as 1.07170005E7.
-_SCIENTIFIC = r"^-?[0-9]\.[0-9]+E-?[0-9]+$"
-
-
-def _plain_decimal(v: Column) -> Column:
-    """Plain decimal text of a numeric variant, without trailing zeros."""
-    text = F.try_variant_get(v, "$", "decimal(38,18)").cast("string")
-    return F.regexp_replace(F.regexp_replace(text, r"(\.[0-9]*?)0+$", "$1"), r"\.$", "")
-
-
 def _cells(fields_text: Column) -> Column:
-    """Field map of a JSON object's text, with numbers written in plain decimal.
+    """Field map of a JSON object's marked text.
 
-    Strings map to their text, JSON null to NULL, other values to their JSON
-    text.  Doubles that the reader rendered in scientific notation are turned
-    back into plain decimals; only rows holding such text pay for the typed
-    (variant) second read, which tells real numbers from look-alike strings.
+    Strings map to their text, JSON null to NULL, other values to their JSON text
+    with numbers as written.
     """
-    as_text = F.from_json(fields_text, _MAP)
-    as_typed = F.from_json(fields_text, "map<string,variant>")
-    fixed = F.map_zip_with(
-        as_text,
-        as_typed,
-        lambda k, s, v: F.when(
-            s.rlike(_SCIENTIFIC) & (F.schema_of_variant(v) == "DOUBLE"), F.coalesce(_plain_decimal(v), s)
-        ).otherwise(s),
-    )
-    needs_fix = F.exists(F.map_values(as_text), lambda s: s.rlike(_SCIENTIFIC))
-    read = F.when(F.coalesce(needs_fix, F.lit(False)), fixed).otherwise(as_text)
-    return F.when(fields_text.rlike(r"\\u000[34]"), F.transform_values(as_text, lambda k, s: _unmarked(s))).otherwise(read)
+    cells = F.from_json(fields_text, _MAP)
+    return F.when(fields_text.rlike(r"\\u000[34]"), F.transform_values(cells, lambda k, s: _unmarked(s))).otherwise(cells)
 
 
 def unwrap_records(items: DataFrame) -> DataFrame:

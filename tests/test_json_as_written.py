@@ -18,7 +18,8 @@ def read(spark, body):
 # Made-up values: each is the JSON text of a cell, and the text it must give.
 CELLS = [
     ("2.50", "2.50"), ("1e3", "1e3"), ("-0.10", "-0.10"), ("1E-7", "1E-7"), ("1751302800000", "1751302800000"),
-    ("10717000.5", "10717000.5"), ('"2.50"', "2.50"), ('"a, 1e3, [2.50]"', "a, 1e3, [2.50]"), ("[1, 2.50]", "[1,2.50]"),
+    ("10717000.5", "10717000.5"),
+    ("0.00025", "0.00025"), ("0.12345678901234567891", "0.12345678901234567891"), ("12.25", "12.25"), ('"2.50"', "2.50"), ('"a, 1e3, [2.50]"', "a, 1e3, [2.50]"), ("[1, 2.50]", "[1,2.50]"),
     ('{"a": 1e3, "b": "[x]"}', '{"a":1e3,"b":"[x]"}'), ('"{\\"a\\": 1}"', '{"a": 1}'), ('"[1]"', "[1]"), ("true", "true"),
     ("null", None), ('"say \\"{no}\\", 5.0, ok"', 'say "{no}", 5.0, ok'), ('"C:\\\\\\\\"', "C:\\\\"), ('""', ""),
 ]
