@@ -21,10 +21,7 @@ from chanlytics.functions.dates import month_label
 from chanlytics.functions.text import strip_unicode
 from chanlytics.operators.ranking import top_k
 from chanlytics.plans.snapshots import (
-    COUNTERS,
-    TOTALS,
     engagement,
-    lag_within_days,
     strict_cast,
     video_daily_deltas,
     WITHIN_DAY_ORDER,
