@@ -85,6 +85,9 @@ MONTHLY_VIDEO_GOAL = 16
 # Weight of engagement in the viral score: views + weight * engagement.
 VIRAL_ENGAGEMENT_WEIGHT = 5
 
+# Last day whose snapshots teach the forecast of video views; later videos are forecast.
+FORECAST_LEARN_UNTIL = date(2026, 3, 31)
+
 # Time zone in which sale instants become business dates.
 BUSINESS_TIME_ZONE = "Asia/Ho_Chi_Minh"
 

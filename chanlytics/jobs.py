@@ -11,6 +11,7 @@ go to a fresh place under the cluster's shared folder.
 from __future__ import annotations
 
 import uuid
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,7 @@ from chanlytics.plans import snapshots as S
 from chanlytics.plans import targets as T
 from chanlytics.session import fresh_dir, prepare_session
 from chanlytics.plans.snapshot_table import merge_snapshots, snapshot_table
+from chanlytics.plans.suggestions import suggest_channel_names as suggest_names
 from chanlytics.sinks.store import TableStore
 from chanlytics.sinks.tables import Warehouse, replace_rows, replace_table
 from chanlytics.streaming.orders import ingest_orders_stream, payload_stream
@@ -195,6 +197,12 @@ def unknown_channel_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.unknown_channel_quarantine(wh.read("unknown_orders"))
 
 
+def suggest_channel_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A platform and channel for every sales label whose platform could not be told."""
+    load = _load(spark, data_dir)
+    return suggest_names(D.unknown_channel_quarantine(load.orders), load.known)
+
+
 # ------------------------------------------------------------ order loads
 
 
@@ -328,6 +336,16 @@ def views_by_video_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.views_by_video_age(_stats(spark, data_dir, keep_scraped_at=True))
 
 
+def forecast_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views that new videos will have after 28 days, told from their first week."""
+    return S.forecast_video_views(_stats(spark, data_dir, keep_scraped_at=True), config.FORECAST_LEARN_UNTIL)
+
+
+def complete_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day of every video, with missing days and counters filled in."""
+    return S.complete_snapshots(_stats(spark, data_dir, keep_scraped_at=True))
+
+
 def upsert_daily_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all landed snapshots into a one-row-per-video-and-day table."""
     wh = new_warehouse(spark, "snapshots")
@@ -405,6 +423,11 @@ def daily_channel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.daily_channel_sales(_sales(spark, data_dir))
 
 
+def revenue_alerts(spark: SparkSession, data_dir: str, settings: config.LoadSettings = SETTINGS) -> DataFrame:
+    """Episodes of collapsed or jumping weekly revenue, up to the last full day before the run."""
+    return R.revenue_alerts(daily_channel_sales(spark, data_dir), settings.run_ts.date() - timedelta(days=1))
+
+
 def unmatched_sales_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.unmatched_sales_days(_sales(spark, data_dir), _deltas(spark, data_dir))
 

@@ -353,6 +353,42 @@ def month_over_month_revenue(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_alerts(daily_sales: DataFrame, last_day: date) -> DataFrame:
+    """Episodes in which a channel's weekly revenue fell below half, or rose above twice, its usual level.
+
+    A day's week is its own seven days; the usual level is a quarter of the 28 days
+    before them.  Days without sales count as zero, also after a channel's last sale.
+    A day is judged from the 35th day of its channel on, if at least 14 of those 28 days
+    had revenue.  Neighbouring days with the same alert form one episode, which
+    shows the figures of its last day.  ``daily_sales`` has one row per channel and
+    day, so windows run over a channel's calendar, not over its orders.
+    """
+    known = daily_sales.filter(F.col("log_date") <= F.lit(last_day)).select(
+        "channel_key", "log_date", F.col("revenue").cast("decimal(28,8)").alias("_revenue")
+    )
+    by_day = Window.partitionBy("channel_key").orderBy("log_date")
+    next_day = F.coalesce(F.lead("log_date").over(by_day), F.date_add(F.lit(last_day), 1))
+    spans = known.select("*", next_day.alias("_next"), F.min("log_date").over(Window.partitionBy("channel_key")).alias("_first"))
+    days = spans.select("channel_key", "_first", "_revenue", "log_date", F.explode(F.sequence("log_date", F.date_sub("_next", 1))).alias("day"))
+    revenue = F.when(F.col("day") == F.col("log_date"), F.coalesce("_revenue", F.lit(0))).otherwise(F.lit(0)).cast("decimal(28,8)")
+    calendar = Window.partitionBy("channel_key").orderBy("day")
+    month_before = calendar.rowsBetween(-34, -7)
+    judged = days.select("channel_key", "_first", "day", revenue.alias("_revenue")).select(
+        "channel_key", "day", (F.date_diff("day", "_first") >= 34).alias("_old"),
+        F.sum("_revenue").over(calendar.rowsBetween(-6, 0)).alias("_week"),
+        F.sum("_revenue").over(month_before).alias("_month"),
+        F.count(F.when(F.col("_revenue") > 0, 1)).over(month_before).alias("_active"),
+    ).filter(F.col("_old") & (F.col("_active") >= 14))
+    direction = F.when(F.col("_week") * 8 < F.col("_month"), "drop").when(F.col("_week") * 2 > F.col("_month"), "surge")
+    alerts = judged.withColumn("direction", direction).filter(F.col("direction").isNotNull())
+    place = F.row_number().over(Window.partitionBy("channel_key", "direction").orderBy("day"))
+    return alerts.withColumn("_episode", F.date_sub("day", place)).groupBy("channel_key", "direction", "_episode").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"),
+        F.max_by("_week", "day").cast("double").alias("week_revenue"),
+        (F.max_by("_month", "day").cast("double") / 4).alias("usual_revenue"),
+    ).drop("_episode")
+
+
 # ----------------------------------------------------- engagement reports
 
 

@@ -10,6 +10,8 @@ lands in a single task.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -267,8 +269,8 @@ def approx_view_gain_percentiles(deltas: DataFrame, accuracy: int = 10000) -> Da
     )
 
 
-def views_at_ages(stats_with_scrape: DataFrame, ages: tuple[int, ...]) -> DataFrame:
-    """Views of each video at given ages in days, as (video_id, channel_key, published_date, age_days, views).
+def _views_by_age(stats_with_scrape: DataFrame, ages: tuple[int, ...]) -> DataFrame:
+    """One row per video with a column ``_<age>`` for each age in days; NULL where the video does not count.
 
     A video counts at an age if it was still seen then or later; its views are the
     latest known up to that day.  One grouped aggregate answers all ages: no join
@@ -283,7 +285,12 @@ def views_at_ages(stats_with_scrape: DataFrame, ages: tuple[int, ...]) -> DataFr
         views = F.max_by("total_views", known)
         return F.when(F.max(F.col("log_date") >= due) & F.max(known).isNotNull(), views).alias(f"_{age}")
 
-    by_video = seen.groupBy("video_id", "channel_key", "published_date").agg(*[at(age) for age in ages])
+    return seen.groupBy("video_id", "channel_key", "published_date").agg(*[at(age) for age in ages])
+
+
+def views_at_ages(stats_with_scrape: DataFrame, ages: tuple[int, ...]) -> DataFrame:
+    """Views of each video at given ages in days, as (video_id, channel_key, published_date, age_days, views)."""
+    by_video = _views_by_age(stats_with_scrape, ages)
     each = F.array(*[F.struct(F.lit(age).alias("age_days"), F.col(f"_{age}").alias("views")) for age in ages])
     return by_video.select("video_id", "channel_key", "published_date", F.inline(each)).filter(F.col("views").isNotNull())
 
@@ -294,3 +301,69 @@ def views_by_video_age(stats_with_scrape: DataFrame, ages: tuple[int, ...] = (1,
     return reached.groupBy("channel_key", F.trunc("published_date", "month").alias("published_month"), "age_days").agg(
         F.count(F.lit(1)).alias("videos"), F.avg("views").alias("average_views"), F.median("views").alias("median_views")
     )
+
+
+def forecast_video_views(stats_with_scrape: DataFrame, learn_until: date, least_videos: int = 5) -> DataFrame:
+    """Views that videos published after ``learn_until`` will have after 28 days, told from their first week.
+
+    Videos whose views had nearly settled by the middle of the week grow little
+    afterwards.  So videos are classed by the share of their day-7 views that they
+    had on days 3 and 4, and a class's median growth from day 7 to day 28 is the
+    forecast.  It is learnt from snapshots up to ``learn_until``; classes with fewer
+    than ``least_videos`` use the growth of all.  Medians come from mergeable
+    sketches, and the learnt table has one row per class, whatever the input's size.
+    """
+    early = F.coalesce("_3", "_7") + F.coalesce("_4", "_7")
+    # twentieths; counters that fell back count as settled
+    pace = F.when(F.col("_7") > 0, F.least(F.floor(early * 10 / F.col("_7")), F.lit(20))).cast("int")
+    taught = _views_by_age(stats_with_scrape.filter(F.col("log_date") <= F.lit(learn_until)), (3, 4, 7, 28))
+    taught = taught.filter((F.col("_7") > 0) & F.col("_28").isNotNull())
+    growth = taught.select(F.explode(F.array(pace, F.lit(-1))).alias("pace"), (F.col("_28") / F.col("_7")).alias("growth"))
+    growth = growth.groupBy("pace").agg(F.percentile_approx("growth", 0.5, 10000).alias("growth"), F.count(F.lit(1)).alias("videos"))
+    own = growth.filter((F.col("pace") >= 0) & (F.col("videos") >= least_videos)).select("pace", F.col("growth").alias("_own"))
+    overall = growth.filter(F.col("pace") == -1).select(F.col("pace").alias("_all"), F.col("growth").alias("_overall"))
+
+    videos = _views_by_age(stats_with_scrape, (3, 4, 7)).filter(F.col("_7").isNotNull() & (F.col("published_date") > F.lit(learn_until)))
+    known = videos.withColumn("pace", pace).withColumn("_all", F.lit(-1)).join(own, "pace", "left").join(overall, "_all", "left")
+    factor = F.greatest(F.coalesce("_own", "_overall", F.lit(1.0)), F.lit(1.0))
+    return known.select("video_id", "channel_key", "published_date", F.col("_7").alias("day7_views"), (F.col("_7") * factor).alias("forecast_views"))
+
+
+def complete_snapshots(stats_with_scrape: DataFrame) -> DataFrame:
+    """One row per video and day from its first snapshot to its last, with missing counters filled in.
+
+    A missing counter lies on the straight line between the nearest days that have
+    it, rounded down; before the first and after the last such day it stays NULL.
+    Every snapshot row brings forth the missing days that follow it, so days are
+    never joined to days.  Windows run over one row per day of a video.
+    """
+    by_day = Window.partitionBy("video_id").orderBy("log_date")
+    so_far = by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    later = by_day.rowsBetween(1, Window.unboundedFollowing)
+
+    def known(total: str) -> Column:
+        return F.when(F.col(total).isNotNull(), F.struct(F.col("log_date").alias("day"), F.col(total).alias("value")))
+
+    around = [
+        column for total in TOTALS
+        for column in (F.last(known(total), True).over(so_far).alias(f"_before_{total}"), F.first(known(total), True).over(later).alias(f"_after_{total}"))
+    ]
+    next_day = F.coalesce(F.lead("log_date").over(by_day), F.date_add("log_date", 1))
+    rows = latest_per_video_day(stats_with_scrape).select(
+        "video_id", F.col("log_date").alias("_seen"), "channel_key", "editor_name", "published_date", next_day.alias("_next"), *around
+    )
+    days = rows.withColumn("log_date", F.explode(F.sequence("_seen", F.date_sub("_next", 1))))
+
+    def filled(total: str) -> Column:
+        before, after = F.col(f"_before_{total}"), F.col(f"_after_{total}")
+        passed, span = F.date_diff("log_date", before["day"]).cast("bigint"), F.date_diff(after["day"], before["day"]).cast("bigint")
+        rise = after["value"] - before["value"]
+        # whole steps and their remainder apart: exact for any counter
+        rest = F.pmod(rise, span)
+        line = before["value"] + F.call_function("div", rise - rest, span) * passed + F.call_function("div", rest * passed, span)
+        return F.when(before["day"] == F.col("log_date"), before["value"]).otherwise(line).alias(total)
+
+    return days.select(
+        "video_id", "log_date", "channel_key", "editor_name", "published_date",
+        *[filled(total) for total in TOTALS], (F.col("log_date") != F.col("_seen")).alias("missing_day"),
+    )
