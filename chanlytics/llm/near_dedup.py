@@ -9,8 +9,9 @@ agree on a slot with the probability Jaccard similarity of their shingles.
 Bands of slots bring likely copies together, and an exact similarity decides.
 Equal texts count once.  Within a band's bucket, texts link to the smallest id,
 and those that do not fit it to the texts most like them, so a few pairs for each
-text join most of a group.  Where a bucket still holds several components, all
-likely pairs across them follow, so that no link is lost.
+text join most of a group.  Where a bucket still holds several components, its
+texts meet in blocks, which compare all likely pairs across components on the spot
+and give back links only: pages of one template may be unlike in very many pairs.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,8 +34,9 @@ SLOTS = BANDS * ROWS
 PORTION_BYTES = 1 << 20
 #: Signature agreement at which a text is tied to its bucket's smallest id without looking further.
 SAFE_MARGIN = 0.06
-#: Texts of one bucket compared at once.
+#: Texts of one bucket compared at once, and their bytes.
 BLOCK = 2048
+BLOCK_BYTES = 16 << 20
 
 
 def near_copy_groups(
@@ -52,7 +55,7 @@ def near_copy_groups(
     scratch = Scratch(spark, "near-copies")
     texts = documents.select(F.col(id_column).cast("bigint").alias("doc"), F.col(text_column).alias("text"))
     signed = scratch.store(
-        texts.where("doc is not null").mapInArrow(_sign, "doc bigint, whole bigint, whole2 bigint, signature binary, bands array<bigint>")
+        texts.where("doc is not null").mapInArrow(_sign, "doc bigint, size bigint, whole bigint, whole2 bigint, signature binary, bands array<bigint>")
     )
     # equal texts have equal signatures: the smallest id stands for all of them
     distinct = signed.where("whole is not null").groupBy("whole", "whole2").agg(F.min("doc").alias("first"))
@@ -63,14 +66,14 @@ def near_copy_groups(
     keys = (
         signed.where("whole is not null")
         .join(same.select("doc").distinct(), "doc", "left_anti")
-        .select("doc", "signature", F.explode("bands").alias("key"))
+        .select("doc", "size", "signature", F.explode("bands").alias("key"))
         .withColumn("bucket", F.pmod("key", F.lit(buckets)))
     )
-    pairs = keys.groupBy("bucket").applyInArrow(_likely_pairs(similarity), "one bigint, other bigint").distinct()
+    pairs = keys.drop("size").groupBy("bucket").applyInArrow(_likely_pairs(similarity), "one bigint, other bigint").distinct()
     pairs = scratch.store(pairs)
     links = connected_components(_alike(pairs, texts, similarity), "one", "other")
-    more = scratch.store(_pairs_across(keys, links, similarity, buckets))
-    near = links.select("component", "node").union(_alike(more, texts, similarity)).toDF("one", "other")
+    more = scratch.store(_links_across(keys, links, signed, texts, similarity, buckets))
+    near = links.select("component", "node").union(more).toDF("one", "other")
     groups = connected_components(near.union(same), "one", "other")
     named = texts.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
     return named.select(F.col("doc").alias(id_column), F.coalesce("component", "doc").alias("group_id"))
@@ -86,17 +89,26 @@ def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _pairs_across(keys: DataFrame, links: DataFrame, similarity: float, buckets: int) -> DataFrame:
-    """Likely pairs of texts that share a band but no component; large bands are dealt out in pairs of blocks."""
-    known = keys.drop("bucket").join(links.withColumnRenamed("node", "doc"), "doc", "left")
+def _links_across(keys: DataFrame, links: DataFrame, signed: DataFrame, texts: DataFrame, similarity: float, buckets: int) -> DataFrame:
+    """Links between texts that share a band but no component; large bands are dealt out in pairs of blocks.
+
+    Each text is fetched once, with its few bands that hold several components, and
+    goes to every block it has to meet.
+    """
+    known = keys.select("key", "doc", "size").join(links.withColumnRenamed("node", "doc"), "doc", "left")
     known = known.withColumn("component", F.coalesce("component", "doc"))
-    mixed = known.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("texts"))
-    mixed = mixed.where("low < high").select("key", F.ceil(F.col("texts") / BLOCK).alias("blocks"))
-    dealt = known.join(mixed, "key").withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
+    mixed = known.groupBy("key").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)).alias("blocks"),
+    )
+    mixed = mixed.where("low < high").select("key", "blocks")
+    wanted = known.join(mixed, "key").groupBy("doc", "component").agg(F.collect_set(F.struct("key", "blocks")).alias("shared"))
+    fetched = texts.join(wanted, "doc").join(signed.select("doc", "signature", "bands"), "doc")
+    dealt = fetched.select("doc", "component", "signature", "bands", "text", F.inline("shared")).withColumn("own", F.pmod(F.xxhash64("doc"), "blocks"))
     dealt = dealt.withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    dealt = dealt.select("key", "doc", "component", "signature", "own", F.least("own", "with").alias("row"), F.greatest("own", "with").alias("column"))
-    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("key", "row", "column"), F.lit(buckets)))
-    return dealt.groupBy("bucket").applyInArrow(_likely_across(similarity), "one bigint, other bigint").distinct()
+    dealt = dealt.select("key", "doc", "component", "signature", "bands", "text", "own", F.least("own", "with").alias("row"), F.greatest("own", "with").alias("column"))
+    dealt = dealt.withColumn("bucket", F.pmod(F.xxhash64("key", "row", "column"), F.lit(4 * buckets)))
+    return dealt.groupBy("bucket").applyInArrow(_find_across(similarity), "one bigint, other bigint").distinct()
 
 
 def keep_one_of_each_group(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -165,6 +177,7 @@ def _sign(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays(
                 [
                     portion.column("doc"),
+                    pc.coalesce(pc.binary_length(portion.column("text")).cast(pa.int64()), pa.scalar(0, pa.int64())),
                     pa.array(whole.view(np.int64), mask=blank),
                     pa.array(second.view(np.int64), mask=blank),
                     pa.Array.from_buffers(
@@ -172,7 +185,7 @@ def _sign(stream: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     ),
                     pa.ListArray.from_arrays(pa.array((np.arange(count + 1) * BANDS).astype(np.int32)), pa.array(bands.view(np.int64).ravel())),
                 ],
-                ["doc", "whole", "whole2", "signature", "bands"],
+                ["doc", "size", "whole", "whole2", "signature", "bands"],
             )
 
 
@@ -192,33 +205,89 @@ def _likely_pairs(similarity: float):
     return find
 
 
-def _likely_across(similarity: float):
+def _find_across(similarity: float):
     def find(table: pa.Table) -> pa.Table:
         table = table.sort_by([(name, "ascending") for name in ("key", "row", "column", "own")])
-        key, row, column, own, doc, component = (table[x].to_numpy() for x in ("key", "row", "column", "own", "doc", "component"))
-        signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+        key, row, column = (table[x].to_numpy() for x in ("key", "row", "column"))
         edges = np.flatnonzero((np.diff(key) != 0) | (np.diff(row) != 0) | (np.diff(column) != 0)) + 1
         found = [np.zeros((0, 2), np.int64)]
         for start, stop in zip(np.append(0, edges), np.append(edges, len(key))):
-            # the texts of the row's block come first; a block also meets itself
-            middle = start + int(np.searchsorted(own[start:stop], row[start], "right"))
-            other = slice(start, stop) if row[start] == column[start] else slice(middle, stop)
-            for a in range(start, middle, BLOCK // 16):
-                one = slice(a, min(a + BLOCK // 16, middle))
-                x, y = np.nonzero(component[one][:, None] != component[other][None])
-                x, y = x + one.start, y + other.start
-                if row[start] == column[start]:
-                    x, y = x[x < y], y[x < y]
-                for b in range(0, len(x), BLOCK * 16):
-                    p, q = x[b : b + BLOCK * 16], y[b : b + BLOCK * 16]
-                    near = (signature[p] == signature[q]).mean(1) >= similarity - 0.2
-                    found.append(np.sort(np.stack([doc[p[near]], doc[q[near]]], 1), 1))
-        pairs = np.unique(np.concatenate(found), axis=0)
+            found.append(_links_of_block(table.slice(start, stop - start).combine_chunks(), similarity))
+        pairs = np.sort(np.concatenate(found), axis=1)
         return pa.table({"one": pairs[:, 0], "other": pairs[:, 1]})
 
     return find
 
 
+def _links_of_block(table: pa.Table, similarity: float) -> np.ndarray:
+    """Links that join the components of two blocks of one band, or of a block with itself.
+
+    A pair that shares several bands is compared in the first of them only, and not
+    at all once other links have joined its components.
+    """
+    doc, component, own = table["doc"].to_numpy(), table["component"].to_numpy().copy(), table["own"].to_numpy()
+    signature = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, SLOTS)
+    bands = table["bands"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+    here = int(np.argmax(bands[0] == table["key"][0].as_py()))
+    row, column = table["row"][0].as_py(), table["column"][0].as_py()
+    # the texts of the row's block come first; a block also meets itself
+    middle = int(np.searchsorted(own, row, "right"))
+    sets, found = None, []
+    for one in range(middle):
+        others = np.arange(one + 1 if row == column else middle, len(doc))
+        others = others[component[others] != component[one]]
+        others = others[(signature[others] == signature[one]).mean(1) >= similarity - 0.2]
+        others = others[~(bands[others, :here] == bands[one, :here]).any(1)]
+        if not len(others):
+            continue
+        sets = sets or WeightedSets(table["text"].combine_chunks())
+        most = sets.most_alike(one, others)
+        for other in others[np.argsort(-most)][: int((most >= similarity - 1e-9).sum())]:
+            if component[other] != component[one] and sets.similarity(one, other) >= similarity - 1e-9:
+                found.append((doc[one], doc[other]))
+                component[component == component[other]] = component[one]
+    return np.array(found, np.int64).reshape(-1, 2)
+
+
+class WeightedSets:
+    """The weighted shingles of a block of texts, numbered so that one text meets many at once."""
+
+    def __init__(self, texts: pa.Array):
+        row, code, self.weight = weighted(*shingles(texts)[:2])
+        _, self.code = np.unique(code, return_inverse=True)
+        self.starts = np.searchsorted(row, np.arange(len(texts) + 1))
+        self.total = np.diff(np.append(0, np.cumsum(self.weight))[self.starts])
+        self.marked = np.zeros(len(code) + 1)
+
+    def of(self, text: int) -> tuple[np.ndarray, np.ndarray]:
+        inside = slice(self.starts[text], self.starts[text + 1])
+        return self.code[inside], self.weight[inside]
+
+    def similarity(self, one: int, other: int) -> float:
+        return probability_jaccard(*self.of(one), *self.of(other))
+
+    def most_alike(self, one: int, others: np.ndarray) -> np.ndarray:
+        """An upper bound of the similarity of one text to each of the others.
+
+        A shared element adds at most the smaller of its two shares of the texts,
+        and, if its weight is the same in both, exactly that weight over the sum of
+        larger weights.  It is the similarity itself where all shared weights agree.
+        """
+        code, weight = self.of(one)
+        self.marked[code] = weight
+        sizes = np.diff(self.starts)[others]
+        ends = np.cumsum(sizes)
+        at = np.arange(ends[-1]) + np.repeat(self.starts[others] - (ends - sizes), sizes)
+        x, y = self.marked[self.code[at]], self.weight[at]
+        self.marked[code] = 0
+        owner = np.repeat(np.arange(len(others)), sizes)
+        shared = np.flatnonzero(x)
+        x, y, owner = x[shared], y[shared], owner[shared]
+        larger = self.total[one] + self.total[others] - np.bincount(owner, np.minimum(x, y), len(others))
+        part = np.where(x == y, x / larger[owner], np.minimum(x / self.total[one], y / self.total[others][owner]))
+        return np.bincount(owner, part, len(others))
+
+
 def _edges(signature: np.ndarray, similarity: float) -> np.ndarray:
     """Pairs of one bucket's texts that connect it: at most three for each text.
 

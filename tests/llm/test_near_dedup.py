@@ -97,6 +97,25 @@ def test_similarity_follows_its_definition_and_signatures_estimate_it():
     assert abs(np.mean(agree) - exact) < 0.03
 
 
+def test_bounds_hold_and_are_exact_for_equal_weights():
+    import pyarrow as pa
+
+    rng = random.Random(3)
+    words = [f"w{i}" for i in range(3000)]
+    base = rng.choices(words, k=120)
+    texts = [" ".join(base)]
+    for n in range(40):
+        copy = list(base)
+        for _ in range(rng.randint(0, 6)):
+            copy[rng.randrange(120)] = rng.choice(words)
+        texts.append(" ".join(copy + copy[:20] * (n % 4)))
+    sets, others = N.WeightedSets(pa.array(texts)), np.arange(1, 41)
+    most, exact = sets.most_alike(0, others), np.array([similarity(texts[0], texts[i]) for i in others])
+    assert (most >= exact - 1e-9).all()
+    assert np.allclose(most[::4], exact[::4])
+    assert np.allclose([sets.similarity(0, i) for i in others], exact)
+
+
 def test_empty_table_and_null_ids(spark):
     assert N.near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame([(None, "a b c", None, None), (None, "a b c", None, None), (1, "a b c", None, None)], SCHEMA)
