@@ -60,7 +60,7 @@ def near_copy_groups(
     # equal texts have equal signatures: the smallest id stands for all of them
     distinct = signed.where("whole is not null").groupBy("whole", "whole2").agg(F.min("doc").alias("first"))
     same = signed.where("whole is not null").join(distinct, ["whole", "whole2"]).select("doc", "first")
-    same = scratch.store(same.where("doc <> first"))
+    same = scratch.store(same.where("doc <> first"), once=True)
 
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = (
@@ -70,9 +70,9 @@ def near_copy_groups(
         .withColumn("bucket", F.pmod("key", F.lit(buckets)))
     )
     pairs = keys.drop("size").groupBy("bucket").applyInArrow(_likely_pairs(similarity), "one bigint, other bigint").distinct()
-    pairs = scratch.store(pairs)
-    links = connected_components(_alike(pairs, texts, similarity), "one", "other")
-    more = scratch.store(_links_across(keys, links, signed, texts, similarity, buckets))
+    pairs = scratch.store(pairs, once=True)
+    links = connected_components(scratch.store(_alike(pairs, texts, similarity), once=True), "one", "other")
+    more = scratch.store(_links_across(keys, links, signed, texts, similarity, buckets), once=True)
     near = links.select("component", "node").union(more).toDF("one", "other")
     groups = connected_components(near.union(same), "one", "other")
     named = texts.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
