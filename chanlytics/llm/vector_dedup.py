@@ -5,6 +5,7 @@ the (randomly turned) space.  A vector belongs to every filter whose direction
 it exceeds a threshold with; the product form lists those without trying all.
 Similar vectors share filters, so a filter's members are compared with each
 other, exactly.  A pair that shares several filters counts in the first alone.
+Equal vectors take part once, with their number.
 """
 
 from __future__ import annotations
@@ -73,6 +74,11 @@ def link_vectors(
     found = vectors.select(F.col(id_column).cast("bigint").alias("vec"), F.col(vector_column).cast("array<double>").alias("numbers"))
     finite = F.forall("numbers", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = found.where(F.col("vec").isNotNull() & (F.size("numbers") > 0) & finite & F.exists("numbers", lambda x: x != 0))
+    codes = F.xxhash64("numbers"), F.xxhash64(F.lit(1), "numbers")
+    coded = usable.select("vec", "numbers", codes[0].alias("code"), codes[1].alias("code2"))
+    distinct = coded.groupBy("code", "code2").agg(F.min("vec").alias("first"), F.count("*").alias("copies"), F.first("numbers").alias("numbers"))
+    distinct = scratch.store(distinct, once=True)
+    usable = distinct.select(F.col("first").alias("vec"), "copies", "numbers")
     lengths = usable.groupBy(F.size("numbers").alias("length")).count().orderBy(F.desc("count"), "length").first()
     none = found.select(F.col("vec").alias(id_column), F.lit(0).cast("bigint").alias("n_links"), F.col("vec").alias("component_id"))
     if lengths is None or lengths["length"] < 2:
@@ -82,7 +88,7 @@ def link_vectors(
     # as many filters as vectors, so that their membership stays the same as data grows
     filters = Filters(dimensions, max(32, int(np.ceil(np.sqrt(count)))))
     members = usable.where(F.size("numbers") == dimensions).mapInArrow(
-        _memberships(filters), "filter bigint, vec bigint, filters array<bigint>, numbers array<double>"
+        _memberships(filters), "filter bigint, vec bigint, copies bigint, filters array<bigint>, numbers array<double>"
     )
     if vectors.schema[vector_column].dataType.simpleString() == "array<float>":
         members = members.withColumn("numbers", F.col("numbers").cast("array<float>"))  # exact, and half the size
@@ -99,8 +105,14 @@ def link_vectors(
 
     totals = links.groupBy("vec").agg(F.sum("links").alias("links"))
     components = connected_components(links.where("vec <> least"), "vec", "least").toDF("vec", "component")
-    out = found.select("vec").join(totals, "vec", "left").join(components, "vec", "left")
-    return out.select(
+    same = distinct.where(F.size("numbers") == dimensions).select("code", "code2", F.col("first").alias("vec"), "copies")
+    same = same.join(totals, "vec", "left").join(components, "vec", "left").select(
+        "code", "code2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("links"), F.coalesce("component", "vec").alias("component")
+    )
+    # unusable vectors find no partner: their codes are null
+    fit = F.col("vec").isNotNull() & finite & (F.size("numbers") == dimensions)
+    out = found.select("vec", *[F.when(fit, code).alias(name) for code, name in zip(codes, ("code", "code2"))])
+    return out.join(same, ["code", "code2"], "left").select(
         F.col("vec").alias(id_column), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec").alias("component_id")
     )
 
@@ -126,8 +138,8 @@ def _memberships(filters: Filters):
                 lists = pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(filter_))
                 at = pa.array(row)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(filter_), part.column("vec").take(at), lists.take(at), part.column("numbers").take(at)],
-                    ["filter", "vec", "filters", "numbers"],
+                    [pa.array(filter_), part.column("vec").take(at), part.column("copies").take(at), lists.take(at), part.column("numbers").take(at)],
+                    ["filter", "vec", "copies", "filters", "numbers"],
                 )
 
     return run
@@ -139,7 +151,7 @@ def _compare(cosine: float):
         width = len(table["numbers"][0])
         group = np.stack([table[name].to_numpy() for name in ("filter", "low", "high")], 1)
         edges = np.flatnonzero((group[1:] != group[:-1]).any(1)) + 1
-        vec, block = table["vec"].to_numpy(), table["block"].to_numpy()
+        vec, copies, block = (table[name].to_numpy() for name in ("vec", "copies", "block"))
         lists = table["filters"].combine_chunks()
         out = [(np.zeros(0, np.int64),) * 3]
         for start, stop in zip([0, *edges], [*edges, len(vec)]):
@@ -151,14 +163,14 @@ def _compare(cosine: float):
                 if group[start, 1] != group[start, 2]:  # two blocks: pairs within one are compared elsewhere
                     pairs &= block[part][:, None] != block[part][None]
                 if pairs.any():
-                    out.append(_first_shared(pairs, vec[part], lists.slice(start, stop - start), group[start, 0]))
+                    out.append(_first_shared(pairs, vec[part], copies[part], lists.slice(start, stop - start), group[start, 0]))
         names = ["vec", "links", "least"]
         return pa.table({name: pa.array(np.concatenate(x), pa.int64()) for name, x in zip(names, zip(*out))})
 
     return run
 
 
-def _first_shared(pairs: np.ndarray, vec: np.ndarray, lists: pa.Array, filter_: int):
+def _first_shared(pairs: np.ndarray, vec: np.ndarray, copies: np.ndarray, lists: pa.Array, filter_: int):
     """Links of each vector that no smaller filter shows too, and the smallest id its links here lead to."""
     rows = np.flatnonzero(pairs.any(1))
     pairs, vec, lists = pairs[np.ix_(rows, rows)], vec[rows], lists.take(pa.array(rows))
@@ -176,4 +188,4 @@ def _first_shared(pairs: np.ndarray, vec: np.ndarray, lists: pa.Array, filter_:
         held = np.zeros((len(rows), len(known)), np.float32)
         held[owner, column] = 1
         pairs = pairs & (held @ held.T == 0)
-    return vec, pairs.sum(1), least
+    return vec, pairs @ copies[rows], least

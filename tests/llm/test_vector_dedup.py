@@ -42,5 +42,13 @@ def test_recall_on_the_embeddings_table(spark, data_root):
     assert sum(found.values()) >= 0.999 * sum(n for n, _ in expected.values())
 
 
+def test_very_many_equal_vectors(spark):
+    """Copies link with each other and with what their vector links to, without being compared in pairs."""
+    one, near, far = [1.0, 0.0, 0.0, 0.0], [1.0, 0.1, 0.0, 0.0], [0.0, 0.0, 1.0, 0.0]
+    rows = [(i, near if i % 100 == 7 else one, None, None) for i in range(5, 100_005)] + [(1, far, None, None), (2, far, None, None), (3, [0.0] * 4, None, None)]
+    found = link_vectors(spark.createDataFrame(rows, SCHEMA)).groupBy("n_links", "component_id").count().collect()
+    assert {tuple(r) for r in found} == {(99_999, 5, 100_000), (1, 1, 2), (0, 3, 1)}
+
+
 def test_empty_table(spark):
     assert link_vectors(spark.createDataFrame([], SCHEMA)).count() == 0
