@@ -11,7 +11,7 @@ from chanlytics.plans import orders as O
 from chanlytics.plans.pipeline import INSTAGRAM_TABLE, TIKTOK_TABLE, materialize
 from chanlytics.sinks.store import Release, TableStore
 from chanlytics.sources.payloads import records_from_payloads
-from chanlytics.sources.tables import PAYLOAD_SCHEMA, landed_files
+from chanlytics.sources.tables import PAYLOAD_SCHEMA, stream_landed
 
 #: Orders of no known platform; their record ids still shut out later copies.
 UNKNOWN_TABLE = "unknown_orders"
@@ -21,12 +21,9 @@ PARTS = 32
 STATE_COLUMNS = [*O.ORDER_COLUMNS, "_order_code", "_pos"]
 
 
-def payload_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    return (
-        spark.readStream.schema(PAYLOAD_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landed_files(data_dir, "feed_payloads"))
-    )
+def payload_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The landed feed responses as a stream, in landing order of the files; see ``stream_landed``."""
+    return stream_landed(spark, data_dir, "feed_payloads", PAYLOAD_SCHEMA, max_files_per_trigger)
 
 
 def merge_orders(release: Release, rows: DataFrame, from_scratch: bool = False) -> None:

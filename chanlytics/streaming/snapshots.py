@@ -8,16 +8,12 @@ from pyspark.sql import functions as F
 from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
 from chanlytics.sinks.tables import Warehouse, overwrite_partitions
-from chanlytics.sources.tables import SNAPSHOT_SCHEMA, landed_files
+from chanlytics.sources.tables import SNAPSHOT_SCHEMA, stream_landed
 
 
-def snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """The landed snapshot files as a stream, in landing order of the files."""
-    return (
-        spark.readStream.schema(SNAPSHOT_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(landed_files(data_dir, "video_snapshots"))
-    )
+def snapshot_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+    """The landed snapshot files as a stream, in landing order of the files; see ``stream_landed``."""
+    return stream_landed(spark, data_dir, "video_snapshots", SNAPSHOT_SCHEMA, max_files_per_trigger)
 
 
 def stage_snapshots_stream(snapshots: DataFrame, target_path: str, checkpoint: str):

@@ -6,7 +6,7 @@ from collections import Counter
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
-from chanlytics import config
+from chanlytics import config, jobs
 from chanlytics.plans import pipeline as P
 from chanlytics.plans import reports as R
 from chanlytics.plans import snapshots as S
@@ -132,3 +132,31 @@ def test_order_stream_moves_records_between_platforms(spark, tmp_path):
         load = P.sales_load(spark.read.schema(PAYLOAD_SCHEMA).parquet(landed))
         assert rows(P.published_orders(store)) == rows(load.known)
         assert rows(store.read(P.TIKTOK_TABLE).select(load.known.columns)) == rows(load.tiktok)
+
+
+def land_in_files(data, landing, name, files=3):
+    table = pq.read_table(os.path.join(data, f"{name}.parquet"))
+    step = -(-table.num_rows // files)
+    folder = os.path.join(landing, f"{name}.parquet")
+    os.makedirs(folder)
+    for number in range(files):
+        pq.write_table(table.slice(number * step, step), os.path.join(folder, f"part-{number}.parquet"))
+
+
+def batches_run(checkpoint):
+    return [name for name in os.listdir(os.path.join(checkpoint, "commits")) if name.isdigit()]
+
+
+def folder_of(df, levels):
+    path = df.inputFiles()[0].removeprefix("file://")
+    for _ in range(levels):
+        path = os.path.dirname(path)
+    return path
+
+
+def test_daily_report_job_takes_all_landed_files_at_once(spark, data_root, tmp_path):
+    for name in ("video_snapshots", "feed_payloads"):
+        land_in_files(os.path.join(data_root, "sf0.001"), str(tmp_path), name)
+    report = jobs.stream_daily_performance(spark, str(tmp_path))
+    assert rows(report) == rows(jobs.daily_performance(spark, str(tmp_path)).select(report.columns))
+    assert len(batches_run(os.path.join(folder_of(report, 3), "_checkpoint"))) == 1
