@@ -160,3 +160,10 @@ def test_daily_report_job_takes_all_landed_files_at_once(spark, data_root, tmp_p
     report = jobs.stream_daily_performance(spark, str(tmp_path))
     assert rows(report) == rows(jobs.daily_performance(spark, str(tmp_path)).select(report.columns))
     assert len(batches_run(os.path.join(folder_of(report, 3), "_checkpoint"))) == 1
+
+
+def test_order_job_takes_all_landed_files_at_once(spark, data_root, tmp_path):
+    land_in_files(os.path.join(data_root, "sf0.001"), str(tmp_path), "feed_payloads")
+    orders = jobs.stream_ingest_orders(spark, str(tmp_path), str(tmp_path / "tables"))
+    assert rows(orders) == rows(jobs.ingest_orders(spark, str(tmp_path)))
+    assert len(batches_run(str(tmp_path / "tables" / "_checkpoint"))) == 1
