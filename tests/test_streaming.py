@@ -167,3 +167,10 @@ def test_order_job_takes_all_landed_files_at_once(spark, data_root, tmp_path):
     orders = jobs.stream_ingest_orders(spark, str(tmp_path), str(tmp_path / "tables"))
     assert rows(orders) == rows(jobs.ingest_orders(spark, str(tmp_path)))
     assert len(batches_run(str(tmp_path / "tables" / "_checkpoint"))) == 1
+
+
+def test_snapshot_job_takes_all_landed_files_at_once(spark, data_root, tmp_path):
+    land_in_files(os.path.join(data_root, "sf0.001"), str(tmp_path), "video_snapshots")
+    table = jobs.stream_stage_video_stats(spark, str(tmp_path))
+    assert rows(table) == rows(jobs._stats(spark, str(tmp_path), keep_scraped_at=True))
+    assert len(batches_run(os.path.join(folder_of(table, 2), "checkpoint"))) == 1
