@@ -219,7 +219,7 @@ def find_phrases(documents: DataFrame, least: int = 10, share: int = 50, k: int
     A null language counts as "und"; null and blank texts have no words.  Repeated
     rows count each.  Other columns play no part, whatever their names.
     """
-    scratch = Scratch(documents.sparkSession, "phrases")
+    scratch = Scratch(documents.sparkSession, "phrases", large_rows=True)
     lang = F.coalesce(F.col(lang_column).cast("string"), F.lit(NO_LANGUAGE))
     texts = documents.select(lang.alias("lang"), F.col(text_column).alias("text"))
     everything = scratch.store(word_occurrences(texts).withColumn("portion", F.monotonically_increasing_id()))
