@@ -38,3 +38,9 @@ def test_scan_prunes_columns(spark, data_root):
     df = jobs.kpi_progress(spark, os.path.join(data_root, "sf0.001"))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "view_count" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_month_close_types_snapshots_only_once(spark, data_root):
+    """Both of its reports read the typed snapshots, not the landed ones again."""
+    report = jobs.month_close_revisions(spark, os.path.join(data_root, "sf0.001"))
+    assert not [path for path in report.inputFiles() if "video_snapshots" in path]
