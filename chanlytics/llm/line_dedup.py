@@ -2,13 +2,18 @@
 
 A line is the set of its character shingles: the characters that follow each
 word start and, in words longer than a shingle, each further place, so that every
-character counts, also in addresses and in text without spaces.  Their hashes are cut into ranges, and the smallest few of a range
-make one band of the line's MinHash signature, so one sort gives all bands.
-Lines that share a band are first compared with the first of them and with one
-that each band draws anew, which joins most near copies.  Where a band still
-holds several components, all pairs across them follow, so that no link within a
-band is lost.  The exact Jaccard similarity of the shingles decides, and
-distributed union-find joins the links.  The first line of each component stays.
+character counts, also in addresses and in text without spaces.  Their hashes are
+cut into ranges, and the smallest few of a range make one band of the line's
+MinHash signature, so one sort gives all bands.  Equal lines count once, under a
+number, and only bands that several lines share are kept.
+
+Lines that share a band are first compared with one of them and with one that
+each band draws anew, which joins most near copies; crowded bands then draw a few
+more.  Where a band still holds several components, its lines meet in blocks, which compare all pairs across
+components on the spot and give back links only: lines of one template may be
+unlike in very many pairs.  The exact Jaccard similarity of the shingles decides,
+and distributed union-find joins the links.  The first line of each component
+stays.
 """
 
 from __future__ import annotations
@@ -20,41 +25,52 @@ from chanlytics.llm.components import connected_components
 from chanlytics.llm.scratch import Scratch
 
 #: Twelve characters from each word start and from each place with twelve more characters of its word, overlapping.
-#: Java's search also stops within surrogate pairs, where no shingle starts.
-SHINGLES = r"(?s)(?:(?<!\S)|(?=\S{12}))(?=([^\s\uDC00-\uDFFF].{0,11}))"
+#: Each match takes all characters up to the next shingle, so that the search never stops elsewhere.
+SHINGLES = r"(?s)(?=(\S.{0,11}))(?:\S(?=\S{12})|\S++\s*+)"
 BAND_BITS, ROWS = 3, 2
 #: Lines of one band on each side of a block of pairs.
-BLOCK = 256
+BLOCK = 1024
+#: Lines from which a band draws more lines to compare with all of its own, and how many.
+CROWDED, DRAWS = 64, 8
 #: Longs in a line's bitmap of hashes.
 WORDS = 4
 
 
-def shingles(line: Column) -> Column:
-    return F.array_distinct(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)))
+def shingle_codes(line: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)), lambda s: F.xxhash64(s)))
 
 
 def with_band_keys(lines: DataFrame) -> DataFrame:
     """Replace ``line`` by ``keys``: one for each range of hashes that has any, of its smallest ``ROWS``.
 
     Sorted hashes pass through an explode of one, which keeps the optimiser from
-    making them anew for every band.
+    making them anew for every use.
     """
-    codes = F.sort_array(F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)))
+    codes = F.col("codes")
 
-    def band(number: int) -> Column:
-        return F.slice(F.filter("codes", lambda c: F.shiftrightunsigned(c, 64 - BAND_BITS) == number), 1, ROWS)
+    def part(code: Column) -> Column:
+        return F.shiftrightunsigned(code, 64 - BAND_BITS)
 
-    bands = [band(number) for number in range(1 << BAND_BITS)]
-    keys = F.transform(F.filter(F.array(*bands), lambda band: F.size(band) > 0), lambda band: F.xxhash64(band))
-    return lines.select("place", F.explode(F.array(codes)).alias("codes")).select("place", keys.alias("keys"))
+    def key(code: Column, at: Column) -> Column:
+        following = [F.get(codes, at + k) for k in range(1, ROWS)]
+        band = F.xxhash64(code, *[F.when(part(other) == part(code), other) for other in following])
+        return F.when((at == 0) | (part(F.get(codes, at - 1)) != part(code)), band)
+
+    keys = F.filter(F.transform(codes, key), lambda key: key.isNotNull())
+    sorted_codes = F.sort_array(shingle_codes(F.col("line")))
+    return lines.select("place", F.explode(F.array(sorted_codes)).alias("codes")).select("place", keys.alias("keys"))
+
+
+def _similar(grams: Column, others: Column, similarity: float) -> Column:
+    """Whether two sets have at least that Jaccard similarity."""
+    least = similarity - 1e-9
+    return F.size(F.array_intersect(grams, others)) * (1 + least) >= least * (F.size(grams) + F.size(others))
 
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose shingles have at least that Jaccard similarity."""
-    grams = texts.select("place", "grams")
-    both = pairs.join(grams, "place").join(grams.toDF("first", "others"), "first")
-    shared = F.size(F.array_intersect("grams", "others"))
-    return both.where(shared >= (similarity - 1e-9) * (F.size("grams") + F.size("others") - shared)).select("first", "place")
+    both = pairs.join(texts, "node").join(texts.toDF("first", "others"), "first")
+    return both.where(_similar(F.col("grams"), F.col("others"), similarity)).select("first", "node")
 
 
 def _bitmap(grams: Column) -> Column:
@@ -67,28 +83,54 @@ def _bitmap(grams: Column) -> Column:
     return F.array(*[word(number) for number in range(WORDS)])
 
 
-def _pairs_across(keys: DataFrame, texts: DataFrame, links: DataFrame, similarity: float) -> DataFrame:
-    """Pairs of lines that share a band but no component, without those that cannot be similar enough.
+def _mixed(members: DataFrame) -> DataFrame:
+    """The members of bands that hold several components, with the number of lines in the band."""
+    bands = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("lines"))
+    return members.join(bands.where("low < high").select("key", "lines"), "key")
+
+
+def _links_to_drawn(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links across components to the few lines that each crowded band draws."""
+    crowded = _mixed(members).where(F.col("lines") > CROWDED)
+    line = F.struct("node", "component")
+    drawn = crowded.groupBy("key").agg(F.array(*[F.min_by(line, F.xxhash64("node", "key", F.lit(turn))) for turn in range(DRAWS)]).alias("drawn"))
+    pairs = crowded.join(drawn.select("key", F.explode("drawn").alias("other")), "key").where(F.col("component") != F.col("other.component"))
+    return _alike(pairs.select("node", F.col("other.node").alias("first")).distinct(), texts, similarity)
+
+
+def _joined(members: DataFrame, found: DataFrame) -> DataFrame:
+    """The members, where each component takes the name of the smallest one that a link found ties it to."""
+    named = members.select("node", "component").distinct()
+    ties = found.join(named, "node").join(named.toDF("first", "other"), "first")
+    ties = ties.select(F.greatest("component", "other").alias("component"), F.least("component", "other").alias("least"))
+    ties = ties.groupBy("component").agg(F.min("least").alias("least"))
+    return members.join(ties, "component", "left").select("key", "node", F.coalesce("least", "component").alias("component"))
+
+
+def _links_across(members: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Links between lines that share a band but no component; large bands are dealt out in pairs of blocks.
 
     Bitmaps differ in at most as many bits as the sets have elements that only
-    one of them holds, and similar sets have few of those.  Large bands are
-    dealt out in blocks of pairs.
+    one of them holds, and similar sets have few of those, so most pairs need no
+    closer look.  A link shows in the first band that its lines share.
     """
-    sizes = texts.select("place", F.size("grams").alias("size"), _bitmap(F.col("grams")).alias("bits"))
-    known = sizes.join(links.withColumnRenamed("node", "place"), "place", "left").withColumn("component", F.coalesce("component", "place"))
-    members = keys.join(known, "place")
-    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("lines"))
-    mixed = mixed.where("low < high").select("key", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
-    member = F.struct("place", "component", "size", "bits")
-    dealt = members.join(mixed, "key").select("key", member.alias("line"), F.pmod(F.xxhash64("place"), "blocks").alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("with"))
+    band = F.struct("key", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
+    apart = _mixed(members).groupBy("node", "component").agg(F.collect_list(band).alias("bands"))
+    known = apart.join(texts, "node").select(
+        "node", "component", "grams", _bitmap(F.col("grams")).alias("bits"), F.col("bands.key").alias("keys"), F.explode("bands").alias("band")
+    )
+    line = F.struct("node", "component", F.size("grams").alias("size"), "bits", "grams", "keys")
+    own = F.pmod(F.xxhash64("node"), F.col("band.blocks"))
+    dealt = known.select("band.key", line.alias("line"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("band.blocks") - 1)).alias("with"))
     one, other = dealt.toDF("key", "a", "row", "column"), dealt.toDF("key", "b", "column", "row")
     a, b = F.col("a"), F.col("b")
-    apart = sum((F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(WORDS)), F.lit(0))
+    differing = sum((F.bit_count(a["bits"][k].bitwiseXOR(b["bits"][k])) for k in range(WORDS)), F.lit(0))
     # of two sets with that similarity, so much of their summed size is in one only
     most = (1 - similarity) / (1 + similarity) * (a["size"] + b["size"]) + 1e-6
-    pairs = one.join(other, ["key", "row", "column"]).where((a["place"] < b["place"]) & (a["component"] != b["component"]))
-    pairs = pairs.where((F.abs(a["size"] - b["size"]) <= most) & (apart <= most))
-    return pairs.select(a["place"].alias("first"), b["place"].alias("place")).distinct()
+    likely = (a["node"] < b["node"]) & (a["component"] != b["component"]) & (F.abs(a["size"] - b["size"]) <= most) & (differing <= most)
+    alike = likely & _similar(a["grams"], b["grams"], similarity) & (one["key"] == F.array_min(F.array_intersect(a["keys"], b["keys"])))
+    found = one.join(other, (one["key"] == other["key"]) & (one["row"] == other["row"]) & (one["column"] == other["column"]) & alike)
+    return found.select(a["node"].alias("first"), b["node"].alias("node")).distinct()
 
 
 def _lines(documents: DataFrame, id_column: str, text_column: str) -> DataFrame:
@@ -102,25 +144,33 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column: str
     """Places of the lines to drop, as (doc, at): every line but the first of its component."""
     scratch = Scratch(documents.sparkSession, "lines")
     lines = _lines(documents, id_column, text_column)
-    code = F.struct(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).alias("code")
-    places = lines.select(code, "place")
-    first = scratch.store(places.groupBy("code").agg(F.min("place").alias("first"), F.count("*").alias("copies")))
-    same = places.join(first.where("copies > 1"), "code").where("place <> first").select("first", "place")
-
     # of equal lines only the first takes part in the search
-    repeats = same.select("place")
-    keys = scratch.store(with_band_keys(lines).join(repeats, "place", "left_anti").select("place", F.explode("keys").alias("key")))
-    ends = keys.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high"), F.min_by("place", F.xxhash64("place", "key")).alias("any"))
-    ends = ends.where("low < high").select("key", F.explode(F.array("low", "any")).alias("first"))
-    pairs = keys.join(ends, "key").where("place <> first")
-    pairs = scratch.store(pairs.select(F.least("first", "place").alias("first"), F.greatest("first", "place").alias("place")).distinct())
-    involved = pairs.select(F.explode(F.array("first", "place")).alias("place")).distinct()
-    texts = lines.join(involved, "place").select("place", F.transform(shingles(F.col("line")), lambda s: F.xxhash64(s)).alias("grams"))
-    texts = scratch.store(texts)
-    links = connected_components(_alike(pairs, texts, similarity), "first", "place")
-    more = _alike(scratch.store(_pairs_across(keys, texts, links, similarity)), texts, similarity)
-    near = links.select(F.col("component").alias("first"), F.col("node").alias("place")).union(more)
-    return connected_components(near.union(same), "first", "place").select("node.doc", "node.at")
+    equal = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(F.min("place").alias("place"))
+    firsts = scratch.store(equal.select("place", F.monotonically_increasing_id().alias("node")), once=True)
+    banded = scratch.store(with_band_keys(lines).join(firsts, "place", "left"), once=True)
+    repeats = banded.where("node is null").select("place")
+
+    keys = banded.where("node is not null").select("node", F.explode("keys").alias("key")).repartition("key")
+    drawn = F.xxhash64("node", "key")
+    ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.min_by("node", drawn).alias("any"), F.max_by("node", drawn).alias("other"), F.count("*").alias("lines"))
+    ends = ends.where("lines > 1").select("key", "lines", "low", F.when(F.col("any") == F.col("low"), F.col("other")).otherwise(F.col("any")).alias("any"))
+    shared = scratch.store(keys.join(ends, "key"), once=True)
+    pairs = shared.select("node", F.explode(F.array("low", "any")).alias("first")).where("node <> first")
+    pairs = pairs.select(F.least("first", "node").alias("first"), F.greatest("first", "node").alias("node")).distinct()
+    involved = firsts.join(shared.select("node").distinct(), "node")
+    texts = scratch.store(lines.join(involved, "place").select("node", shingle_codes(F.col("line")).alias("grams")), once=True)
+
+    near = scratch.store(_alike(pairs, texts, similarity), once=True)
+    links = connected_components(near, "first", "node")
+    # in smaller bands every pair has been compared
+    members = shared.where("lines > 3").select("key", "node").join(links, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    drawn = scratch.store(_links_to_drawn(members, texts, similarity), once=True)
+    more = scratch.store(_links_across(_joined(members, drawn), texts, similarity), once=True)
+    near = links.select(F.col("component").alias("first"), "node").union(drawn).union(more)
+    links = connected_components(near, "first", "node")
+    members = links.union(links.select("component", "component").distinct()).join(firsts, "node")
+    kept = members.groupBy("component").agg(F.min("place").alias("place"))
+    return members.select("place").join(kept, "place", "left_anti").union(repeats).select("place.doc", "place.at")
 
 
 def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:

@@ -1,6 +1,7 @@
 import random
 import re
 
+from chanlytics.llm import line_dedup as L
 from chanlytics.llm.line_dedup import SHINGLES, drop_repeated_lines
 
 SCHEMA = "doc_id long, text string, line string, gone int"
@@ -79,3 +80,25 @@ def test_empty_table_and_null_ids(spark):
     assert drop_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame([(None, "a b\na b", None, None), (1, "a b\na b", None, None)], SCHEMA)
     assert {r.doc_id: r.text for r in drop_repeated_lines(df).collect()} == {None: "a b\na b", 1: "a b"}
+
+
+def test_only_links_leave_the_blocks_of_a_crowded_band(spark):
+    # 200 lines in one band: all share three quarters of their shingles, but only neighbours of a pair are alike
+    grams = [(i, [*range(150), *range(1000 * (i // 2 + 1), 1000 * (i // 2 + 1) + 45), -i - 1]) for i in range(200)]
+    texts = spark.createDataFrame(grams, "node long, grams array<long>")
+    members = spark.createDataFrame([(key, i, i) for key in (7, 8) for i in range(200)], "key long, node long, component long")
+    found = L._links_across(members, texts, 0.8)
+    assert sorted(map(tuple, found.collect())) == [(i, i + 1) for i in range(0, 200, 2)]
+
+
+def test_shingles_start_at_words_and_inside_long_ones(spark):
+    def by_definition(line):
+        starts = [i for i, c in enumerate(line) if not c.isspace() and (i == 0 or line[i - 1].isspace() or (len(line[i : i + 12]) == 12 and not any(map(str.isspace, line[i : i + 12]))))]
+        return {line[i : i + 12] for i in starts}
+
+    lines = ["a  b\tc", "order_id=0000001 x", "thirteenchars twelve-chars eleven-char", "今日は天気がとても良いので公園へ散歩に行きました", "x" * 40, "é ü " * 9]
+    for line in lines:
+        assert set(re.findall(SHINGLES, line)) == by_definition(line)
+    df = spark.createDataFrame([(line,) for line in lines], "line string")
+    sizes = [r[0] for r in df.selectExpr("line").select(L.F.size(L.shingle_codes(L.F.col("line")))).collect()]
+    assert sorted(sizes) == sorted(len(by_definition(line)) for line in lines)
