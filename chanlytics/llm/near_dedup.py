@@ -71,8 +71,11 @@ def near_copy_groups(
     )
     pairs = keys.drop("size").groupBy("bucket").applyInArrow(_likely_pairs(similarity), "one bigint, other bigint").distinct()
     pairs = scratch.store(pairs, once=True)
-    links = connected_components(scratch.store(_alike(pairs, texts, similarity), once=True), "one", "other")
-    more = scratch.store(_links_across(keys, links, signed, texts, similarity, buckets), once=True)
+    # all texts that share a band are in some pair: they are fetched once, for both comparisons
+    paired = scratch.store(pairs.select(F.explode(F.array("one", "other")).alias("doc")).distinct(), once=True)
+    likely = scratch.store(texts.join(paired, "doc", "left_semi"), once=True)
+    links = connected_components(scratch.store(_alike(pairs, likely, similarity), once=True), "one", "other")
+    more = scratch.store(_links_across(keys, links, signed, likely, similarity, buckets), once=True)
     near = links.select("component", "node").union(more).toDF("one", "other")
     groups = connected_components(near.union(same), "one", "other")
     named = texts.select("doc").join(groups.withColumnRenamed("node", "doc"), "doc", "left")
@@ -81,10 +84,9 @@ def near_copy_groups(
 
 def _alike(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose texts have at least that similarity."""
-    involved = texts.join(pairs.select(F.explode(F.array("one", "other")).alias("doc")).distinct(), "doc", "left_semi")
     return (
-        pairs.join(involved.toDF("one", "text_one"), "one")
-        .join(involved.toDF("other", "text_other"), "other")
+        pairs.join(texts.toDF("one", "text_one"), "one")
+        .join(texts.toDF("other", "text_other"), "other")
         .mapInArrow(_verify(similarity), "one bigint, other bigint")
     )
 

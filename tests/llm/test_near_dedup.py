@@ -116,6 +116,21 @@ def test_bounds_hold_and_are_exact_for_equal_weights():
     assert np.allclose([sets.similarity(0, i) for i in others], exact)
 
 
+def test_only_texts_that_share_a_band_are_fetched_and_only_once(spark, monkeypatch):
+    stored, store = [], N.Scratch.store
+    def watched(self, df, once=False):
+        table = store(self, df, once)
+        if "text" in table.columns:
+            stored.append(table)
+        return table
+    monkeypatch.setattr(N.Scratch, "store", watched)
+    rows = [(i, " ".join(f"w{i}-{k}" for k in range(60)), "x", "y") for i in range(40)]
+    rows += [(100, rows[7][1] + " more", "x", "y")]
+    groups = {r.doc_id: r.group_id for r in N.near_copy_groups(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert groups == {i: i for i in range(40)} | {100: 7}
+    assert [sorted(r.doc for r in table.collect()) for table in stored] == [[7, 100]]
+
+
 def test_empty_table_and_null_ids(spark):
     assert N.near_copy_groups(spark.createDataFrame([], SCHEMA)).count() == 0
     df = spark.createDataFrame([(None, "a b c", None, None), (None, "a b c", None, None), (1, "a b c", None, None)], SCHEMA)
