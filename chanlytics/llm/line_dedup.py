@@ -26,7 +26,7 @@ from chanlytics.llm.scratch import Scratch
 
 #: Twelve characters from each word start and from each place with twelve more characters of its word, overlapping.
 #: Each match takes all characters up to the next shingle, so that the search never stops elsewhere.
-SHINGLES = r"(?s)(?=(\S.{0,11}))(?:\S(?=\S{12})|\S++\s*+)"
+SHINGLES = r"(?s)(?=(\S.{0,11}))(?:\S{1,12}+(?!\S)\s*+|\S)"
 BAND_BITS, ROWS = 3, 2
 #: Lines of one band on each side of a block of pairs.
 BLOCK = 1024
@@ -36,29 +36,32 @@ CROWDED, DRAWS = 64, 8
 WORDS = 4
 
 
+def _hashes(line: Column) -> Column:
+    return F.transform(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)), lambda s: F.xxhash64(s))
+
+
 def shingle_codes(line: Column) -> Column:
-    return F.array_distinct(F.transform(F.regexp_extract_all(line, F.lit(SHINGLES), F.lit(1)), lambda s: F.xxhash64(s)))
+    return F.array_distinct(_hashes(line))
 
 
 def with_band_keys(lines: DataFrame) -> DataFrame:
-    """Replace ``line`` by ``keys``: one for each range of hashes that has any, of its smallest ``ROWS``.
+    """Replace ``line`` by ``keys``: one for each range of hashes, of its smallest ``ROWS``; null if it has none.
 
-    Sorted hashes pass through an explode of one, which keeps the optimiser from
-    making them anew for every use.
+    The ends of the ranges are sorted in among the hashes, so that a range's
+    smallest hashes follow its lower end.  The places of the ends are columns of
+    their own: written out at each use, they make code too long to be compiled.
     """
-    codes = F.col("codes")
+    ends = [F.lit(min(-(1 << 63) + (part << 64 - BAND_BITS), (1 << 63) - 1)).cast("long") for part in range((1 << BAND_BITS) + 1)]
+    codes = F.sort_array(F.array_union(_hashes(F.col("line")), F.array(*ends)))
+    sorted_codes = lines.select("place", codes.alias("codes"))
+    found = sorted_codes.select("place", "codes", *[F.array_position("codes", end).cast("int").alias(f"end{n}") for n, end in enumerate(ends)])
 
-    def part(code: Column) -> Column:
-        return F.shiftrightunsigned(code, 64 - BAND_BITS)
+    def key(part: int) -> Column:
+        at = F.col(f"end{part}")
+        held = F.col(f"end{part + 1}") - at - 1
+        return F.when(held > 0, F.xxhash64(*[F.when(held > k, F.get("codes", at + k)) for k in range(ROWS)]))
 
-    def key(code: Column, at: Column) -> Column:
-        following = [F.get(codes, at + k) for k in range(1, ROWS)]
-        band = F.xxhash64(code, *[F.when(part(other) == part(code), other) for other in following])
-        return F.when((at == 0) | (part(F.get(codes, at - 1)) != part(code)), band)
-
-    keys = F.filter(F.transform(codes, key), lambda key: key.isNotNull())
-    sorted_codes = F.sort_array(shingle_codes(F.col("line")))
-    return lines.select("place", F.explode(F.array(sorted_codes)).alias("codes")).select("place", keys.alias("keys"))
+    return found.select("place", F.array(*[key(part) for part in range(1 << BAND_BITS)]).alias("keys"))
 
 
 def _similar(grams: Column, others: Column, similarity: float) -> Column:
@@ -116,9 +119,10 @@ def _links_across(members: DataFrame, texts: DataFrame, similarity: float) -> Da
     """
     band = F.struct("key", F.ceil(F.col("lines") / BLOCK).alias("blocks"))
     apart = _mixed(members).groupBy("node", "component").agg(F.collect_list(band).alias("bands"))
-    known = apart.join(texts, "node").select(
-        "node", "component", "grams", _bitmap(F.col("grams")).alias("bits"), F.col("bands.key").alias("keys"), F.explode("bands").alias("band")
-    )
+    known = apart.join(texts, "node").select("node", "component", "grams", _bitmap(F.col("grams")).alias("bits"), "bands")
+    # both sides of the comparison read these
+    known = Scratch(members.sparkSession, "blocks").store(known, once=True)
+    known = known.select("node", "component", "grams", "bits", F.col("bands.key").alias("keys"), F.explode("bands").alias("band"))
     line = F.struct("node", "component", F.size("grams").alias("size"), "bits", "grams", "keys")
     own = F.pmod(F.xxhash64("node"), F.col("band.blocks"))
     dealt = known.select("band.key", line.alias("line"), own.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("band.blocks") - 1)).alias("with"))
@@ -147,18 +151,18 @@ def repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column: str
     # of equal lines only the first takes part in the search
     equal = lines.groupBy(F.xxhash64("line").alias("a"), F.xxhash64(F.lit(1), "line").alias("b")).agg(F.min("place").alias("place"))
     firsts = scratch.store(equal.select("place", F.monotonically_increasing_id().alias("node")), once=True)
-    banded = scratch.store(with_band_keys(lines).join(firsts, "place", "left"), once=True)
+    banded = scratch.store(with_band_keys(lines).join(firsts.hint("shuffle_hash"), "place", "left"), once=True)
     repeats = banded.where("node is null").select("place")
 
-    keys = banded.where("node is not null").select("node", F.explode("keys").alias("key")).repartition("key")
+    keys = banded.where("node is not null").select("node", F.explode("keys").alias("key")).where("key is not null").repartition("key")
     drawn = F.xxhash64("node", "key")
     ends = keys.groupBy("key").agg(F.min("node").alias("low"), F.min_by("node", drawn).alias("any"), F.max_by("node", drawn).alias("other"), F.count("*").alias("lines"))
     ends = ends.where("lines > 1").select("key", "lines", "low", F.when(F.col("any") == F.col("low"), F.col("other")).otherwise(F.col("any")).alias("any"))
-    shared = scratch.store(keys.join(ends, "key"), once=True)
+    shared = scratch.store(keys.join(ends.hint("shuffle_hash"), "key"), once=True)
     pairs = shared.select("node", F.explode(F.array("low", "any")).alias("first")).where("node <> first")
     pairs = pairs.select(F.least("first", "node").alias("first"), F.greatest("first", "node").alias("node")).distinct()
     involved = firsts.join(shared.select("node").distinct(), "node")
-    texts = scratch.store(lines.join(involved, "place").select("node", shingle_codes(F.col("line")).alias("grams")), once=True)
+    texts = scratch.store(lines.join(involved.hint("shuffle_hash"), "place").select("node", shingle_codes(F.col("line")).alias("grams")), once=True)
 
     near = scratch.store(_alike(pairs, texts, similarity), once=True)
     links = connected_components(near, "first", "node")
@@ -189,5 +193,5 @@ def drop_repeated_lines(documents: DataFrame, similarity: float = 0.8, id_column
     split = F.split(F.col("row")[text_column], "\n")
     kept = F.array_join(F.filter(split, lambda line, at: ~F.array_contains("gone", at)), "\n")
     text = F.when(F.col("gone").isNull(), F.col("row")[text_column]).otherwise(kept)
-    joined = row.join(gone, "doc", "left")
+    joined = row.join(gone.hint("shuffle_hash"), "doc", "left")
     return joined.select(*[text.alias(c) if c == text_column else F.col("row")[c].alias(c) for c in documents.columns])

@@ -102,3 +102,16 @@ def test_shingles_start_at_words_and_inside_long_ones(spark):
     df = spark.createDataFrame([(line,) for line in lines], "line string")
     sizes = [r[0] for r in df.selectExpr("line").select(L.F.size(L.shingle_codes(L.F.col("line")))).collect()]
     assert sorted(sizes) == sorted(len(by_definition(line)) for line in lines)
+
+
+def test_band_keys_hash_the_smallest_codes_of_each_range(spark):
+    df = spark.createDataFrame([(1, "one"), (2, " ".join(f"word{i}" for i in range(40))), (3, "a b a b a b"), (4, "x" * 50)], "place long, line string")
+    codes = {r.place: sorted(r.codes) for r in df.select("place", L.shingle_codes(L.F.col("line")).alias("codes")).collect()}
+    smallest = [(place, part, *[c for c in codes[place] if c >> 61 == part - 4][:2]) for place in codes for part in range(8)]
+    expected = spark.createDataFrame([(*row, None, None)[:4] for row in smallest], "place long, part int, a long, b long")
+    expected = expected.selectExpr("place", "part", "if(a is null, null, xxhash64(a, b)) as key").orderBy("place", "part").collect()
+    keyed = L.with_band_keys(df)
+    found = {r.place: r["keys"] for r in keyed.collect()}
+    assert found == {place: [r.key for r in expected if r.place == place] for place in codes}
+    # only the hashing of shingles runs element by element, the rest is compiled
+    assert keyed._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
