@@ -115,3 +115,19 @@ def test_band_keys_hash_the_smallest_codes_of_each_range(spark):
     assert found == {place: [r.key for r in expected if r.place == place] for place in codes}
     # only the hashing of shingles runs element by element, the rest is compiled
     assert keyed._jdf.queryExecution().optimizedPlan().toString().count("lambdafunction(") == 1
+
+
+def test_only_lines_that_may_be_similar_are_compared(spark):
+    rng = random.Random(5)
+    lines = [[f"word{rng.randrange(200)}" for _ in range(rng.choice([3, 30, 50]))] for _ in range(60)]
+    lines += [[*line[:-1], "edited"] for line in lines[:20]]
+    rows = [(i, " ".join(line)) for i, line in enumerate(lines)]
+    sets = {i: grams(line) for i, line in rows}
+    alike = {i for i in sets for j in sets if i != j and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j])}
+    counted = L.with_band_keys(spark.createDataFrame(rows, "node long, line string")).select("node", "counts")
+    assert {r.node: sum(r.counts) for r in counted.collect()} == {i: len(s) for i, s in sets.items()}
+    # all lines in one band, in one block and in several
+    for size in (80, 3 * L.BLOCK):
+        band = counted.selectExpr("1L as key", "node", "counts", f"{size}L as lines")
+        found = [r.node for r in L.with_possible_partners(band, 0.8).collect()]
+        assert len(found) == len(set(found)) < 80 and alike <= set(found)
